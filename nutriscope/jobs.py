@@ -10,9 +10,10 @@ the committed result read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nutriscope.plans import combined, malnutrition, obesity, prepare, profile
-from nutriscope.sources import files, schemas, versioned
+from nutriscope.plans import combined, malnutrition, obesity, prepare, profile, report
+from nutriscope.sources import files, jdbc, schemas, versioned
 
 
 def _ob(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,3 +302,56 @@ def revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.out_of_order_revisions(_raws(spark, data_dir))
+
+
+# Report and export
+
+
+def analysis_report(
+    spark: SparkSession,
+    data_dir: str,
+    selection: tuple[str, ...] = report.GROUPS,
+    output_dir: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Run the selected analyses (names or groups; all three groups by default), write
+    each result under a new report folder and return the manifest."""
+    out = f"{job_dir(spark, 'analysis_report', data_dir, output_dir)}/{versioned.new_version()}"
+    return report.run_report(spark, _ob(spark, data_dir), _mal(spark, data_dir), selection, out, fmt)
+
+
+def export_indicator_tables(
+    spark: SparkSession,
+    url: str,
+    target: str,
+    tables: dict[str, str] | None = None,
+    properties: dict[str, str] | None = None,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """Copy the obesity and malnutrition tables out of a relational database into
+    Parquet folders partitioned by Year, and return both as one stacked DataFrame
+    (``indicator`` names the table, ``level`` holds its own level column).
+
+    ``tables`` maps each indicator to its table name in the database. Each table is
+    read in ``num_partitions`` parallel Year ranges with an explicit schema and
+    committed as a new version of ``target/<indicator>``; row counts and schemas
+    pass unchanged.
+    """
+    names = tables or {"obesity": "obesity", "malnutrition": "malnutrition"}
+    frames = []
+    for indicator, table in names.items():
+        schema = schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator])
+        df = jdbc.read_table(spark, url, table, schema, "Year", num_partitions, properties)
+        path = versioned.commit(df, f"{target.rstrip('/')}/{indicator}", partition_by=("Year",))
+        written = spark.read.schema(schema).parquet(path)
+        frames.append(
+            written.select(
+                F.lit(indicator).alias("indicator"),
+                *[c for c in schema.fieldNames() if c != schemas.LEVEL_COLUMN[indicator]],
+                F.col(schemas.LEVEL_COLUMN[indicator]).alias("level"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

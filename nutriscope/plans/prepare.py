@@ -173,3 +173,49 @@ def merge_extract(
     merged = upsert(stored, prepare_indicator(raw, codes, indicator), indicator)
     versioned.commit(merged, table, partition_by=("Year",))
     return versioned.read_current(spark, table, schema).select(*indicator_columns(indicator))
+
+
+def prepare_sql(indicator: str) -> str:
+    """The prepared table of ``<indicator>_raw`` as DuckDB SQL, in direct window form."""
+    level = schemas.LEVEL_COLUMN[indicator]
+    low, high = CUTS[indicator]
+    return f"""
+WITH v AS (
+  SELECT *, upper(trim(loc_code)) AS code,
+         CASE lower(trim(sex)) WHEN 'female' THEN 'Female' WHEN 'male' THEN 'Male'
+              WHEN 'both sexes' THEN 'Both' END AS Gender,
+         CASE replace(regexp_replace(age_code, '\\s+', '', 'g'), '–', '-')
+              WHEN '18+' THEN 'Adult' WHEN '5-19' THEN 'Child' END AS age_group
+  FROM {indicator}_raw),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY code, period, Gender, age_group
+                               ORDER BY published_at DESC, record_id DESC) AS rn
+  FROM v WHERE Gender IS NOT NULL AND age_group IS NOT NULL AND period BETWEEN 1900 AND 2100)
+SELECT COALESCE(c.name, l.code) AS Country, trim(l.parent_loc) AS Region, l.period AS Year,
+       l.Gender, l.age_group,
+       CASE WHEN l.value BETWEEN 0 AND 100 THEN l.value END AS Mean_Estimate,
+       abs(l.high - l.low) AS CI_Width,
+       CASE WHEN NOT (l.value BETWEEN 0 AND 100) OR l.value IS NULL THEN NULL
+            WHEN l.value < {low} THEN 'Low' WHEN l.value < {high} THEN 'Moderate'
+            ELSE 'High' END AS {level}
+FROM l LEFT JOIN country_codes c ON l.code = c.code
+WHERE l.rn = 1
+"""
+
+
+def upsert_sql(indicator: str) -> str:
+    """The stored ``indicator`` table after merging its prepared raw extract, as DuckDB SQL."""
+    return f"""
+WITH p AS ({prepare_sql(indicator)})
+SELECT * FROM {indicator} o
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.Country = o.Country AND p.Year = o.Year
+                  AND p.Gender = o.Gender AND p.age_group = o.age_group)
+UNION ALL
+SELECT * FROM p
+"""
+
+
+PREPARE_OBESITY_SQL = prepare_sql("obesity")
+PREPARE_MALNUTRITION_SQL = prepare_sql("malnutrition")
+UPSERT_OBESITY_REVISIONS_SQL = upsert_sql("obesity")
+UPSERT_MALNUTRITION_REVISIONS_SQL = upsert_sql("malnutrition")
