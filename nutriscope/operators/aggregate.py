@@ -54,39 +54,40 @@ def spread_by(
     )
 
 
-def period_bounds(df: DataFrame, period: str = "Year") -> tuple[Column, Column]:
-    """Smallest and largest period of the whole table, as scalar subqueries.
+def period_bounds(df: DataFrame, period: str = "Year") -> tuple[object, object]:
+    """Smallest and largest period of the whole table, as two values on the driver.
 
-    Used in a filter they are evaluated once, before the scan, and pushed into it,
-    so only the files and row groups of those two periods are read.
+    One aggregation over the period column alone (two numbers come back). Passed
+    on as literals, they become a filter Spark pushes into the Parquet scan and
+    uses to prune period partitions, so later steps read only those two periods.
+    An empty table gives (None, None).
     """
-    first = df.select(F.min(period)).scalar()
-    last = df.select(F.max(period)).scalar()
-    return first, last
+    row = df.agg(F.min(period).alias("lo"), F.max(period).alias("hi")).first()
+    return (row.lo, row.hi) if row is not None else (None, None)
 
 
 def endpoint_means(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    first: Column,
-    last: Column,
+    first: object,
+    last: object,
     names: tuple[str, str],
     period: str = "Year",
 ) -> DataFrame:
     """Per key, the mean of ``value`` over rows at the first and at the last period.
 
-    A key with no row (or only NULL values) at a period gets NULL there. Rows of other
-    periods are filtered out before the shuffle.
+    A key with no row (or only NULL values) at a period gets NULL there. Only rows
+    of the two periods are read: the IN filter on literals reaches the scan.
     """
     p, v = F.col(period), F.col(value)
     early, late = names
     return (
-        df.where((p == first) | (p == last))
+        df.where(p.isin(first, last))
         .groupBy(*keys)
         .agg(
-            F.avg(F.when(p == first, v)).alias(early),
-            F.avg(F.when(p == last, v)).alias(late),
+            F.avg(F.when(p == F.lit(first), v)).alias(early),
+            F.avg(F.when(p == F.lit(last), v)).alias(late),
         )
     )
 

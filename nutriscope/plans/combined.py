@@ -154,8 +154,9 @@ def diverging_countries(ob: DataFrame, mal: DataFrame) -> DataFrame:
     """Countries whose mean obesity rose and mean malnutrition fell between the first and
     last year of the obesity table (used for both tables); largest rise first.
 
-    The two years are scalar subqueries pushed into both scans, so only those years
-    are read. A country missing a year, or with a NULL mean there, fails the test.
+    The two years are found first (one small aggregation over Year) and pushed into
+    both scans as literals, so only those years are read. A country missing a year,
+    or with a NULL mean there, fails the test.
     """
     first, last = period_bounds(ob)
     obe = endpoint_means(ob, ["Country"], "Mean_Estimate", first, last,

@@ -210,8 +210,8 @@ GROUP BY Country ORDER BY CI_Width DESC, Country ASC
 def malnutrition_increase_by_country(mal: DataFrame) -> DataFrame:
     """Countries whose mean estimate is higher in the table's last year than in its first.
 
-    Only rows of those two years are read: the bounds are scalar subqueries that
-    Spark evaluates first and pushes into the scan.
+    Only rows of those two years are read: the bounds are found first and pushed
+    into the scan as literals.
     """
     first, last = period_bounds(mal)
     ends = endpoint_means(mal, ["Country"], "Mean_Estimate", first, last, ("earliest", "latest"))

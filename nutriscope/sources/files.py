@@ -14,6 +14,17 @@ from pyspark.sql.types import StructType
 from nutriscope.sources import schemas
 
 
+# Text formats keep timestamps to the microsecond, with their offset.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# CSV keeps a header line and every space: in raw extracts ' IND' and 'Female ' are data.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of one table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -28,8 +39,10 @@ def read_extract(
 ) -> DataFrame:
     """Read a raw extract (Parquet, CSV or JSON) with an explicit schema, never inferring one."""
     reader = spark.read.schema(schema).format(fmt)
+    if fmt in ("csv", "json"):
+        reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**_CSV, multiLine="true")
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)
@@ -68,8 +81,10 @@ def write_result(
     CSV output carries a header line so that the column names travel with the rows.
     """
     writer = df.write.mode(mode).format(fmt)
+    if fmt in ("csv", "json"):
+        writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**_CSV)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
