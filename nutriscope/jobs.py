@@ -168,10 +168,15 @@ def severity_stacked_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_estimate_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes the (quadratic) pairing from the executors and returns it read back, in order."""
-    pairs = combined.regional_estimate_pairs(_ob(spark, data_dir), _mal(spark, data_dir))
+    """Writes the (quadratic) pairing from the executors and returns it read back, in order.
+
+    The pairs are written as they are produced; the sort by region runs on the
+    written files, so the pairing is never computed twice (once to sample the sort
+    ranges, once to sort).
+    """
+    pairs = combined.regional_estimate_pairs(_ob(spark, data_dir), _mal(spark, data_dir), ordered=False)
     path = versioned.commit(pairs, job_dir(spark, "regional_estimate_pairs", data_dir, output_dir))
-    return spark.read.parquet(path).orderBy("Region")
+    return combined.order_pairs(spark.read.parquet(path))
 
 
 def diverging_countries(spark: SparkSession, data_dir: str) -> DataFrame:

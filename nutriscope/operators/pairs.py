@@ -11,20 +11,67 @@ from pyspark.sql import functions as F
 _CHUNK = 4096
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, spread: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Repeat every row ``times`` times (a bigint column, dropped from the output).
 
-    Copies are generated in two levels, chunks then copies within a chunk, so no
-    single generated array grows with the count however large it is.
+    Copies are generated in two levels: each row first becomes one row per chunk of
+    at most 4096 copies, then each chunk expands, so no generated array grows with
+    the count. With ``spread`` the chunk rows are hash-distributed over ``spread``
+    tasks (on ``keys`` and the chunk number) before they expand, so one row
+    repeated billions of times is expanded by many tasks rather than one.
     """
     n = F.col(times)
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / _CHUNK).cast("long"))
     out = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
+    if spread:
+        out = out.repartition(spread, *[F.col(k) for k in keys], F.col("_chunk"))
     in_chunk = F.least(F.lit(_CHUNK).cast("long"), n - F.col("_chunk") * _CHUNK)
     out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
     return out.drop("_chunk", "_copy", times)
 
 
+def _collapse(df: DataFrame, on: Sequence[str], cols: dict[str, Column | str], count: str) -> DataFrame:
+    """Distinct (keys, columns) combinations of ``df`` with their row count; NULL keys dropped."""
+    projected = df.select(
+        *[F.col(k) for k in on],
+        *[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in cols.items()],
+    )
+    for k in on:
+        projected = projected.where(F.col(k).isNotNull())
+    return projected.groupBy(*on, *cols).agg(F.count(F.lit(1)).alias(count))
+
+
+def _hot_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_task: int, max_salts: int, max_hot: int
+) -> DataFrame | None:
+    """Salt counts of the keys with more than ``pairs_per_task`` pairs, or None.
+
+    A key's pairs are its left rows times its right rows. One small aggregation
+    counts them and at most ``max_hot`` of the heaviest keys come back to the
+    driver, each with the number of salts that splits its pairs into shares of
+    ``pairs_per_task`` (at most ``max_salts``).
+    """
+    keyed = [F.col(k).isNotNull() for k in on]
+    cond = keyed[0]
+    for c in keyed[1:]:
+        cond = cond & c
+    per_left = left.where(cond).groupBy(*on).agg(F.count(F.lit(1)).alias("_L"))
+    per_right = right.where(cond).groupBy(*on).agg(F.count(F.lit(1)).alias("_R"))
+    work = per_left.join(per_right, list(on)).withColumn("_w", F.col("_L") * F.col("_R"))
+    salts = F.least(F.ceil(F.col("_w") / F.lit(pairs_per_task)), F.lit(max_salts)).cast("int")
+    hot = (
+        work.where(F.col("_w") > F.lit(pairs_per_task))
+        .orderBy(F.col("_w").desc())
+        .limit(max_hot)
+        .select(*on, salts.alias("_s"))
+        .collect()
+    )
+    if not hot:
+        return None
+    schema = work.select(*on).schema.add("_s", "int")
+    return F.broadcast(left.sparkSession.createDataFrame([tuple(r) for r in hot], schema))
+
+
 def pair_rows(
     left: DataFrame,
     right: DataFrame,
@@ -32,34 +79,55 @@ def pair_rows(
     left_cols: dict[str, Column | str],
     right_cols: dict[str, Column | str],
     condition: Column | None = None,
+    partitions: int | None = None,
+    pairs_per_task: int = 20_000_000,
+    max_hot: int = 1000,
 ) -> DataFrame:
     """Every pair of a left and a right row with equal ``on`` keys (inner, NULL keys never match).
 
     Output columns are ``on`` followed by the named left and right columns; repeated
-    rows give repeated pairs. Each side is first collapsed to its distinct
-    (keys, columns) combinations with a count, the collapsed sides are joined, an
-    optional ``condition`` over the output names is applied, and each surviving
-    combination is repeated left count x right count times. The join therefore
-    compares distinct combinations only; the repetition is the output itself.
+    rows give repeated pairs. The output can be quadratic in a key's rows, so:
+
+    - each side is collapsed to its distinct (keys, columns) combinations with a
+      count (map-side combined), and the join compares combinations only;
+    - the collapsed sides are hash-partitioned on the keys over ``partitions``
+      tasks (default: the session's shuffle partitions), so the pairs are produced
+      in parallel even though the inputs are small;
+    - hot keys (more than ``pairs_per_task`` pairs, measured first) are salted:
+      their left combinations are spread over several salts and their right
+      combinations replicated once per salt, so one key's pairs are built by
+      several tasks;
+    - each surviving combination is repeated left count x right count times; with
+      hot keys present the repetition is also spread over tasks.
+
+    An optional ``condition`` over the output names filters the pairs.
     """
-
-    def collapse(df: DataFrame, cols: dict[str, Column | str], count: str) -> DataFrame:
-        projected = df.select(
-            *[F.col(k) for k in on],
-            *[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in cols.items()],
-        )
-        keyed = projected
-        for k in on:
-            keyed = keyed.where(F.col(k).isNotNull())
-        return keyed.groupBy(*on, *cols).agg(F.count(F.lit(1)).alias(count))
-
-    lhs = collapse(left, left_cols, "_nl")
-    rhs = collapse(right, right_cols, "_nr")
-    joined = lhs.join(rhs, list(on), "inner")
+    spark = left.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_keys(left, right, on, pairs_per_task, 4 * partitions, max_hot)
+    lhs = _collapse(left, on, left_cols, "_nl")
+    rhs = _collapse(right, on, right_cols, "_nr")
+    if hot is None:
+        lhs = lhs.withColumn("_salt", F.lit(0))
+        rhs = rhs.withColumn("_salt", F.lit(0))
+    else:
+        salts = F.coalesce(F.col("_s"), F.lit(1))
+        lhs = lhs.join(hot, list(on), "left").withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), salts).cast("int")
+        ).drop("_s")
+        rhs = rhs.join(hot, list(on), "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        ).drop("_s")
+    keys = [*on, "_salt"]
+    lhs = lhs.repartition(partitions, *keys)
+    rhs = rhs.repartition(partitions, *keys)
+    joined = lhs.join(rhs, keys, "inner").drop("_salt")
     if condition is not None:
         joined = joined.where(condition)
     joined = joined.withColumn("_times", F.col("_nl") * F.col("_nr")).drop("_nl", "_nr")
-    return repeat_rows(joined, "_times")
+    # Only a hot key can hold a combination repeated beyond one task's share.
+    return repeat_rows(joined, "_times", spread=partitions if hot is not None else None, keys=on)
 
 
 def cohort_gap(

@@ -123,23 +123,27 @@ SELECT Gender, 'Avg_Malnutrition_Score' AS Measure, Avg_Malnutrition_Score AS Va
 
 
 def regional_estimate_pairs(
-    ob: DataFrame, mal: DataFrame, regions: Sequence[str] = PAIR_REGIONS
+    ob: DataFrame, mal: DataFrame, regions: Sequence[str] = PAIR_REGIONS, ordered: bool = True
 ) -> DataFrame:
     """Every pairing of an obesity row of a listed region with a malnutrition row of the
     same country and region, as their two estimates; no averaging, NULLs kept.
 
     The result grows with the square of each country's rows: write it from the
     executors (``jobs.regional_estimate_pairs`` does) rather than collecting it.
-    Sorted by region, then by country and the estimates so that range partitions
-    of the sort stay balanced with only a few regions.
+    With ``ordered`` it is sorted by region (see ``order_pairs``).
     """
     a = ob.where(F.col("Region").isin(*regions))
     b = mal.where(F.col("Region").isin(*regions))
     pairs = pair_rows(a, b, ["Country", "Region"], {"obesity_estimate": "Mean_Estimate"},
                       {"malnutrition_estimate": "Mean_Estimate"})
-    return pairs.select("Region", "Country", "obesity_estimate", "malnutrition_estimate").orderBy(
-        "Region", "Country", "obesity_estimate", "malnutrition_estimate"
-    ).drop("Country")
+    pairs = pairs.select("Region", "obesity_estimate", "malnutrition_estimate")
+    return order_pairs(pairs) if ordered else pairs
+
+
+def order_pairs(pairs: DataFrame) -> DataFrame:
+    """Sort regional pairs by region; the estimates follow as tie-breakers so that the
+    sort's range partitions stay balanced although there are only a few regions."""
+    return pairs.orderBy("Region", "obesity_estimate", "malnutrition_estimate")
 
 
 REGIONAL_ESTIMATE_PAIRS_SQL = """

@@ -203,3 +203,19 @@ def test_approx_distinct_within_bound(spark):
     for k, e in exact.items():
         assert abs(approx[k] - e) <= max(0.05 * e, 2)
 
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_pair_rows_with_salted_hot_keys_equal_plain_join(spark, seed):
+    # One key holds most rows, many of them identical: salting and spreading both apply.
+    rows = random_rows(seed, 150) + [("a", 1, "x", 1.0)] * 300 + [("a", 1, "y", 2.0)] * 50
+    left = spark.createDataFrame(rows, KV)
+    right = spark.createDataFrame(random_rows(seed + 2, 100) + [("a", 1, "x", 0.5)] * 40, KV)
+    got = pair_rows(left, right, ["k1", "k2"], {"lv": "v", "lg": "g"}, {"rv": "v"}, pairs_per_task=500)
+    direct = (
+        left.alias("l")
+        .join(right.alias("r"), (F.col("l.k1") == F.col("r.k1")) & (F.col("l.k2") == F.col("r.k2")))
+        .select(F.col("l.k1").alias("k1"), F.col("l.k2").alias("k2"), F.col("l.v").alias("lv"),
+                F.col("l.g").alias("lg"), F.col("r.v").alias("rv"))
+    )
+    assert_same_rows(rows_of(got.select("k1", "k2", "lv", "lg", "rv")), rows_of(direct))
