@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 # Largest number of copies one generated array holds when rows are repeated.
 _CHUNK = 4096
@@ -68,7 +69,7 @@ def _hot_keys(
     )
     if not hot:
         return None
-    schema = work.select(*on).schema.add("_s", "int")
+    schema = work.select(*on).schema.add("_s", IntegerType())
     return F.broadcast(left.sparkSession.createDataFrame([tuple(r) for r in hot], schema))
 
 
