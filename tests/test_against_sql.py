@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_order, assert_same_rows, data_root, duck, duck_rows, rows_of
+from support import assert_same_order, assert_same_rows, data_root, duck, duck_rows, rows_of
 from nutriscope import jobs
 from nutriscope.plans import combined, malnutrition, obesity, prepare, profile
 

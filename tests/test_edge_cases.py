@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, rows_of
+from support import assert_same_rows, rows_of
 from nutriscope.plans import combined, malnutrition, obesity
 from nutriscope.sources import schemas
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from conftest import assert_same_rows, data_root, rows_of
+from support import assert_same_rows, data_root, rows_of
 from nutriscope.operators.aggregate import joined_means, latest_by
 from nutriscope.operators.pairs import pair_rows, repeat_rows
 from nutriscope.operators.rank import global_rank, rank_sum

@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from support import data_root
 from nutriscope import jobs
 from nutriscope.plans import prepare
 from nutriscope.sources import files

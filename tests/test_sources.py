@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, rows_of
+from support import assert_same_rows, data_root, rows_of
 from nutriscope.sources import files, jdbc, schemas, versioned
 
 

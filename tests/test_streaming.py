@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from conftest import assert_same_rows, data_root, rows_of
+from support import assert_same_rows, data_root, rows_of
 from nutriscope.plans import prepare
 from nutriscope.sources import files, schemas
 from nutriscope.streaming import read_quarantine, run_prepare_stream, start_prepare_stream
