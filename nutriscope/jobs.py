@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriscope.plans import combined, malnutrition, obesity, prepare, profile, report
+from nutriscope.plans import combined, malnutrition, obesity, prepare, profile, report, trends
 from nutriscope.sources import files, jdbc, schemas, versioned
 
 
@@ -319,8 +319,8 @@ def analysis_report(
     output_dir: str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Run the selected analyses (names or groups; all three groups by default), write
-    each result under a new report folder and return the manifest."""
+    """Run the selected analyses (names or groups; all groups by default), write each
+    result under a new report folder and return the manifest."""
     out = f"{job_dir(spark, 'analysis_report', data_dir, output_dir)}/{versioned.new_version()}"
     return report.run_report(spark, _ob(spark, data_dir), _mal(spark, data_dir), selection, out, fmt)
 
@@ -360,3 +360,18 @@ def export_indicator_tables(
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Trends and disparities
+
+
+def double_burden_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.double_burden_countries(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def yearly_change_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.yearly_change_by_country(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def gender_gap_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.gender_gap_by_region_year(_ob(spark, data_dir), _mal(spark, data_dir))

@@ -1,7 +1,7 @@
 """Run named analyses, singly or by group, and write each result with its column names.
 
-Groups are the three menus of the catalogue: ``obesity`` (10 analyses),
-``malnutrition`` (10) and ``combined`` (5). Every analysis is written from the
+Groups: ``obesity`` (10 analyses), ``malnutrition`` (10), ``combined`` (5) and
+``trends`` (3). Every analysis is written from the
 executors to its own folder under one report folder; the driver only receives
 the manifest (one short row per analysis).
 """
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from nutriscope.plans import combined, malnutrition, obesity
+from nutriscope.plans import combined, malnutrition, obesity, trends
 from nutriscope.sources import files
 
 Analysis = Callable[[DataFrame, DataFrame], DataFrame]
@@ -48,9 +48,12 @@ ANALYSES: dict[str, tuple[str, Analysis]] = {
     "regional_estimate_pairs": ("combined", combined.regional_estimate_pairs),
     "diverging_countries": ("combined", combined.diverging_countries),
     "age_group_trends": ("combined", combined.age_group_trends),
+    "double_burden_countries": ("trends", trends.double_burden_countries),
+    "yearly_change_by_country": ("trends", trends.yearly_change_by_country),
+    "gender_gap_by_region_year": ("trends", trends.gender_gap_by_region_year),
 }
 
-GROUPS = ("obesity", "malnutrition", "combined")
+GROUPS = ("obesity", "malnutrition", "combined", "trends")
 
 MANIFEST = StructType(
     [

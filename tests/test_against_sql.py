@@ -11,7 +11,7 @@ import pytest
 
 from support import assert_same_order, assert_same_rows, data_root, duck, duck_rows, rows_of
 from nutriscope import jobs
-from nutriscope.plans import combined, malnutrition, obesity, prepare, profile
+from nutriscope.plans import combined, malnutrition, obesity, prepare, profile, trends
 
 # job name -> (statement, positions of the columns the job's order is defined on)
 CASES = {
@@ -66,6 +66,9 @@ CASES = {
     "prepare_malnutrition": (prepare.PREPARE_MALNUTRITION_SQL, []),
     "upsert_obesity_revisions": (prepare.UPSERT_OBESITY_REVISIONS_SQL, []),
     "upsert_malnutrition_revisions": (prepare.UPSERT_MALNUTRITION_REVISIONS_SQL, []),
+    "double_burden_countries": (trends.DOUBLE_BURDEN_COUNTRIES_SQL, [0, 1]),
+    "yearly_change_by_country": (trends.YEARLY_CHANGE_BY_COUNTRY_SQL, []),
+    "gender_gap_by_region_year": (trends.GENDER_GAP_BY_REGION_YEAR_SQL, []),
 }
 
 # The quadratic pairing is checked on the small folders only.
