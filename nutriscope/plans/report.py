@@ -1,9 +1,9 @@
 """Run named analyses, singly or by group, and write each result with its column names.
 
 Groups: ``obesity`` (10 analyses), ``malnutrition`` (10), ``combined`` (5) and
-``trends`` (3). Every analysis is written from the
-executors to its own folder under one report folder; the driver only receives
-the manifest (one short row per analysis).
+``trends`` (3). Every analysis is written from the executors to its own folder
+under one report folder; the driver only receives the manifest (one short row per
+analysis).
 """
 
 from __future__ import annotations
@@ -45,7 +45,12 @@ ANALYSES: dict[str, tuple[str, Analysis]] = {
     "wide_malnutrition_intervals": ("malnutrition", lambda ob, mal: malnutrition.wide_malnutrition_intervals(mal)),
     "obesity_malnutrition_levels": ("combined", combined.obesity_malnutrition_levels),
     "gender_severity_scores": ("combined", combined.gender_severity_scores),
-    "regional_estimate_pairs": ("combined", combined.regional_estimate_pairs),
+    # Written as produced: order within files is not kept anyway, and sorting the
+    # quadratic pairing before the write would compute it twice.
+    "regional_estimate_pairs": (
+        "combined",
+        lambda ob, mal: combined.regional_estimate_pairs(ob, mal, ordered=False),
+    ),
     "diverging_countries": ("combined", combined.diverging_countries),
     "age_group_trends": ("combined", combined.age_group_trends),
     "double_burden_countries": ("trends", trends.double_burden_countries),
