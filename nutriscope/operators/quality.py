@@ -104,7 +104,8 @@ def unusual_reasons(
         ),
     )
     return (
-        joined.withColumn("reason", F.explode(F.array_compact(reasons)))
+        joined.withColumn("reason", F.explode(reasons))
+        .where(F.col("reason").isNotNull())
         .drop("lower", "upper")
     )
 

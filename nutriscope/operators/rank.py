@@ -35,41 +35,47 @@ def both_ends(
     return top.unionByName(bottom)
 
 
-def global_rank(df: DataFrame, by: str, name: str, buckets: int | None = None) -> DataFrame:
-    """Add ``rank()`` of ``by`` ascending over the whole frame; see ``value_ranks``."""
-    ranks = value_ranks(df, by, name, buckets)
-    return df.join(ranks, F.col(by).eqNullSafe(F.col("_v")), "inner").drop("_v")
+# Largest number of rows ranked by a single window task; above it ranks are computed
+# by ranges in parallel.
+SINGLE_TASK_ROWS = 1_000_000
 
 
-def value_ranks(df: DataFrame, by: str, name: str, buckets: int | None = None) -> DataFrame:
+def global_rank(
+    df: DataFrame,
+    by: str,
+    name: str,
+    buckets: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``rank()`` of ``by`` ascending over the whole frame (NULL lowest, ties sharing a
+    rank, gaps after); see ``rank_sum`` for how the plan is chosen."""
+    return rank_sum(df, [by], name, buckets, single_task_rows, bounded_by)
+
+
+def value_ranks(
+    df: DataFrame, by: str, name: str, buckets: int | None = None, bounds: list | None = None
+) -> DataFrame:
     """``rank()`` of each distinct value of ``by``, ascending, NULL lowest, ties sharing a rank.
 
     Returns one row per distinct value: ``_v`` (the value) and ``name`` (its rank).
-
     ``rank().over(Window.orderBy(by))`` has no partition clause and moves every row
     to one task. Here the rank of a value is one plus the number of rows with a
     smaller value, computed in parallel:
 
     1. count rows per distinct value (a map-side combined aggregation, so a value
        repeated on a third of the rows becomes one row);
-    2. cut the distinct values into ``buckets`` ranges at approximate quantiles
-       (a short list of boundaries, the only thing collected to the driver) with
-       NULL in a bucket of its own before all others; equal values share a bucket;
-    3. rank within each bucket with a partitioned running sum, and add the row
-       count of all earlier buckets (a table of ``buckets`` rows, broadcast);
+    2. cut the values into ranges at approximate quantiles (``bounds``, a short
+       sorted list; computed by ``range_bounds`` when not given) with NULL in a
+       range of its own before all others; equal values share a range;
+    3. rank within each range with a partitioned running sum, and add the row
+       count of all earlier ranges (a table of one row per range, broadcast);
     4. the caller joins the ranks back to its rows on the value, NULL matching NULL.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(by)
+    if bounds is None:
+        bounds = range_bounds(df, [by], buckets)[by]
     counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-
-    bounds: list[float] = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        row = counts.where(v.isNotNull()).agg(F.percentile_approx(v, probs, 10000).alias("b")).first()
-        bounds = sorted(set(row.b or [])) if row is not None else []
     bucket = F.when(v.isNull(), F.lit(-1)).otherwise(_bucket_of(v, bounds))
     bucketed = counts.withColumn("_b", bucket)
 
@@ -85,6 +91,21 @@ def value_ranks(df: DataFrame, by: str, name: str, buckets: int | None = None) -
     )
 
 
+def range_bounds(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> dict[str, list]:
+    """Approximate quantile cut points of each column's non-NULL values, in one pass.
+
+    ``buckets`` ranges per column (default: the session's shuffle partitions); the
+    cut points (at most ``buckets - 1`` per column) are the only thing collected.
+    """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if buckets <= 1:
+        return {c: [] for c in columns}
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(*[F.percentile_approx(F.col(c), probs, 10000).alias(c) for c in columns]).first()
+    return {c: sorted(set(row[c] or [])) if row is not None else [] for c in columns}
+
+
 def _bucket_of(v: Column, bounds: list[float]) -> Column:
     """Index of the range of ``bounds`` holding ``v`` (0 below the first boundary)."""
     expr = F.lit(0)
@@ -93,17 +114,37 @@ def _bucket_of(v: Column, bounds: list[float]) -> Column:
     return expr
 
 
-def rank_sum(df: DataFrame, measures: Sequence[str], name: str) -> DataFrame:
+def rank_sum(
+    df: DataFrame,
+    measures: Sequence[str],
+    name: str,
+    buckets: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
     """Add the sum of the global ascending ranks of several measures, as a bigint.
 
-    Each measure is ranked independently from ``df`` and the ranks are joined back.
+    The rows are counted first: ``bounded_by``, when given, is a frame with at least
+    as many rows (such as the table ``df`` was aggregated from, whose count Parquet
+    answers from file footers); otherwise ``df`` itself. Up to ``single_task_rows``
+    rows, each rank is a plain ``rank()`` window over the whole frame: one task sorts
+    a bounded number of rows. Beyond that, the range cut points of all measures come
+    from one aggregation and each measure is ranked by ranges in parallel
+    (``value_ranks``), then joined back.
     """
-    out = df
     names = [f"_rank{i}" for i in range(len(measures))]
-    for m, rank_name in zip(measures, names):
-        ranks = value_ranks(df, m, rank_name).withColumnRenamed("_v", f"_v{rank_name}")
-        out = out.join(ranks, F.col(m).eqNullSafe(F.col(f"_v{rank_name}")), "inner").drop(f"_v{rank_name}")
-    total = F.col(names[0])
+    small = bounded_by is not None and bounded_by.count() <= single_task_rows
+    if small or df.count() <= single_task_rows:
+        out = df
+        for m, rank_name in zip(measures, names):
+            out = out.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(m).asc_nulls_first())))
+    else:
+        bounds = range_bounds(df, measures, buckets)
+        out = df
+        for m, rank_name in zip(measures, names):
+            ranks = value_ranks(df, m, rank_name, bounds=bounds[m]).withColumnRenamed("_v", f"_v{rank_name}")
+            out = out.join(ranks, F.col(m).eqNullSafe(F.col(f"_v{rank_name}")), "inner").drop(f"_v{rank_name}")
+    total = F.col(names[0]).cast("long")
     for n in names[1:]:
         total = total + F.col(n)
     return out.withColumn(name, total.cast("long")).drop(*names)

@@ -46,17 +46,27 @@ def rule_checks() -> dict[str, Column]:
     }
 
 
-def broken_rules(rules: tuple[str, ...]) -> Column:
-    """Array of the names of ``rules`` a row breaks (empty when it breaks none)."""
+def breaks_any(rules: tuple[str, ...]) -> Column:
+    """True when a row breaks at least one of ``rules`` (a plain boolean expression)."""
     checks = rule_checks()
-    return F.array_compact(
-        F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in rules])
-    )
+    cond = F.lit(False)
+    for r in rules:
+        cond = cond | F.coalesce(checks[r], F.lit(False))
+    return cond
+
+
+def rule_reasons(rules: tuple[str, ...]) -> Column:
+    """Array holding the name of each of ``rules`` a row breaks and NULL for the others.
+
+    Callers explode it and drop the NULLs, which avoids a per-row higher-order filter.
+    """
+    checks = rule_checks()
+    return F.array(*[F.when(F.coalesce(checks[r], F.lit(False)), F.lit(r)) for r in rules])
 
 
 def is_valid() -> Column:
     """True when a row can be placed in a cell (it breaks no validity rule)."""
-    return F.size(broken_rules(VALIDITY_RULES)) == 0
+    return ~breaks_any(VALIDITY_RULES)
 
 
 def with_cell(raw: DataFrame) -> DataFrame:

@@ -173,11 +173,12 @@ def combined_rank_all_country_years(ob: DataFrame) -> DataFrame:
     """Every country-year with its mean estimate, mean width and the sum of their ranks.
 
     Ranks are ascending over all country-years, NULL lowest, ties sharing a rank
-    with gaps after. They are computed with the distributed global rank, not an
-    unpartitioned window.
+    with gaps after. Up to a million country-years (bounded by the table's row
+    count) they are plain windows; beyond, they are computed by value ranges in
+    parallel (``operators.rank.rank_sum``).
     """
     cy = mean_by(ob, ["Country", "Year"], {"AVG_obesity": "Mean_Estimate", "AVG_CI_Width": "CI_Width"})
-    return rank_sum(cy, ["AVG_obesity", "AVG_CI_Width"], "combined_score").select(
+    return rank_sum(cy, ["AVG_obesity", "AVG_CI_Width"], "combined_score", bounded_by=ob).select(
         "Country", "Year", "AVG_obesity", "AVG_CI_Width", "combined_score"
     )
 

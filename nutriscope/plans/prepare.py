@@ -24,10 +24,12 @@ from nutriscope.functions.labels import MALNUTRITION_CUTS, OBESITY_CUTS, level_b
 from nutriscope.operators.aggregate import latest_by
 from nutriscope.operators.pairs import broadcast_if_small
 from nutriscope.operators.validate import (
+    PERIOD_RANGE,
     VALIDITY_RULES,
     VALUE_RANGE,
     VALUE_RULES,
-    broken_rules,
+    breaks_any,
+    rule_reasons,
     with_cell,
 )
 from nutriscope.sources import schemas, versioned
@@ -43,13 +45,15 @@ def indicator_columns(indicator: str) -> list[str]:
 
 
 def quarantine_rows(raw: DataFrame, source: str, rules: tuple[str, ...] = VALIDITY_RULES) -> DataFrame:
-    """Raw rows breaking any of ``rules``: all raw columns, ``source`` and one row per ``reason``."""
-    flagged = raw.withColumn("_reasons", broken_rules(rules))
+    """Raw rows breaking any of ``rules``: all raw columns, ``source`` and one row per ``reason``.
+
+    Rows are first kept by a plain boolean test; only those expand into reasons.
+    """
     return (
-        flagged.where(F.size("_reasons") > 0)
+        raw.where(breaks_any(rules))
         .withColumn("source", F.lit(source))
-        .withColumn("reason", F.explode("_reasons"))
-        .drop("_reasons")
+        .withColumn("reason", F.explode(rule_reasons(rules)))
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -63,8 +67,17 @@ def rule_violations(raw: DataFrame, source: str) -> DataFrame:
 
 
 def latest_revisions(raw: DataFrame) -> DataFrame:
-    """Valid raw rows reduced to the latest revision per cell (with its revision columns)."""
-    cells = with_cell(raw).where(F.size(broken_rules(VALIDITY_RULES)) == 0)
+    """Valid raw rows reduced to the latest revision per cell (with its revision columns).
+
+    A row is valid exactly when its Gender and age_group are recognised and its
+    period is plausible, so the cell columns double as the validity test.
+    """
+    period = F.col("period")
+    cells = with_cell(raw).where(
+        F.col("Gender").isNotNull()
+        & F.col("age_group").isNotNull()
+        & period.between(PERIOD_RANGE[0], PERIOD_RANGE[1])
+    )
     return latest_by(cells, CELL, REVISION, PAYLOAD)
 
 

@@ -54,16 +54,20 @@ def random_rows(seed: int, n: int, null_rate: float = 0.1):
 
 @pytest.mark.parametrize("seed", SEEDS)
 @pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_global_rank_equals_window_rank(spark, seed, buckets):
+@pytest.mark.parametrize("single_task_rows", [0, 1000])
+def test_global_rank_equals_window_rank(spark, seed, buckets, single_task_rows):
     df = spark.createDataFrame(random_rows(seed, 300), KV)
-    got = global_rank(df, "v", "r", buckets=buckets).select("k1", "k2", "g", "v", "r")
+    got = global_rank(df, "v", "r", buckets=buckets, single_task_rows=single_task_rows)
+    got = got.select("k1", "k2", "g", "v", "r")
     direct = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").asc_nulls_first())).cast("long"))
     assert_same_rows(rows_of(got), rows_of(direct))
 
 
-def test_rank_sum_equals_two_window_ranks(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1000])
+def test_rank_sum_equals_two_window_ranks(spark, single_task_rows):
     df = spark.createDataFrame(random_rows(3, 200), KV).withColumn("w", F.col("k2") * 1.5)
-    got = rank_sum(df, ["v", "w"], "s").select("k1", "k2", "g", "v", "w", "s")
+    got = rank_sum(df, ["v", "w"], "s", single_task_rows=single_task_rows)
+    got = got.select("k1", "k2", "g", "v", "w", "s")
     r1 = F.rank().over(Window.orderBy(F.col("v").asc_nulls_first()))
     r2 = F.rank().over(Window.orderBy(F.col("w").asc_nulls_first()))
     direct = df.withColumn("s", (r1 + r2).cast("long"))
