@@ -9,6 +9,7 @@ analysis).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -91,15 +92,19 @@ def run_report(
     selection: Iterable[str],
     out_dir: str,
     fmt: str = "parquet",
+    concurrency: int = 4,
 ) -> DataFrame:
     """Compute and write each selected analysis to ``out_dir/<analysis>``; return the manifest.
 
     ``out_dir`` must not exist yet. CSV output carries a header line with the
     column names; Parquet carries them in its schema. The row count of each
-    result is read back from the written files.
+    result is read back from the written files. Up to ``concurrency`` analyses
+    are submitted at once (Spark runs jobs from several threads side by side), so
+    small analyses do not leave the cluster idle; the manifest keeps catalogue
+    order.
     """
-    rows = []
-    for name in resolve(selection):
+
+    def write_one(name: str) -> tuple:
         group, fn = ANALYSES[name]
         result = fn(ob, mal)
         path = files.write_result(result, f"{out_dir.rstrip('/')}/{name}", fmt)
@@ -107,5 +112,9 @@ def run_report(
         if fmt == "csv":
             reader = reader.option("header", "true")
         count = reader.load(path).count()
-        rows.append((name, group, path, ",".join(result.columns), count))
+        return (name, group, path, ",".join(result.columns), count)
+
+    names = resolve(selection)
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        rows = list(pool.map(write_one, names))
     return spark.createDataFrame(rows, MANIFEST)

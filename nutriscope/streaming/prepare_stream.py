@@ -27,6 +27,7 @@ on the same checkpoint continues where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -63,9 +64,17 @@ def start_prepare_stream(
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            versioned.commit(prepare.quarantine_rows(batch, source), quarantine, kind="delta", batch=batch_id)
             candidates = prepare.prepare_indicator(batch, lookup, indicator, keep_revision=True)
-            versioned.commit(candidates, table, kind="delta", partition_by=("Year",), batch=batch_id)
+            # The two commits read the same cached batch and run as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                done = [
+                    pool.submit(
+                        versioned.commit, prepare.quarantine_rows(batch, source), quarantine, "delta", (), batch_id
+                    ),
+                    pool.submit(versioned.commit, candidates, table, "delta", ("Year",), batch_id),
+                ]
+                for future in done:
+                    future.result()
         finally:
             batch.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
