@@ -44,6 +44,22 @@ def indicator_columns(indicator: str) -> list[str]:
     return [f.name for f in schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator]).fields]
 
 
+def stack_extracts(extracts: dict[str, DataFrame], column: str = "age_code") -> DataFrame:
+    """One raw extract from several delivered one per group: each is tagged with its
+    group code in ``column`` (for example '18+' and '5-19' for age) and all are stacked.
+
+    Extracts that already carry the column keep their own values.
+    """
+    frames = []
+    for code, df in extracts.items():
+        tagged = df if column in df.columns else df.withColumn(column, F.lit(code))
+        frames.append(tagged.select(*schemas.RAW_EXTRACT.fieldNames()))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def quarantine_rows(raw: DataFrame, source: str, rules: tuple[str, ...] = VALIDITY_RULES) -> DataFrame:
     """Raw rows breaking any of ``rules``: all raw columns, ``source`` and one row per ``reason``.
 

@@ -63,3 +63,19 @@ def test_diverging_by_time_through_long_form(spark, folder):
     pivoted = pivot_fill(long, ["Country", "Time"], "Type", "Value", ["avg_malnutrition", "avg_obesity"], how="avg")
     direct = combined.diverging_countries_by_time(ob, mal)
     assert_same_rows(rows_of(pivoted), rows_of(direct))
+
+
+def test_extracts_delivered_per_age_group_stack_to_the_same_table(spark):
+    from nutriscope.plans import prepare
+
+    d = str(data_root() / "odd")
+    raw = files.read_raw(spark, d, "obesity_raw")
+    codes = files.read_codes(spark, d)
+    adults = raw.where(F.col("age_code") == "18+").drop("age_code")
+    children = raw.where(F.col("age_code") == "5-19").drop("age_code")
+    stacked = prepare.stack_extracts({"18+": adults, "5-19": children})
+    whole = raw.where(F.col("age_code").isin("18+", "5-19"))
+    assert_same_rows(
+        rows_of(prepare.prepare_indicator(stacked, codes, "obesity")),
+        rows_of(prepare.prepare_indicator(whole, codes, "obesity")),
+    )
