@@ -105,10 +105,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     Where the session leaves it unset (a local run), a folder under the warehouse is
     set for it, so that jobs never fall back to a machine-local temporary folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return current.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session exposes no SparkContext; use the warehouse folder.
+        return f"{output_root(spark)}/_checkpoints"
+    current = context.getCheckpointDir()
     if not current:
         current = f"{output_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(current)
+        context.setCheckpointDir(current)
     return current.rstrip("/")
 
 
