@@ -340,7 +340,8 @@ def export_indicator_tables(
     ``tables`` maps each indicator to its table name in the database. Each table is
     read in ``num_partitions`` parallel Year ranges with an explicit schema and
     committed as a new version of ``target/<indicator>``; row counts and schemas
-    pass unchanged.
+    pass unchanged, and the copied row count is checked against the database's own
+    count.
     """
     names = tables or {"obesity": "obesity", "malnutrition": "malnutrition"}
     frames = []
@@ -349,6 +350,9 @@ def export_indicator_tables(
         df = jdbc.read_table(spark, url, table, schema, "Year", num_partitions, properties)
         path = versioned.commit(df, f"{target.rstrip('/')}/{indicator}", partition_by=("Year",))
         written = spark.read.schema(schema).parquet(path)
+        expected, copied = jdbc.row_count(spark, url, table, properties), written.count()
+        if copied != expected:
+            raise RuntimeError(f"{table}: {copied} rows written, the database holds {expected}")
         frames.append(
             written.select(
                 F.lit(indicator).alias("indicator"),
