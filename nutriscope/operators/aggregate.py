@@ -125,9 +125,14 @@ def joined_means(
     )
     joined = lhs.join(rhs, list(on), "inner")
     ln, rn = names
+
+    def weighted(col: str, weight: str) -> Column:
+        # Products in double: no overflow under ANSI arithmetic, exact for integers below 2**53.
+        return F.sum(F.col(col).cast("double") * F.col(weight))
+
     return joined.groupBy(*by).agg(
-        F.try_divide(F.sum(F.col("_ls") * F.col("_rn")), F.sum(F.col("_lc") * F.col("_rn"))).alias(ln),
-        F.try_divide(F.sum(F.col("_rs") * F.col("_ln")), F.sum(F.col("_rc") * F.col("_ln"))).alias(rn),
+        F.try_divide(weighted("_ls", "_rn"), weighted("_lc", "_rn")).alias(ln),
+        F.try_divide(weighted("_rs", "_ln"), weighted("_rc", "_ln")).alias(rn),
     )
 
 
