@@ -379,3 +379,7 @@ def yearly_change_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_gap_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.gender_gap_by_region_year(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def region_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.region_year_rollup(_ob(spark, data_dir), _mal(spark, data_dir))

@@ -2,9 +2,10 @@
 
 These follow the questions the indicator tables are kept for: where obesity and
 malnutrition are high together, how each country's estimate moves from year to
-year, and how far apart women and men are per region over time. Each reads the
-tables once per indicator, aggregates on the map side, and only joins or windows
-already aggregated rows (one per country-year or region-year).
+year, how far apart women and men are per region over time, and the means at
+several reporting levels. Each reads the tables once per indicator, aggregates on
+the map side, and only joins or windows already aggregated rows (one per
+country-year or region-year).
 """
 
 from __future__ import annotations
@@ -120,3 +121,43 @@ SELECT indicator, Region, Year,
          - AVG(CASE WHEN Gender = 'Male' THEN Mean_Estimate END) AS gap
 FROM s GROUP BY indicator, Region, Year
 """
+
+
+def region_year_rollup(ob: DataFrame, mal: DataFrame) -> DataFrame:
+    """Per indicator, n and mean of the non-NULL estimates by Region, Year and Gender with
+    rollup subtotals: (Region, Year, Gender), (Region, Year), (Region) and the indicator
+    total. ``level`` names the grouping ('region_year_gender', 'region_year', 'region',
+    'total'); a rolled-up column is NULL there, while a NULL Region or Gender in the
+    data stays a group of its own at the finer levels.
+
+    One ``rollup`` aggregation: Spark expands each row once per level before the
+    partial aggregation, so the shuffle carries one row per group and level.
+    """
+    stacked = stack_indicators(ob, mal).where(F.col("Mean_Estimate").isNotNull())
+    rolled = stacked.rollup("indicator", "Region", "Year", "Gender").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.avg("Mean_Estimate").alias("mean"),
+        F.grouping_id().alias("_g"),
+    )
+    levels = {0: "region_year_gender", 1: "region_year", 3: "region", 7: "total"}
+    level = F.lit(None).cast("string")
+    for gid, label in levels.items():
+        level = F.when(F.col("_g") == gid, F.lit(label)).otherwise(level)
+    return rolled.where(F.col("_g") < 15).select(
+        "indicator", "Region", "Year", "Gender", level.alias("level"), "n", "mean"
+    )
+
+
+REGION_YEAR_ROLLUP_SQL = """
+WITH s AS (
+  SELECT 'obesity' AS indicator, Region, Year, Gender, Mean_Estimate FROM obesity
+  UNION ALL
+  SELECT 'malnutrition', Region, Year, Gender, Mean_Estimate FROM malnutrition)
+SELECT indicator, Region, Year, Gender,
+       CASE GROUPING(Region, Year, Gender) WHEN 0 THEN 'region_year_gender' WHEN 1 THEN 'region_year'
+            WHEN 3 THEN 'region' WHEN 7 THEN 'total' END AS level,
+       CAST(COUNT(*) AS BIGINT) AS n, AVG(Mean_Estimate) AS mean
+FROM s WHERE Mean_Estimate IS NOT NULL
+GROUP BY ROLLUP (indicator, Region, Year, Gender)
+HAVING GROUPING(indicator) = 0
+"""

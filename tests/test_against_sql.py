@@ -69,6 +69,7 @@ CASES = {
     "double_burden_countries": (trends.DOUBLE_BURDEN_COUNTRIES_SQL, [0, 1]),
     "yearly_change_by_country": (trends.YEARLY_CHANGE_BY_COUNTRY_SQL, []),
     "gender_gap_by_region_year": (trends.GENDER_GAP_BY_REGION_YEAR_SQL, []),
+    "region_year_rollup": (trends.REGION_YEAR_ROLLUP_SQL, []),
 }
 
 # The quadratic pairing is checked on the small folders only.
