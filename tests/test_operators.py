@@ -223,3 +223,16 @@ def test_pair_rows_with_salted_hot_keys_equal_plain_join(spark, seed):
                 F.col("l.g").alias("lg"), F.col("r.v").alias("rv"))
     )
     assert_same_rows(rows_of(got.select("k1", "k2", "lv", "lg", "rv")), rows_of(direct))
+
+
+def test_approx_unusual_flags_agree_with_exact(spark):
+    from nutriscope.plans.profile import flag_unusual_estimates
+
+    ob, mal = files.read_indicators(spark, str(data_root() / "sf0.1"))
+    exact = rows_of(flag_unusual_estimates(ob, mal))
+    approx = rows_of(flag_unusual_estimates(ob, mal, approximate=True))
+    for rule in ("out_of_range", "width_negative"):
+        assert sorted(r for r in exact if r[-1] == rule) == sorted(r for r in approx if r[-1] == rule)
+    e = {r for r in exact if r[-1] == "iqr_outlier"}
+    a = {r for r in approx if r[-1] == "iqr_outlier"}
+    assert e and len(e ^ a) <= 0.02 * len(e)
