@@ -176,7 +176,7 @@ def regional_estimate_pairs(spark: SparkSession, data_dir: str, output_dir: str
     """
     pairs = combined.regional_estimate_pairs(_ob(spark, data_dir), _mal(spark, data_dir), ordered=False)
     path = versioned.commit(pairs, job_dir(spark, "regional_estimate_pairs", data_dir, output_dir))
-    return combined.order_pairs(spark.read.parquet(path))
+    return combined.order_pairs(spark.read.schema(pairs.schema).parquet(path))
 
 
 def diverging_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def repair_obesity_estimates(spark: SparkSession, data_dir: str, output_dir: str
     path = versioned.commit(repaired, job_dir(spark, "repair_obesity_estimates", data_dir, output_dir),
                             partition_by=("Year",))
     cols = [f.name for f in schemas.OBESITY.fields]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(repaired.schema).parquet(path).select(*cols)
 
 
 def compare_distributions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
