@@ -109,10 +109,7 @@ def run_report(
         group, fn = ANALYSES[name]
         result = fn(ob, mal)
         path = files.write_result(result, f"{out_dir.rstrip('/')}/{name}", fmt)
-        reader = spark.read.format(fmt)
-        if fmt == "csv":
-            reader = reader.option("header", "true")
-        count = reader.load(path).count()
+        count = files.read_extract(spark, path, result.schema, fmt).count()
         return (name, group, path, ",".join(result.columns), count)
 
     names = resolve(selection)
