@@ -236,3 +236,24 @@ def test_approx_unusual_flags_agree_with_exact(spark):
     e = {r for r in exact if r[-1] == "iqr_outlier"}
     a = {r for r in approx if r[-1] == "iqr_outlier"}
     assert e and len(e ^ a) <= 0.02 * len(e)
+
+
+@pytest.mark.parametrize("parts", [1, 7, 23])
+def test_results_do_not_depend_on_input_partitioning(spark, parts):
+    from nutriscope.plans import combined, malnutrition, obesity, profile
+
+    ob, mal = files.read_indicators(spark, str(data_root() / "odd"))
+    analyses = [
+        lambda o, m: obesity.consistently_low_obesity(o),
+        lambda o, m: obesity.female_male_obesity_gap(o),
+        lambda o, m: malnutrition.malnutrition_country_spread(m),
+        lambda o, m: combined.gender_severity_scores(o, m),
+        lambda o, m: combined.age_group_trends(o, m),
+        lambda o, m: combined.obesity_malnutrition_levels(o, m),
+        lambda o, m: profile.flag_unusual_estimates(o, m),
+        lambda o, m: profile.grain_duplicates(o, m),
+    ]
+    for fn in analyses:
+        base = rows_of(fn(ob, mal))
+        moved = rows_of(fn(ob.repartition(parts), mal.repartition(parts)))
+        assert_same_rows(moved, base)
