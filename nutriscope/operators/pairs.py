@@ -165,11 +165,11 @@ def cohort_gap(
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it.
 
-    The row count is measured (a metadata-only count for a plain Parquet scan), so
+    The row count is measured (for a plain Parquet scan, from the file footers), so
     the broadcast side has a checked size; beyond the bound the planner keeps its
     shuffle join and adaptive execution may still pick a broadcast from the
-    measured sizes at run time.
+    measured sizes at run time. Meant for lookup tables read from storage.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
