@@ -9,6 +9,7 @@ from support import assert_same_rows, rows_of
 from nutriscope.plans import combined, malnutrition, obesity
 from nutriscope.sources import schemas
 
+# Both tables are made up for the test: countries A, B, C and round estimates.
 OB = [
     ("A", "Africa", 2020, "Female", "Adult", 40.0, 6.0, "High"),
     ("A", "Africa", 2020, "Male", "Adult", 10.0, 2.0, "Low"),

@@ -33,6 +33,7 @@ def test_level_bands_and_scores(spark):
 
 
 def test_label_normalisation(spark):
+    # Spellings made up for the test, in the ways raw extracts vary.
     rows = [(" ind", "Female ", "18 +"), ("IND", " MALE", "5–19"), ("x", "both sexes", " 5-19"), ("y", None, "20+")]
     df = spark.createDataFrame(rows, "c string, s string, a string")
     got = rows_of(df.select(normalize_code("c"), gender_label("s"), normalize_age("a"), age_group_label("a")))

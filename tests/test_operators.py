@@ -39,6 +39,7 @@ KV = StructType(
 
 
 def random_rows(seed: int, n: int, null_rate: float = 0.1):
+    """Random rows made up for the test, with NULL keys and values, ties and repeats."""
     rng = random.Random(seed)
     rows = []
     for _ in range(n):
