@@ -102,6 +102,10 @@ def pair_rows(
       hot keys present the repetition is also spread over tasks.
 
     An optional ``condition`` over the output names filters the pairs.
+
+    Adaptive execution's own skew handling splits join partitions that are large in
+    input bytes; a key with modest input on both sides can still produce a
+    quadratic number of pairs, which is why hot keys are measured in pairs here.
     """
     spark = left.sparkSession
     if partitions is None:
