@@ -17,6 +17,8 @@ record_id, so later extracts and stream batches can be merged into them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,12 +150,26 @@ def write_prepared(
     committed table (indicator columns only).
     """
     source = f"{indicator}_raw"
-    versioned.commit(quarantine_rows(raw, source), quarantine)
     prepared = prepare_indicator(raw, codes, indicator, keep_revision=True)
-    versioned.commit(prepared, table, partition_by=("Year",))
+    _commit_together(
+        (quarantine_rows(raw, source), quarantine, ()),
+        (prepared, table, ("Year",)),
+    )
     return read_prepared(spark, table, indicator)
 
 
+def _commit_together(*commits: tuple[DataFrame, str, tuple[str, ...]]) -> None:
+    """Run independent commits (data frame, table, partition columns) as concurrent jobs.
+
+    Each commit is atomic on its own; the call returns once all have succeeded and
+    raises the first failure otherwise.
+    """
+    with ThreadPoolExecutor(max_workers=len(commits)) as pool:
+        futures = [pool.submit(versioned.commit, df, table, "base", parts) for df, table, parts in commits]
+        for future in futures:
+            future.result()
+
+
 def read_prepared(spark: SparkSession, table: str, indicator: str) -> DataFrame:
     """Current prepared table: the latest base merged with later incremental deltas.
 
@@ -198,9 +214,11 @@ def merge_extract(
     """
     schema = schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator])
     stored = versioned.read_current(spark, table, schema)
-    versioned.commit(quarantine_rows(raw, f"{indicator}_raw"), quarantine)
     merged = upsert(stored, prepare_indicator(raw, codes, indicator), indicator)
-    versioned.commit(merged, table, partition_by=("Year",))
+    _commit_together(
+        (quarantine_rows(raw, f"{indicator}_raw"), quarantine, ()),
+        (merged, table, ("Year",)),
+    )
     return versioned.read_current(spark, table, schema).select(*indicator_columns(indicator))
 
 
