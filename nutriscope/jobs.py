@@ -383,3 +383,11 @@ def gender_gap_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.region_year_rollup(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.level_transitions(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.reliability_trend(_ob(spark, data_dir), _mal(spark, data_dir))

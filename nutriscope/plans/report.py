@@ -1,7 +1,7 @@
 """Run named analyses, singly or by group, and write each result with its column names.
 
 Groups: ``obesity`` (10 analyses), ``malnutrition`` (10), ``combined`` (5) and
-``trends`` (4). Every analysis is written from the executors to its own folder
+``trends`` (6). Every analysis is written from the executors to its own folder
 under one report folder; the driver only receives the manifest (one short row per
 analysis).
 """
@@ -58,6 +58,8 @@ ANALYSES: dict[str, tuple[str, Analysis]] = {
     "yearly_change_by_country": ("trends", trends.yearly_change_by_country),
     "gender_gap_by_region_year": ("trends", trends.gender_gap_by_region_year),
     "region_year_rollup": ("trends", trends.region_year_rollup),
+    "level_transitions": ("trends", trends.level_transitions),
+    "reliability_trend": ("trends", trends.reliability_trend),
 }
 
 GROUPS = ("obesity", "malnutrition", "combined", "trends")

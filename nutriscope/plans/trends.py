@@ -2,8 +2,9 @@
 
 These follow the questions the indicator tables are kept for: where obesity and
 malnutrition are high together, how each country's estimate moves from year to
-year, how far apart women and men are per region over time, and the means at
-several reporting levels. Each reads the tables once per indicator, aggregates on
+year and how often its level band changes, how far apart women and men are per
+region over time, whether estimates get more precise, and the means at several
+reporting levels. Each reads the tables once per indicator, aggregates on
 the map side, and only joins or windows already aggregated rows (one per
 country-year or region-year).
 """
@@ -161,3 +162,75 @@ FROM s WHERE Mean_Estimate IS NOT NULL
 GROUP BY ROLLUP (indicator, Region, Year, Gender)
 HAVING GROUPING(indicator) = 0
 """
+
+
+def level_transitions(ob: DataFrame, mal: DataFrame) -> DataFrame:
+    """Per indicator and country: how often the level band of the country's yearly mean
+    estimate moves up or down between consecutive years present, over how many steps.
+
+    Bands use each indicator's cuts (Low < Moderate < High). The yearly means are one
+    row per country-year, so the window partitioned by indicator and country sorts
+    only a country's years.
+    """
+    per_year = mean_by(
+        stack_indicators(ob, mal).where(F.col("Mean_Estimate").isNotNull()),
+        ["indicator", "Country", "Year"],
+        {"mean": "Mean_Estimate"},
+    )
+    rank = F.when(F.col("indicator") == F.lit("obesity"), _band_rank(OBESITY_CUTS)).otherwise(
+        _band_rank(MALNUTRITION_CUTS)
+    )
+    w = Window.partitionBy("indicator", "Country").orderBy("Year")
+    steps = per_year.withColumn("_r", rank).withColumn("_d", F.col("_r") - F.lag("_r").over(w))
+    return steps.groupBy("indicator", "Country").agg(
+        F.count("_d").cast("long").alias("steps"),
+        F.count_if(F.col("_d") > 0).cast("long").alias("moves_up"),
+        F.count_if(F.col("_d") < 0).cast("long").alias("moves_down"),
+    )
+
+
+def _band_rank(cuts: tuple[float, float]):
+    m = F.col("mean")
+    return F.when(m < F.lit(cuts[0]), F.lit(1)).when(m < F.lit(cuts[1]), F.lit(2)).otherwise(F.lit(3))
+
+
+LEVEL_TRANSITIONS_SQL = """
+WITH s AS (
+  SELECT 'obesity' AS indicator, Country, Year, Mean_Estimate FROM obesity
+  UNION ALL
+  SELECT 'malnutrition', Country, Year, Mean_Estimate FROM malnutrition),
+y AS (SELECT indicator, Country, Year, AVG(Mean_Estimate) AS mean
+      FROM s WHERE Mean_Estimate IS NOT NULL GROUP BY indicator, Country, Year),
+r AS (SELECT *, CASE WHEN indicator = 'obesity'
+                     THEN (CASE WHEN mean < 25 THEN 1 WHEN mean < 30 THEN 2 ELSE 3 END)
+                     ELSE (CASE WHEN mean < 10 THEN 1 WHEN mean < 20 THEN 2 ELSE 3 END) END AS band
+      FROM y),
+d AS (SELECT indicator, Country, band - LAG(band) OVER (PARTITION BY indicator, Country ORDER BY Year) AS diff
+      FROM r)
+SELECT indicator, Country, CAST(COUNT(diff) AS BIGINT) AS steps,
+       CAST(COUNT(*) FILTER (WHERE diff > 0) AS BIGINT) AS moves_up,
+       CAST(COUNT(*) FILTER (WHERE diff < 0) AS BIGINT) AS moves_down
+FROM d GROUP BY indicator, Country
+"""
+
+
+def reliability_trend(ob: DataFrame, mal: DataFrame) -> DataFrame:
+    """Per indicator and year: the number of non-NULL interval widths and their mean, to
+    show whether estimates get more precise over time. Ordered by indicator and year."""
+    w = F.col("CI_Width")
+    return (
+        stack_indicators(ob, mal)
+        .groupBy("indicator", "Year")
+        .agg(F.count(w).cast("long").alias("n"), F.avg(w).alias("mean_ci_width"))
+        .orderBy("indicator", "Year")
+    )
+
+
+RELIABILITY_TREND_SQL = """
+WITH s AS (
+  SELECT 'obesity' AS indicator, Year, CI_Width FROM obesity
+  UNION ALL
+  SELECT 'malnutrition', Year, CI_Width FROM malnutrition)
+SELECT indicator, Year, CAST(COUNT(CI_Width) AS BIGINT) AS n, AVG(CI_Width) AS mean_ci_width
+FROM s GROUP BY indicator, Year ORDER BY indicator, Year
+"""

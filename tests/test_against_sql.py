@@ -70,6 +70,8 @@ CASES = {
     "yearly_change_by_country": (trends.YEARLY_CHANGE_BY_COUNTRY_SQL, []),
     "gender_gap_by_region_year": (trends.GENDER_GAP_BY_REGION_YEAR_SQL, []),
     "region_year_rollup": (trends.REGION_YEAR_ROLLUP_SQL, []),
+    "level_transitions": (trends.LEVEL_TRANSITIONS_SQL, []),
+    "reliability_trend": (trends.RELIABILITY_TREND_SQL, [0, 1, 2, 3]),
 }
 
 # The quadratic pairing is checked on the small folders only.
