@@ -206,10 +206,14 @@ def _prepare(spark: SparkSession, data_dir: str, indicator: str, output_dir: str
 
 
 def prepare_obesity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare ``obesity_raw`` into the obesity table: commits the invalid rows with their
+    reasons and the prepared table (partitioned by Year) as new versions, and returns
+    the committed table."""
     return _prepare(spark, data_dir, "obesity", output_dir)
 
 
 def prepare_malnutrition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare ``malnutrition_raw`` into the malnutrition table, as ``prepare_obesity`` does."""
     return _prepare(spark, data_dir, "malnutrition", output_dir)
 
 
@@ -224,10 +228,17 @@ def _upsert(spark: SparkSession, data_dir: str, indicator: str, output_dir: str
 
 
 def upsert_obesity_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the prepared ``obesity_raw`` extract into the stored obesity table.
+
+    The first run registers the data folder's table as the stored version (no copy);
+    each run commits the merged table as a new version and returns it. Running it
+    again with the same extract gives the same table.
+    """
     return _upsert(spark, data_dir, "obesity", output_dir)
 
 
 def upsert_malnutrition_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the prepared ``malnutrition_raw`` extract into the stored malnutrition table."""
     return _upsert(spark, data_dir, "malnutrition", output_dir)
 
 
