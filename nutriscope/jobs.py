@@ -402,3 +402,7 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.reliability_trend(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def adult_child_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.adult_child_ratio(_ob(spark, data_dir), _mal(spark, data_dir))

@@ -3,8 +3,8 @@
 These follow the questions the indicator tables are kept for: where obesity and
 malnutrition are high together, how each country's estimate moves from year to
 year and how often its level band changes, how far apart women and men are per
-region over time, whether estimates get more precise, and the means at several
-reporting levels. Each reads the tables once per indicator, aggregates on
+region over time, how children compare with adults, whether estimates get more
+precise, and the means at several reporting levels. Each reads the tables once per indicator, aggregates on
 the map side, and only joins or windows already aggregated rows (one per
 country-year or region-year).
 """
@@ -234,3 +234,29 @@ WITH s AS (
 SELECT indicator, Year, CAST(COUNT(CI_Width) AS BIGINT) AS n, AVG(CI_Width) AS mean_ci_width
 FROM s GROUP BY indicator, Year ORDER BY indicator, Year
 """
+
+
+def adult_child_ratio(ob: DataFrame, mal: DataFrame) -> DataFrame:
+    """Per indicator, country and year: the mean estimate of 'Child' rows, of 'Adult' rows
+    and their ratio (child over adult; NULL when either mean is missing or the adult
+    mean is 0). One conditional aggregation, no join."""
+    a, v = F.col("age_group"), F.col("Mean_Estimate")
+    out = stack_indicators(ob, mal).groupBy("indicator", "Country", "Year").agg(
+        F.avg(F.when(a == F.lit("Child"), v)).alias("child_mean"),
+        F.avg(F.when(a == F.lit("Adult"), v)).alias("adult_mean"),
+    )
+    return out.withColumn("ratio", F.try_divide(F.col("child_mean"), F.col("adult_mean")))
+
+
+ADULT_CHILD_RATIO_SQL = """
+WITH s AS (
+  SELECT 'obesity' AS indicator, Country, Year, age_group, Mean_Estimate FROM obesity
+  UNION ALL
+  SELECT 'malnutrition', Country, Year, age_group, Mean_Estimate FROM malnutrition),
+g AS (
+  SELECT indicator, Country, Year,
+         AVG(CASE WHEN age_group = 'Child' THEN Mean_Estimate END) AS child_mean,
+         AVG(CASE WHEN age_group = 'Adult' THEN Mean_Estimate END) AS adult_mean
+  FROM s GROUP BY indicator, Country, Year)
+SELECT indicator, Country, Year, child_mean, adult_mean, child_mean / NULLIF(adult_mean, 0) AS ratio FROM g
+"""

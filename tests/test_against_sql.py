@@ -72,6 +72,7 @@ CASES = {
     "region_year_rollup": (trends.REGION_YEAR_ROLLUP_SQL, []),
     "level_transitions": (trends.LEVEL_TRANSITIONS_SQL, []),
     "reliability_trend": (trends.RELIABILITY_TREND_SQL, [0, 1, 2, 3]),
+    "adult_child_ratio": (trends.ADULT_CHILD_RATIO_SQL, []),
 }
 
 # The quadratic pairing is checked on the small folders only.
