@@ -84,3 +84,18 @@ def test_checkpoint_root_reads_session_setting(spark):
     root = files.checkpoint_root(spark)
     assert root
     assert files.checkpoint_root(spark) == root
+
+
+def test_upsert_twice_gives_the_same_table(spark, scratch):
+    from nutriscope import jobs
+    from support import duck, duck_rows
+    from nutriscope.plans import prepare
+
+    d = str(data_root() / "odd")
+    out = fresh(scratch, "upsert")
+    first = rows_of(jobs.upsert_malnutrition_revisions(spark, d, output_dir=out))
+    second = rows_of(jobs.upsert_malnutrition_revisions(spark, d, output_dir=out))
+    assert_same_rows(second, first)
+    assert_same_rows(first, duck_rows(duck(d), prepare.UPSERT_MALNUTRITION_REVISIONS_SQL))
+    table = f"{out}/upsert_malnutrition/{files.source_tag(d)}/table"
+    assert [kind for _, kind, _, _ in versioned.log(spark, table)] == ["base", "base", "base"]
