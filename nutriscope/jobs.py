@@ -406,3 +406,7 @@ def reliability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adult_child_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.adult_child_ratio(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def region_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.region_rank_changes(_ob(spark, data_dir), _mal(spark, data_dir))

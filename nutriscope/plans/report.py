@@ -1,7 +1,7 @@
 """Run named analyses, singly or by group, and write each result with its column names.
 
 Groups: ``obesity`` (10 analyses), ``malnutrition`` (10), ``combined`` (5) and
-``trends`` (7). Every analysis is written from the executors to its own folder
+``trends`` (8). Every analysis is written from the executors to its own folder
 under one report folder; the driver only receives the manifest (one short row per
 analysis).
 """
@@ -61,6 +61,7 @@ ANALYSES: dict[str, tuple[str, Analysis]] = {
     "level_transitions": ("trends", trends.level_transitions),
     "reliability_trend": ("trends", trends.reliability_trend),
     "adult_child_ratio": ("trends", trends.adult_child_ratio),
+    "region_rank_changes": ("trends", trends.region_rank_changes),
 }
 
 GROUPS = ("obesity", "malnutrition", "combined", "trends")

@@ -260,3 +260,36 @@ g AS (
   FROM s GROUP BY indicator, Country, Year)
 SELECT indicator, Country, Year, child_mean, adult_mean, child_mean / NULLIF(adult_mean, 0) AS ratio FROM g
 """
+
+
+def region_rank_changes(ob: DataFrame, mal: DataFrame) -> DataFrame:
+    """Per indicator, year and non-NULL region: the mean estimate, the region's rank
+    within the year (1 = highest mean, ties sharing a rank) and the change of rank
+    since the region's previous year present (positive = moved up; NULL at first).
+
+    Both windows run over the per-year region means (a handful of rows per year),
+    partitioned by indicator and year, then by indicator and region.
+    """
+    means = mean_by(
+        stack_indicators(ob, mal).where(F.col("Region").isNotNull() & F.col("Mean_Estimate").isNotNull()),
+        ["indicator", "Year", "Region"],
+        {"mean": "Mean_Estimate"},
+    )
+    by_year = Window.partitionBy("indicator", "Year").orderBy(F.col("mean").desc())
+    ranked = means.withColumn("rank", F.rank().over(by_year).cast("long"))
+    by_region = Window.partitionBy("indicator", "Region").orderBy("Year")
+    return ranked.withColumn("rank_change", F.lag("rank").over(by_region) - F.col("rank"))
+
+
+REGION_RANK_CHANGES_SQL = """
+WITH s AS (
+  SELECT 'obesity' AS indicator, Region, Year, Mean_Estimate FROM obesity
+  UNION ALL
+  SELECT 'malnutrition', Region, Year, Mean_Estimate FROM malnutrition),
+m AS (SELECT indicator, Year, Region, AVG(Mean_Estimate) AS mean
+      FROM s WHERE Region IS NOT NULL AND Mean_Estimate IS NOT NULL GROUP BY indicator, Year, Region),
+r AS (SELECT *, CAST(RANK() OVER (PARTITION BY indicator, Year ORDER BY mean DESC) AS BIGINT) AS rank FROM m)
+SELECT indicator, Year, Region, mean, rank,
+       LAG(rank) OVER (PARTITION BY indicator, Region ORDER BY Year) - rank AS rank_change
+FROM r
+"""

@@ -73,6 +73,7 @@ CASES = {
     "level_transitions": (trends.LEVEL_TRANSITIONS_SQL, []),
     "reliability_trend": (trends.RELIABILITY_TREND_SQL, [0, 1, 2, 3]),
     "adult_child_ratio": (trends.ADULT_CHILD_RATIO_SQL, []),
+    "region_rank_changes": (trends.REGION_RANK_CHANGES_SQL, []),
 }
 
 # The quadratic pairing is checked on the small folders only.
