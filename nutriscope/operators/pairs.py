@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -144,26 +145,51 @@ def cohort_gap(
     value: str,
     names: tuple[str, str, str],
     margin: float,
+    bands: int = 64,
 ) -> DataFrame:
     """Pairs of a ``first``-cohort row and a ``second``-cohort row with equal ``on`` keys
     whose value difference (first minus second) is at least ``margin``.
 
     Cohort labels compare exactly. Rows with a NULL value form no pair. Output
     columns are ``on`` and ``names`` = (first value, second value, difference).
+
+    With a positive margin this is a band join, so non-matching pairs are mostly
+    never compared. Second-cohort values fall into bands of width
+    max(margin, value range / ``bands``); a first-cohort row with value f can only
+    pair with values up to f - margin, so it is repeated over the bands from the
+    lowest up to the band of f - margin (one band more, against rounding at band
+    edges, and no higher than the highest band present), and the band joins as a
+    key. Every pair still passes the exact condition. The value range of the
+    second cohort (two numbers) is found first.
     """
     a_name, b_name, diff = names
     v = F.col(value)
     a = df.where((F.col(cohort) == F.lit(first)) & v.isNotNull())
     b = df.where((F.col(cohort) == F.lit(second)) & v.isNotNull())
+    keys = list(on)
+    if margin > 0:
+        bounds = b.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+        if bounds is not None and bounds.lo is not None:
+            width = max(float(margin), (float(bounds.hi) - float(bounds.lo)) / bands)
+            low_band = math.floor(float(bounds.lo) / width)
+            high_band = math.floor(float(bounds.hi) / width)
+            b = b.withColumn("_band", F.floor(v / F.lit(width)).cast("long"))
+            top = F.least(
+                F.floor((v - F.lit(float(margin))) / F.lit(width)).cast("long") + 1,
+                F.lit(high_band).cast("long"),
+            )
+            reach = F.when(top >= F.lit(low_band), F.sequence(F.lit(low_band).cast("long"), top))
+            a = a.withColumn("_band", F.explode(reach))
+            keys.append("_band")
     pairs = pair_rows(
         a,
         b,
-        on,
+        keys,
         {a_name: value},
         {b_name: value},
         condition=(F.col(a_name) - F.col(b_name)) >= F.lit(margin),
     )
-    return pairs.withColumn(diff, F.col(a_name) - F.col(b_name))
+    return pairs.select(*on, a_name, b_name).withColumn(diff, F.col(a_name) - F.col(b_name))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -258,3 +258,21 @@ def test_results_do_not_depend_on_input_partitioning(spark, parts):
         base = rows_of(fn(ob, mal))
         moved = rows_of(fn(ob.repartition(parts), mal.repartition(parts)))
         assert_same_rows(moved, base)
+
+
+@pytest.mark.parametrize("margin", [-1.0, 0.0, 0.25, 1.0, 2.5, 30.0])
+@pytest.mark.parametrize("bands", [1, 4, 64])
+def test_cohort_gap_band_join_equals_plain_join(spark, margin, bands):
+    from nutriscope.operators.pairs import cohort_gap
+
+    rows = random_rows(11, 300) + [("a", 1, "x", 2.75)] * 5 + [("a", 1, "y", 0.0)] * 3 + [("b", 2, "y", 12.5)]
+    df = spark.createDataFrame(rows, KV)
+    got = cohort_gap(df, "g", "x", "y", ["k1", "k2"], "v", ("fx", "fy", "d"), margin, bands=bands)
+    x = df.where("g = 'x' and v is not null").alias("x")
+    y = df.where("g = 'y' and v is not null").alias("y")
+    direct = (
+        x.join(y, (F.col("x.k1") == F.col("y.k1")) & (F.col("x.k2") == F.col("y.k2")))
+        .where(F.col("x.v") - F.col("y.v") >= margin)
+        .select(F.col("x.k1"), F.col("x.k2"), F.col("x.v"), F.col("y.v"), F.col("x.v") - F.col("y.v"))
+    )
+    assert_same_rows(rows_of(got), rows_of(direct))
