@@ -15,6 +15,8 @@ def test_groups_resolve_in_catalogue_order():
     assert len(report.resolve(["obesity"])) == 10
     assert len(report.resolve(["malnutrition"])) == 10
     assert len(report.resolve(["combined"])) == 5
+    assert len(report.resolve(["trends"])) == 8
+    assert len(report.resolve(report.GROUPS)) == len(report.ANALYSES) == 33
     names = report.resolve(["global_yearly_obesity", "malnutrition"])
     assert names[0] == "global_yearly_obesity" and len(names) == 11
     with pytest.raises(KeyError):
