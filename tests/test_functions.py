@@ -80,3 +80,21 @@ def test_extracts_delivered_per_age_group_stack_to_the_same_table(spark):
         rows_of(prepare.prepare_indicator(stacked, codes, "obesity")),
         rows_of(prepare.prepare_indicator(whole, codes, "obesity")),
     )
+
+
+def test_hierarchy_totals_and_segments_with_nulls(spark):
+    from nutriscope.operators.reshape import hierarchy_totals, stack_segments
+
+    leaves = spark.createDataFrame(
+        [("a", 1, 1.5), ("a", 2, None), ("b", 1, None), ("c", 3, 2.0)], "p string, y int, v double"
+    )
+    got = {(r[0], r[1], r[3]): r[2] for r in rows_of(hierarchy_totals(leaves, ["p", "y"], "v"))}
+    assert got[("a", None, True)] == 1.5
+    assert got[("b", None, True)] is None
+    assert got[("c", None, True)] == 2.0
+    assert got[("a", 2, False)] is None and len(got) == 7
+    wide = spark.createDataFrame([("g", None, 2.0), ("h", 1.0, None)], "k string, m1 double, m2 double")
+    seg = {(r[0], r[1]): r[2:] for r in rows_of(stack_segments(wide, "k", ["m1", "m2"]))}
+    assert seg[("g", "m1")] == (None, 0.0, None)
+    assert seg[("g", "m2")] == (2.0, 0.0, 2.0)
+    assert seg[("h", "m2")] == (None, 1.0, None)
