@@ -99,3 +99,13 @@ def test_upsert_twice_gives_the_same_table(spark, scratch):
     assert_same_rows(first, duck_rows(duck(d), prepare.UPSERT_MALNUTRITION_REVISIONS_SQL))
     table = f"{out}/upsert_malnutrition/{files.source_tag(d)}/table"
     assert [kind for _, kind, _, _ in versioned.log(spark, table)] == ["base", "base", "base"]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_round_trip_keeps_non_ascii_names_and_spaces(spark, scratch, fmt):
+    ob = files.read_indicator(spark, str(data_root() / "odd"), "obesity")
+    path = files.write_result(ob, fresh(scratch, f"ob-{fmt}"), fmt)
+    back = files.read_extract(spark, path, schemas.OBESITY, fmt)
+    assert_same_rows(rows_of(back), rows_of(ob))
+    names = [r[0] for r in rows_of(back.select("Country").distinct())]
+    assert any(n != n.strip() for n in names) and any(not n.isascii() for n in names)
