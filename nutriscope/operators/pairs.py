@@ -7,26 +7,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 # Largest number of copies one generated array holds when rows are repeated.
 _CHUNK = 4096
 
 
-def repeat_rows(df: DataFrame, times: str, spread: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Repeat every row ``times`` times (a bigint column, dropped from the output).
 
     Copies are generated in two levels: each row first becomes one row per chunk of
     at most 4096 copies, then each chunk expands, so no generated array grows with
-    the count. With ``spread`` the chunk rows are hash-distributed over ``spread``
-    tasks (on ``keys`` and the chunk number) before they expand, so one row
-    repeated billions of times is expanded by many tasks rather than one.
+    the count.
     """
     n = F.col(times)
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / _CHUNK).cast("long"))
     out = df.where(n > 0).withColumn("_chunk", F.explode(chunks))
-    if spread:
-        out = out.repartition(spread, *[F.col(k) for k in keys], F.col("_chunk"))
     in_chunk = F.least(F.lit(_CHUNK).cast("long"), n - F.col("_chunk") * _CHUNK)
     out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
     return out.drop("_chunk", "_copy", times)
@@ -43,35 +38,16 @@ def _collapse(df: DataFrame, on: Sequence[str], cols: dict[str, Column | str], c
     return projected.groupBy(*on, *cols).agg(F.count(F.lit(1)).alias(count))
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_task: int, max_salts: int, max_hot: int
-) -> DataFrame | None:
-    """Salt counts of the keys with more than ``pairs_per_task`` pairs, or None.
+def _shares(lhs: DataFrame, rhs: DataFrame, on: Sequence[str], pairs_per_task: int) -> DataFrame:
+    """Per key found on both sides: its right rows ``_R``, and in how many shares its pairs are built.
 
-    A key's pairs are its left rows times its right rows. One small aggregation
-    counts them and at most ``max_hot`` of the heaviest keys come back to the
-    driver, each with the number of salts that splits its pairs into shares of
-    ``pairs_per_task`` (at most ``max_salts``).
+    A key's pairs are its left rows times its right rows; a share holds about
+    ``pairs_per_task`` of them.
     """
-    keyed = [F.col(k).isNotNull() for k in on]
-    cond = keyed[0]
-    for c in keyed[1:]:
-        cond = cond & c
-    per_left = left.where(cond).groupBy(*on).agg(F.count(F.lit(1)).alias("_L"))
-    per_right = right.where(cond).groupBy(*on).agg(F.count(F.lit(1)).alias("_R"))
-    work = per_left.join(per_right, list(on)).withColumn("_w", F.col("_L") * F.col("_R"))
-    salts = F.least(F.ceil(F.col("_w") / F.lit(pairs_per_task)), F.lit(max_salts)).cast("int")
-    hot = (
-        work.where(F.col("_w") > F.lit(pairs_per_task))
-        .orderBy(F.col("_w").desc())
-        .limit(max_hot)
-        .select(*on, salts.alias("_s"))
-        .collect()
-    )
-    if not hot:
-        return None
-    schema = work.select(*on).schema.add("_s", IntegerType())
-    return F.broadcast(left.sparkSession.createDataFrame([tuple(r) for r in hot], schema))
+    left = lhs.groupBy(*on).agg(F.sum("_nl").alias("_L"))
+    right = rhs.groupBy(*on).agg(F.sum("_nr").alias("_R"))
+    shares = F.ceil(F.col("_L").cast("double") * F.col("_R") / F.lit(pairs_per_task)).cast("int")
+    return left.join(right, list(on)).select(*on, "_R", shares.alias("_s"))
 
 
 def pair_rows(
@@ -83,7 +59,6 @@ def pair_rows(
     condition: Column | None = None,
     partitions: int | None = None,
     pairs_per_task: int = 20_000_000,
-    max_hot: int = 1000,
 ) -> DataFrame:
     """Every pair of a left and a right row with equal ``on`` keys (inner, NULL keys never match).
 
@@ -95,12 +70,11 @@ def pair_rows(
     - the collapsed sides are hash-partitioned on the keys over ``partitions``
       tasks (default: the session's shuffle partitions), so the pairs are produced
       in parallel even though the inputs are small;
-    - hot keys (more than ``pairs_per_task`` pairs, measured first) are salted:
-      their left combinations are spread over several salts and their right
-      combinations replicated once per salt, so one key's pairs are built by
-      several tasks;
-    - each surviving combination is repeated left count x right count times; with
-      hot keys present the repetition is also spread over tasks.
+    - every key's pairs are dealt into shares of about ``pairs_per_task``: its left
+      combinations are spread over the shares and its right ones repeated in each. A left
+      combination that stands for many rows is itself split, its count divided, so that
+      no single one is expanded by one task;
+    - each surviving combination is repeated left count x right count times.
 
     An optional ``condition`` over the output names filters the pairs.
 
@@ -111,20 +85,24 @@ def pair_rows(
     spark = left.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_keys(left, right, on, pairs_per_task, 4 * partitions, max_hot)
     lhs = _collapse(left, on, left_cols, "_nl")
     rhs = _collapse(right, on, right_cols, "_nr")
-    if hot is None:
-        lhs = lhs.withColumn("_salt", F.lit(0))
-        rhs = rhs.withColumn("_salt", F.lit(0))
-    else:
-        salts = F.coalesce(F.col("_s"), F.lit(1))
-        lhs = lhs.join(hot, list(on), "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), salts).cast("int")
-        ).drop("_s")
-        rhs = rhs.join(hot, list(on), "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        ).drop("_s")
+    shares = _shares(lhs, rhs, on, pairs_per_task)
+    n, pairs = F.col("_nl"), F.col("_nl").cast("double") * F.col("_R")
+    parts = F.least(n, F.greatest(F.lit(1), F.ceil(pairs / F.lit(pairs_per_task))))
+    lhs = (
+        lhs.join(shares, list(on))
+        .withColumn("_parts", parts.cast("int"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        .withColumn("_nl", F.floor(n / F.col("_parts")) + F.when(F.col("_part") < n % F.col("_parts"), 1).otherwise(0))
+        .withColumn("_salt", F.pmod(F.xxhash64(*left_cols) + F.col("_part"), F.col("_s")).cast("int"))
+        .drop("_R", "_s", "_parts", "_part")
+    )
+    rhs = (
+        rhs.join(shares, list(on))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+        .drop("_R", "_s")
+    )
     keys = [*on, "_salt"]
     lhs = lhs.repartition(partitions, *keys)
     rhs = rhs.repartition(partitions, *keys)
@@ -132,8 +110,7 @@ def pair_rows(
     if condition is not None:
         joined = joined.where(condition)
     joined = joined.withColumn("_times", F.col("_nl") * F.col("_nr")).drop("_nl", "_nr")
-    # Only a hot key can hold a combination repeated beyond one task's share.
-    return repeat_rows(joined, "_times", spread=partitions if hot is not None else None, keys=on)
+    return repeat_rows(joined, "_times")
 
 
 def cohort_gap(
@@ -150,7 +127,7 @@ def cohort_gap(
     """Pairs of a ``first``-cohort row and a ``second``-cohort row with equal ``on`` keys
     whose value difference (first minus second) is at least ``margin``.
 
-    Cohort labels compare exactly. Rows with a NULL value form no pair. Output
+    Cohort labels compare exactly. Rows with a NULL or NaN value form no pair. Output
     columns are ``on`` and ``names`` = (first value, second value, difference).
 
     With a positive margin this is a band join, so non-matching pairs are mostly
@@ -164,8 +141,9 @@ def cohort_gap(
     """
     a_name, b_name, diff = names
     v = F.col(value)
-    a = df.where((F.col(cohort) == F.lit(first)) & v.isNotNull())
-    b = df.where((F.col(cohort) == F.lit(second)) & v.isNotNull())
+    number = v.isNotNull() & ~F.isnan(v)
+    a = df.where((F.col(cohort) == F.lit(first)) & number)
+    b = df.where((F.col(cohort) == F.lit(second)) & number)
     keys = list(on)
     if margin > 0:
         bounds = b.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()

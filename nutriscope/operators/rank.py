@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nutriscope.sources.files import checkpoint_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; at most ``k`` rows even with ties.
@@ -35,22 +37,10 @@ def both_ends(
     return top.unionByName(bottom)
 
 
-# Largest number of rows ranked by a single window task; above it ranks are computed
-# by ranges in parallel.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def global_rank(
-    df: DataFrame,
-    by: str,
-    name: str,
-    buckets: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    bounded_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``rank()`` of ``by`` ascending over the whole frame (NULL lowest, ties sharing a
-    rank, gaps after); see ``rank_sum`` for how the plan is chosen."""
-    return rank_sum(df, [by], name, buckets, single_task_rows, bounded_by)
+def global_rank(df: DataFrame, by: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add ``rank()`` of ``by`` ascending over the whole frame: NULL lowest, ties sharing a
+    rank, gaps after."""
+    return rank_sum(df, [by], name, buckets)
 
 
 def value_ranks(
@@ -107,43 +97,29 @@ def range_bounds(df: DataFrame, columns: Sequence[str], buckets: int | None = No
 
 
 def _bucket_of(v: Column, bounds: list[float]) -> Column:
-    """Index of the range of ``bounds`` holding ``v`` (0 below the first boundary)."""
-    expr = F.lit(0)
-    for i, b in enumerate(bounds):
-        expr = F.when(v > F.lit(b), F.lit(i + 1)).otherwise(expr)
-    return expr
+    """Index of the range of ``bounds`` holding ``v``: the number of boundaries below it."""
+    if not bounds:
+        return F.lit(0)
+    below = F.filter(F.lit(bounds), lambda b: b < v)
+    return F.size(below)
 
 
-def rank_sum(
-    df: DataFrame,
-    measures: Sequence[str],
-    name: str,
-    buckets: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    bounded_by: DataFrame | None = None,
-) -> DataFrame:
+def rank_sum(df: DataFrame, measures: Sequence[str], name: str, buckets: int | None = None) -> DataFrame:
     """Add the sum of the global ascending ranks of several measures, as a bigint.
 
-    The rows are counted first: ``bounded_by``, when given, is a frame with at least
-    as many rows (such as the table ``df`` was aggregated from, whose count Parquet
-    answers from file footers); otherwise ``df`` itself. Up to ``single_task_rows``
-    rows, each rank is a plain ``rank()`` window over the whole frame: one task sorts
-    a bounded number of rows. Beyond that, the range cut points of all measures come
-    from one aggregation and each measure is ranked by ranges in parallel
-    (``value_ranks``), then joined back.
+    The rows are written to the checkpoint folder first. Cut points, ranks and the join back
+    then all see the same values; a mean that is computed again may differ in its last bit.
+    One aggregation finds the cut points of all measures, and each measure is ranked by
+    ranges in parallel (``value_ranks``).
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    bounds = range_bounds(df, measures, buckets)
     names = [f"_rank{i}" for i in range(len(measures))]
-    small = bounded_by is not None and bounded_by.count() <= single_task_rows
-    if small or df.count() <= single_task_rows:
-        out = df
-        for m, rank_name in zip(measures, names):
-            out = out.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(m).asc_nulls_first())))
-    else:
-        bounds = range_bounds(df, measures, buckets)
-        out = df
-        for m, rank_name in zip(measures, names):
-            ranks = value_ranks(df, m, rank_name, bounds=bounds[m]).withColumnRenamed("_v", f"_v{rank_name}")
-            out = out.join(ranks, F.col(m).eqNullSafe(F.col(f"_v{rank_name}")), "inner").drop(f"_v{rank_name}")
+    out = df
+    for m, rank_name in zip(measures, names):
+        ranks = value_ranks(df, m, rank_name, bounds=bounds[m]).withColumnRenamed("_v", f"_v{rank_name}")
+        out = out.join(ranks, F.col(m).eqNullSafe(F.col(f"_v{rank_name}")), "left").drop(f"_v{rank_name}")
     total = F.col(names[0]).cast("long")
     for n in names[1:]:
         total = total + F.col(n)

@@ -6,7 +6,7 @@ year and how often its level band changes, how far apart women and men are per
 region over time, how children compare with adults, whether estimates get more
 precise, and the means at several reporting levels. Each reads the tables once per indicator, aggregates on
 the map side, and only joins or windows already aggregated rows (one per
-country-year or region-year).
+country-year or region-year). Impossible estimates count as missing.
 """
 
 from __future__ import annotations
@@ -19,6 +19,12 @@ from nutriscope.operators.aggregate import mean_by
 from nutriscope.plans.profile import stack_indicators
 
 
+def _possible(df: DataFrame) -> DataFrame:
+    """``df`` with estimates outside 0 to 100 percent read as missing."""
+    value = F.col("Mean_Estimate")
+    return df.withColumn("Mean_Estimate", F.when(value.between(0, 100), value))
+
+
 def double_burden_countries(
     ob: DataFrame,
     mal: DataFrame,
@@ -31,8 +37,8 @@ def double_burden_countries(
 
     Each table is reduced to one mean per (Country, Year) before the one-to-one join.
     """
-    o = mean_by(ob, ["Country", "Year"], {"avg_obesity": "Mean_Estimate"})
-    m = mean_by(mal, ["Country", "Year"], {"avg_malnutrition": "Mean_Estimate"})
+    o = mean_by(_possible(ob), ["Country", "Year"], {"avg_obesity": "Mean_Estimate"})
+    m = mean_by(_possible(mal), ["Country", "Year"], {"avg_malnutrition": "Mean_Estimate"})
     both = o.join(m, ["Country", "Year"], "inner").where(
         (F.col("avg_obesity") >= F.lit(obesity_from)) & (F.col("avg_malnutrition") >= F.lit(malnutrition_from))
     )
@@ -47,8 +53,8 @@ def double_burden_countries(
 
 
 DOUBLE_BURDEN_COUNTRIES_SQL = """
-WITH o AS (SELECT Country, Year, AVG(Mean_Estimate) AS avg_obesity FROM obesity GROUP BY Country, Year),
-m AS (SELECT Country, Year, AVG(Mean_Estimate) AS avg_malnutrition FROM malnutrition GROUP BY Country, Year)
+WITH o AS (SELECT Country, Year, AVG(Mean_Estimate) FILTER (WHERE Mean_Estimate BETWEEN 0 AND 100) AS avg_obesity FROM obesity GROUP BY Country, Year),
+m AS (SELECT Country, Year, AVG(Mean_Estimate) FILTER (WHERE Mean_Estimate BETWEEN 0 AND 100) AS avg_malnutrition FROM malnutrition GROUP BY Country, Year)
 SELECT o.Country, o.Year, avg_obesity, avg_malnutrition,
        CASE WHEN avg_obesity < 25 THEN 'Low' WHEN avg_obesity < 30 THEN 'Moderate' ELSE 'High' END AS obesity_band,
        CASE WHEN avg_malnutrition < 10 THEN 'Low' WHEN avg_malnutrition < 20 THEN 'Moderate' ELSE 'High' END
@@ -67,7 +73,7 @@ def yearly_change_by_country(ob: DataFrame, mal: DataFrame) -> DataFrame:
     year, so even a country holding a large share of the rows sorts only its years.
     """
     per_year = mean_by(
-        stack_indicators(ob, mal).where(F.col("Mean_Estimate").isNotNull()),
+        _possible(stack_indicators(ob, mal)).where(F.col("Mean_Estimate").isNotNull()),
         ["indicator", "Country", "Year"],
         {"mean": "Mean_Estimate"},
     )
@@ -84,9 +90,9 @@ def yearly_change_by_country(ob: DataFrame, mal: DataFrame) -> DataFrame:
 
 YEARLY_CHANGE_BY_COUNTRY_SQL = """
 WITH s AS (
-  SELECT 'obesity' AS indicator, Country, Year, Mean_Estimate FROM obesity
+  SELECT 'obesity' AS indicator, Country, Year, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END AS Mean_Estimate FROM obesity
   UNION ALL
-  SELECT 'malnutrition', Country, Year, Mean_Estimate FROM malnutrition),
+  SELECT 'malnutrition', Country, Year, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END FROM malnutrition),
 y AS (SELECT indicator, Country, Year, AVG(Mean_Estimate) AS mean
       FROM s WHERE Mean_Estimate IS NOT NULL GROUP BY indicator, Country, Year)
 SELECT indicator, Country, Year, mean,
@@ -103,7 +109,7 @@ def gender_gap_by_region_year(ob: DataFrame, mal: DataFrame) -> DataFrame:
     Gender labels compare exactly; one conditional aggregation, no join.
     """
     g, v = F.col("Gender"), F.col("Mean_Estimate")
-    out = stack_indicators(ob, mal).groupBy("indicator", "Region", "Year").agg(
+    out = _possible(stack_indicators(ob, mal)).groupBy("indicator", "Region", "Year").agg(
         F.avg(F.when(g == F.lit("Female"), v)).alias("female_mean"),
         F.avg(F.when(g == F.lit("Male"), v)).alias("male_mean"),
     )
@@ -112,9 +118,9 @@ def gender_gap_by_region_year(ob: DataFrame, mal: DataFrame) -> DataFrame:
 
 GENDER_GAP_BY_REGION_YEAR_SQL = """
 WITH s AS (
-  SELECT 'obesity' AS indicator, Region, Year, Gender, Mean_Estimate FROM obesity
+  SELECT 'obesity' AS indicator, Region, Year, Gender, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END AS Mean_Estimate FROM obesity
   UNION ALL
-  SELECT 'malnutrition', Region, Year, Gender, Mean_Estimate FROM malnutrition)
+  SELECT 'malnutrition', Region, Year, Gender, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END FROM malnutrition)
 SELECT indicator, Region, Year,
        AVG(CASE WHEN Gender = 'Female' THEN Mean_Estimate END) AS female_mean,
        AVG(CASE WHEN Gender = 'Male' THEN Mean_Estimate END) AS male_mean,
@@ -134,7 +140,7 @@ def region_year_rollup(ob: DataFrame, mal: DataFrame) -> DataFrame:
     One ``rollup`` aggregation: Spark expands each row once per level before the
     partial aggregation, so the shuffle carries one row per group and level.
     """
-    stacked = stack_indicators(ob, mal).where(F.col("Mean_Estimate").isNotNull())
+    stacked = _possible(stack_indicators(ob, mal)).where(F.col("Mean_Estimate").isNotNull())
     rolled = stacked.rollup("indicator", "Region", "Year", "Gender").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.avg("Mean_Estimate").alias("mean"),
@@ -151,9 +157,9 @@ def region_year_rollup(ob: DataFrame, mal: DataFrame) -> DataFrame:
 
 REGION_YEAR_ROLLUP_SQL = """
 WITH s AS (
-  SELECT 'obesity' AS indicator, Region, Year, Gender, Mean_Estimate FROM obesity
+  SELECT 'obesity' AS indicator, Region, Year, Gender, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END AS Mean_Estimate FROM obesity
   UNION ALL
-  SELECT 'malnutrition', Region, Year, Gender, Mean_Estimate FROM malnutrition)
+  SELECT 'malnutrition', Region, Year, Gender, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END FROM malnutrition)
 SELECT indicator, Region, Year, Gender,
        CASE GROUPING(Region, Year, Gender) WHEN 0 THEN 'region_year_gender' WHEN 1 THEN 'region_year'
             WHEN 3 THEN 'region' WHEN 7 THEN 'total' END AS level,
@@ -173,7 +179,7 @@ def level_transitions(ob: DataFrame, mal: DataFrame) -> DataFrame:
     only a country's years.
     """
     per_year = mean_by(
-        stack_indicators(ob, mal).where(F.col("Mean_Estimate").isNotNull()),
+        _possible(stack_indicators(ob, mal)).where(F.col("Mean_Estimate").isNotNull()),
         ["indicator", "Country", "Year"],
         {"mean": "Mean_Estimate"},
     )
@@ -196,9 +202,9 @@ def _band_rank(cuts: tuple[float, float]):
 
 LEVEL_TRANSITIONS_SQL = """
 WITH s AS (
-  SELECT 'obesity' AS indicator, Country, Year, Mean_Estimate FROM obesity
+  SELECT 'obesity' AS indicator, Country, Year, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END AS Mean_Estimate FROM obesity
   UNION ALL
-  SELECT 'malnutrition', Country, Year, Mean_Estimate FROM malnutrition),
+  SELECT 'malnutrition', Country, Year, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END FROM malnutrition),
 y AS (SELECT indicator, Country, Year, AVG(Mean_Estimate) AS mean
       FROM s WHERE Mean_Estimate IS NOT NULL GROUP BY indicator, Country, Year),
 r AS (SELECT *, CASE WHEN indicator = 'obesity'
@@ -241,7 +247,7 @@ def adult_child_ratio(ob: DataFrame, mal: DataFrame) -> DataFrame:
     and their ratio (child over adult; NULL when either mean is missing or the adult
     mean is 0). One conditional aggregation, no join."""
     a, v = F.col("age_group"), F.col("Mean_Estimate")
-    out = stack_indicators(ob, mal).groupBy("indicator", "Country", "Year").agg(
+    out = _possible(stack_indicators(ob, mal)).groupBy("indicator", "Country", "Year").agg(
         F.avg(F.when(a == F.lit("Child"), v)).alias("child_mean"),
         F.avg(F.when(a == F.lit("Adult"), v)).alias("adult_mean"),
     )
@@ -250,9 +256,9 @@ def adult_child_ratio(ob: DataFrame, mal: DataFrame) -> DataFrame:
 
 ADULT_CHILD_RATIO_SQL = """
 WITH s AS (
-  SELECT 'obesity' AS indicator, Country, Year, age_group, Mean_Estimate FROM obesity
+  SELECT 'obesity' AS indicator, Country, Year, age_group, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END AS Mean_Estimate FROM obesity
   UNION ALL
-  SELECT 'malnutrition', Country, Year, age_group, Mean_Estimate FROM malnutrition),
+  SELECT 'malnutrition', Country, Year, age_group, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END FROM malnutrition),
 g AS (
   SELECT indicator, Country, Year,
          AVG(CASE WHEN age_group = 'Child' THEN Mean_Estimate END) AS child_mean,
@@ -271,7 +277,7 @@ def region_rank_changes(ob: DataFrame, mal: DataFrame) -> DataFrame:
     partitioned by indicator and year, then by indicator and region.
     """
     means = mean_by(
-        stack_indicators(ob, mal).where(F.col("Region").isNotNull() & F.col("Mean_Estimate").isNotNull()),
+        _possible(stack_indicators(ob, mal)).where(F.col("Region").isNotNull() & F.col("Mean_Estimate").isNotNull()),
         ["indicator", "Year", "Region"],
         {"mean": "Mean_Estimate"},
     )
@@ -283,9 +289,9 @@ def region_rank_changes(ob: DataFrame, mal: DataFrame) -> DataFrame:
 
 REGION_RANK_CHANGES_SQL = """
 WITH s AS (
-  SELECT 'obesity' AS indicator, Region, Year, Mean_Estimate FROM obesity
+  SELECT 'obesity' AS indicator, Region, Year, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END AS Mean_Estimate FROM obesity
   UNION ALL
-  SELECT 'malnutrition', Region, Year, Mean_Estimate FROM malnutrition),
+  SELECT 'malnutrition', Region, Year, CASE WHEN Mean_Estimate BETWEEN 0 AND 100 THEN Mean_Estimate END FROM malnutrition),
 m AS (SELECT indicator, Year, Region, AVG(Mean_Estimate) AS mean
       FROM s WHERE Region IS NOT NULL AND Mean_Estimate IS NOT NULL GROUP BY indicator, Year, Region),
 r AS (SELECT *, CAST(RANK() OVER (PARTITION BY indicator, Year ORDER BY mean DESC) AS BIGINT) AS rank FROM m)

@@ -37,12 +37,16 @@ def read_extract(
     fmt: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """Read a raw extract (Parquet, CSV or JSON) with an explicit schema, never inferring one."""
+    """Read a raw extract (Parquet, CSV or JSON) with an explicit schema, never inferring one.
+
+    CSV files whose texts hold line breaks need ``multiLine="true"``; one task then reads a
+    whole file.
+    """
     reader = spark.read.schema(schema).format(fmt)
     if fmt in ("csv", "json"):
         reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        reader = reader.options(**_CSV, multiLine="true")
+        reader = reader.options(**_CSV)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)

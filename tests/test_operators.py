@@ -20,8 +20,11 @@ from pyspark.sql.types import (
 
 from support import assert_same_rows, data_root, rows_of
 from nutriscope.operators.aggregate import joined_means, latest_by
-from nutriscope.operators.pairs import pair_rows, repeat_rows
+from nutriscope.functions.codes import gender_label, normalize_code
+from nutriscope.operators.pairs import cohort_gap, pair_rows, repeat_rows
 from nutriscope.operators.rank import global_rank, rank_sum
+from nutriscope.plans.trends import double_burden_countries
+from nutriscope.sources.jdbc import quoted
 from nutriscope.operators.reshape import pivot_strict, to_long
 from nutriscope.operators.revisions import out_of_order
 from nutriscope.sources import files
@@ -55,19 +58,17 @@ def random_rows(seed: int, n: int, null_rate: float = 0.1):
 
 @pytest.mark.parametrize("seed", SEEDS)
 @pytest.mark.parametrize("buckets", [1, 3, 16])
-@pytest.mark.parametrize("single_task_rows", [0, 1000])
-def test_global_rank_equals_window_rank(spark, seed, buckets, single_task_rows):
+def test_global_rank_equals_window_rank(spark, seed, buckets):
     df = spark.createDataFrame(random_rows(seed, 300), KV)
-    got = global_rank(df, "v", "r", buckets=buckets, single_task_rows=single_task_rows)
+    got = global_rank(df, "v", "r", buckets=buckets)
     got = got.select("k1", "k2", "g", "v", "r")
     direct = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").asc_nulls_first())).cast("long"))
     assert_same_rows(rows_of(got), rows_of(direct))
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1000])
-def test_rank_sum_equals_two_window_ranks(spark, single_task_rows):
+def test_rank_sum_equals_two_window_ranks(spark):
     df = spark.createDataFrame(random_rows(3, 200), KV).withColumn("w", F.col("k2") * 1.5)
-    got = rank_sum(df, ["v", "w"], "s", single_task_rows=single_task_rows)
+    got = rank_sum(df, ["v", "w"], "s")
     got = got.select("k1", "k2", "g", "v", "w", "s")
     r1 = F.rank().over(Window.orderBy(F.col("v").asc_nulls_first()))
     r2 = F.rank().over(Window.orderBy(F.col("w").asc_nulls_first()))
@@ -276,3 +277,43 @@ def test_cohort_gap_band_join_equals_plain_join(spark, margin, bands):
         .select(F.col("x.k1"), F.col("x.k2"), F.col("x.v"), F.col("y.v"), F.col("x.v") - F.col("y.v"))
     )
     assert_same_rows(rows_of(got), rows_of(direct))
+
+
+def test_global_rank_with_thousands_of_ranges(spark):
+    df = spark.range(5000).select((F.col("id") * 7 % 5000).cast("double").alias("v"))
+    got = global_rank(df, "v", "r", buckets=2000)
+    assert got.where(F.col("r") != F.col("v") + 1).count() == 0
+    assert got.count() == 5000
+
+
+def test_pairs_of_one_key_are_spread_over_tasks(spark):
+    left = spark.range(1000).select(F.lit("k").alias("k"), F.lit(1).alias("v"))
+    pairs = pair_rows(left, left, ["k"], {"a": "v"}, {"b": "v"}, partitions=8, pairs_per_task=20_000)
+    shares = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1_000_000
+    assert max(shares) < 400_000
+
+
+def test_gap_ignores_nan(spark):
+    rows = [("a", "F", 9.0), ("a", "F", float("nan")), ("a", "M", 1.0), ("a", "M", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, g string, v double")
+    got = cohort_gap(df, "g", "F", "M", ["k"], "v", ("f", "m", "d"), 5.0)
+    assert [tuple(r) for r in got.collect()] == [("a", 9.0, 1.0, 8.0)]
+
+
+def test_codes_lose_white_space_of_any_kind(spark):
+    df = spark.createDataFrame([("\tind\u00a0\n", " Female\t")], "c string, s string")
+    assert tuple(df.select(normalize_code("c"), gender_label("s")).first()) == ("IND", "Female")
+
+
+def test_identifiers_are_quoted_as_the_database_does(spark):
+    assert quoted(spark, "jdbc:mysql://db/x", "Year") == "`Year`"
+    assert quoted(spark, "jdbc:postgresql://db/x", "Year") == '"Year"'
+
+
+def test_impossible_estimates_do_not_make_a_burden(spark):
+    schema = "Country string, Year int, Mean_Estimate double"
+    ob = spark.createDataFrame([("A", 2000, 999.0), ("A", 2000, 10.0), ("B", 2000, 31.0)], schema)
+    mal = spark.createDataFrame([("A", 2000, 15.0), ("B", 2000, 21.0), ("B", 2000, -1.0)], schema)
+    got = [tuple(r) for r in double_burden_countries(ob, mal).collect()]
+    assert got == [("B", 2000, 31.0, 21.0, "High", "High")]
