@@ -149,6 +149,8 @@ def remove_duplicate_spans(documents: DataFrame, window: int = 13) -> DataFrame:
             out.append((text, count, count - len(words)))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
+    # Not deterministic for the planner: a filter on the result then doesn't cut the texts again.
+    cut = cut.asNondeterministic()
     kept = joined.withColumn("__cut", cut(F.col("text").cast("string"), "starts", "ends"))
     return kept.select(
         *(F.col("__cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in rows.columns),

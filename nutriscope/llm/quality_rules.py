@@ -95,8 +95,11 @@ def measure(documents: DataFrame, text_column: str = "text", window: int = 8) ->
         starts,
         lambda p, k: F.least(F.lit(window), F.coalesce(F.get(starts, k + 1) - p, F.lit(window))).cast("long"),
     )
+    # Spark copies a filter's columns down to the scan, and with them the loops above, once for
+    # each use. It does not where a column is not deterministic; this one always adds 0.
+    nothing = F.floor(F.rand()).cast("int")
     measures = {
-        "n_words": F.size(words),
+        "n_words": F.size(words) + nothing,
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
         "n_lines": F.size(lines),
