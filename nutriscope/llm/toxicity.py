@@ -51,7 +51,7 @@ class Classifier(NamedTuple):
 
 def scale(words: int) -> float:
     """Telling words weigh less in a longer text, where more of them occur by chance."""
-    return 100 / (100 + words)
+    return (100 / (100 + words)) ** 0.5
 
 
 def word_features(word: str) -> list[int]:
@@ -69,6 +69,12 @@ def text_features(text: str) -> Features:
     return ids, (counts * scale(len(words))).astype(np.float32)
 
 
+def _surprise(found: np.ndarray, size: int, rate: np.ndarray) -> np.ndarray:
+    """Log-likelihood of ``found`` of ``size`` texts at their own rate less that at ``rate``."""
+    rest = size - found
+    return found * np.log(np.maximum(found, 1) / (size * rate)) + rest * np.log(np.maximum(rest, 1) / np.maximum(size * (1 - rate), 1e-9))
+
+
 def fit(positives: list[Features], unlabelled: list[Features], prior: float, settings: Learning = Learning()) -> Classifier:
     """Train on the features of toxic and of unlabelled texts; ``prior`` is the toxic share of all texts."""
     n, m = max(1, len(positives)), max(1, len(unlabelled))
@@ -77,9 +83,9 @@ def fit(positives: list[Features], unlabelled: list[Features], prior: float, set
     seen, p = seen[p > 2], p[p > 2]
     others = np.sort(np.concatenate([none, *(ids for ids, _ in unlabelled)]))
     u = np.searchsorted(others, seen, side="right") - np.searchsorted(others, seen)
-    # Features that toxic texts have more often, by far more than chance.
-    a, b = p / n, u / m
-    contrast = (a - b) / np.sqrt((a * (1 - a) + 1 / n) / n + (b * (1 - b) + 1 / m) / m)
+    # Features that toxic texts have more often, by far more than chance: the signed root of the
+    # likelihood ratio, which also finds the few words of a language with few examples.
+    contrast = np.sign(p / n - u / m) * np.sqrt(2 * (_surprise(p, n, (p + u) / (n + m)) + _surprise(u, m, (p + u) / (n + m))).clip(min=0))
     best = np.argsort(-contrast, kind="stable")[: settings.features]
     names = np.sort(seen[best][contrast[best] > 4])
     if not len(names):
