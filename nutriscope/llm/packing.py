@@ -79,18 +79,18 @@ class _Shard:
         terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs), strict=True)
         lengths = np.array([len(d) for d in docs], dtype=np.float64)
         sizes = [len(t) for t in terms]
-        owner, flat = np.repeat(np.arange(len(docs)), sizes), np.concatenate(terms).astype(np.int64)
-        tf = np.concatenate(counts).astype(np.float64)
-        norm = _K1 * (1 - _B + _B * lengths / lengths.mean())
-        weight = (rarity[flat] * tf * (_K1 + 1) / (tf + norm[owner])).astype(np.float32)
+        owner, flat = np.repeat(np.arange(len(docs), dtype=np.int32), sizes), np.concatenate(terms)
+        tf = np.concatenate(counts).astype(np.float32)
+        norm = (_K1 * (1 - _B + _B * lengths / lengths.mean())).astype(np.float32)
+        weight = rarity[flat] * tf * np.float32(_K1 + 1) / (tf + norm[owner])
         starts = np.append(0, np.cumsum(sizes))
         self.queries = []
         for a, b in zip(starts[:-1], starts[1:], strict=True):
             best = np.argpartition(-weight[a:b], _QUERY_TERMS)[:_QUERY_TERMS] if b - a > _QUERY_TERMS else slice(None)
-            self.queries.append(flat[a:b][best])
+            self.queries.append(flat[a:b][best].astype(np.int64))
         order = np.argsort(flat, kind="stable")
         self.owner, self.weight = owner[order], weight[order]
-        self.first = np.searchsorted(flat[order], np.arange(len(rarity) + 1))
+        self.first = np.append(0, np.cumsum(np.bincount(flat, minlength=len(rarity))))
         self.size = len(docs)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:

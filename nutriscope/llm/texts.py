@@ -27,7 +27,7 @@ def texts_of(df: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
 
 def chunks(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 2 << 20
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """(ids, texts) in pieces of about ``max_bytes``, so that memory does not follow the batch size.
 
