@@ -91,19 +91,26 @@ def fit(positives: list[Features], unlabelled: list[Features], prior: float, set
     if not len(names):
         return Classifier({}, float(np.log(prior / (1 - prior))))
 
-    def matrix(rows: list[Features]) -> np.ndarray:
-        out = np.zeros((len(rows), len(names)), dtype=np.float32)
+    def entries(rows: list[Features]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, feature number and value wherever a text has a chosen feature."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
         for i, (ids, values) in enumerate(rows):
             at = np.searchsorted(names, ids).clip(max=len(names) - 1)
             own = names[at] == ids
-            out[i, at[own]] = values[own]
-        return out
+            found.append((np.full(own.sum(), i), at[own], values[own]))
+        return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
-    xp, xu = matrix(positives), matrix(unlabelled)
+    def logits(x: tuple, size: int) -> np.ndarray:
+        return np.bincount(x[0], x[2] * w[x[1]], size) + bias
+
+    def slopes(x: tuple, d: np.ndarray) -> np.ndarray:
+        return np.bincount(x[1], x[2] * d[x[0]], len(names))
+
+    xp, xu = entries(positives), entries(unlabelled)
     w, bias = np.zeros(len(names), dtype=np.float32), np.float32(np.log(prior / (1 - prior)))
     moments = [np.zeros(len(names) + 1), np.zeros(len(names) + 1)]
     for step in range(1, settings.steps + 1):
-        sp, su = (1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) for x in (xp, xu))
+        sp, su = (1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (logits(xp, n), logits(xu, m)))
         # Logistic risks: toxic texts called clean, and clean texts called toxic.
         clean_risk = prior * np.log1p(-sp.clip(max=1 - 1e-6)).mean() - np.log1p(-su.clip(max=1 - 1e-6)).mean()
         gu, gp = su / len(su), sp / len(sp)
@@ -111,7 +118,7 @@ def fit(positives: list[Features], unlabelled: list[Features], prior: float, set
             dp, du = prior * (sp - 1) / len(sp) - prior * gp, gu
         else:  # the estimate is below zero: only undo that
             dp, du = prior * gp, -gu
-        gradient = np.append(xp.T @ dp + xu.T @ du + settings.decay * w, dp.sum() + du.sum())
+        gradient = np.append(slopes(xp, dp) + slopes(xu, du) + settings.decay * w, dp.sum() + du.sum())
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.999 * moments[1] + 0.001 * gradient**2
         move = settings.rate * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8)
@@ -134,10 +141,10 @@ def learn(documents: DataFrame, labels: DataFrame, settings: Learning = Learning
 
     def sample(ids: DataFrame, size: int) -> list[Features]:
         chosen = ids.select("doc_id").distinct().orderBy(order, "doc_id").limit(size)
-        rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_features, "ids array<long>, counts array<float>")
+        rows = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(_features, "ids array<int>, counts array<float>")
         found = rows.toArrow()  # bounded by the size of the sample
         return [
-            (np.asarray(ids.values).astype(np.uint32), np.asarray(values.values))
+            (np.asarray(ids.values).view(np.uint32), np.asarray(values.values))
             for ids, values in zip(found.column(0), found.column(1), strict=True)
         ]
 
@@ -149,7 +156,7 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in chunks(batches):
         ids, counts = zip(*(text_features(text.decode()) for text in texts), strict=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([i.astype(np.int64) for i in ids], pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.float32()))],
+            [pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.float32()))],
             names=["ids", "counts"],
         )
 
