@@ -21,19 +21,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _strip(c: Column | str) -> Column:
+def strip_space(c: Column | str) -> Column:
     """Without white space of any kind at both ends."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def normalize_code(loc_code: Column | str) -> Column:
     """Location code without surrounding white space and upper-cased."""
-    return F.upper(_strip(loc_code))
+    return F.upper(strip_space(loc_code))
 
 
 def normalize_sex(sex: Column | str) -> Column:
     """Sex label trimmed and lower-cased; NULL stays NULL."""
-    return F.lower(_strip(sex))
+    return F.lower(strip_space(sex))
 
 
 def normalize_age(age_code: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nutriscope.plans import combined, malnutrition, obesity, prepare, profile, report, trends
 from nutriscope.sources import files, jdbc, schemas, versioned
@@ -124,6 +125,10 @@ def selected_countries_malnutrition(spark: SparkSession, data_dir: str) -> DataF
     return malnutrition.selected_countries_malnutrition(_mal(spark, data_dir))
 
 
+def selected_countries_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return malnutrition.selected_countries_matrix(_mal(spark, data_dir))
+
+
 def low_malnutrition_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return malnutrition.low_malnutrition_regions(_mal(spark, data_dir))
 
@@ -351,19 +356,23 @@ def export_indicator_tables(
     ``tables`` maps each indicator to its table name in the database. Each table is
     read in ``num_partitions`` parallel Year ranges with an explicit schema and
     committed as a new version of ``target/<indicator>``; row counts and schemas
-    pass unchanged, and the copied row count is checked against the database's own
-    count.
+    pass unchanged, and a copy becomes current only after its row count was found
+    equal to the database's own count.
     """
     names = tables or {"obesity": "obesity", "malnutrition": "malnutrition"}
     frames = []
     for indicator, table in names.items():
         schema = schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator])
         df = jdbc.read_table(spark, url, table, schema, "Year", num_partitions, properties)
-        path = versioned.commit(df, f"{target.rstrip('/')}/{indicator}", partition_by=("Year",))
+        expected = jdbc.row_count(spark, url, table, properties)
+
+        def same_count(path: str, table: str = table, schema: StructType = schema, expected: int = expected) -> None:
+            copied = spark.read.schema(schema).parquet(path).count()
+            if copied != expected:
+                raise RuntimeError(f"{table}: {copied} rows written, the database holds {expected}")
+
+        path = versioned.commit(df, f"{target.rstrip('/')}/{indicator}", partition_by=("Year",), check=same_count)
         written = spark.read.schema(schema).parquet(path)
-        expected, copied = jdbc.row_count(spark, url, table, properties), written.count()
-        if copied != expected:
-            raise RuntimeError(f"{table}: {copied} rows written, the database holds {expected}")
         frames.append(
             written.select(
                 F.lit(indicator).alias("indicator"),
@@ -410,3 +419,7 @@ def adult_child_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.region_rank_changes(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def country_rank_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.country_rank_volatility(_ob(spark, data_dir), _mal(spark, data_dir))

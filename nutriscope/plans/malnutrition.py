@@ -124,6 +124,17 @@ GROUP BY Year, Country ORDER BY Country, Year
 """
 
 
+def selected_countries_matrix(
+    mal: DataFrame, countries: Sequence[str] = ("Kenya", "Nigeria", "Sierra Leone")
+) -> DataFrame:
+    """Yearly mean estimate as a Year x country matrix, one column per listed country.
+
+    A cell is NULL where the country has no estimate in that year; ordered by year.
+    """
+    means = selected_countries_malnutrition(mal, countries)
+    return pivot_strict(means, ["Year"], "Country", "AVG_malnutrition", countries).orderBy("Year")
+
+
 def low_malnutrition_regions(mal: DataFrame, below: float = 10.0) -> DataFrame:
     """Regions whose mean estimate is strictly below ``below`` (a NULL mean is dropped)."""
     means = mean_by(mal, ["Region"], {"AVG_malnutrition": "Mean_Estimate"})

@@ -39,6 +39,7 @@ from nutriscope.sources import schemas, versioned
 CUTS = {"obesity": OBESITY_CUTS, "malnutrition": MALNUTRITION_CUTS}
 CELL = ("code", "period", "Gender", "age_group")
 REVISION = ("published_at", "record_id")
+STORED_CELL = ("code", "Year", "Gender", "age_group")
 PAYLOAD = ("parent_loc", "value", "low", "high")
 
 
@@ -118,9 +119,10 @@ def derive(latest: DataFrame, codes: DataFrame, indicator: str, keep_revision: b
         F.col("age_group"),
         estimate.alias("Mean_Estimate"),
         F.abs(F.col("high") - F.col("low")).alias("CI_Width"),
-        *[F.col(c) for c in REVISION],
+        "code",
+        *REVISION,
     ).withColumn(level, level_band("Mean_Estimate", CUTS[indicator]))
-    cols = indicator_columns(indicator) + (list(REVISION) if keep_revision else [])
+    cols = indicator_columns(indicator) + (["code", *REVISION] if keep_revision else [])
     return out.select(*cols)
 
 
@@ -130,7 +132,7 @@ def prepare_indicator(raw: DataFrame, codes: DataFrame, indicator: str, keep_rev
 
 
 def stored_schema(indicator: str):
-    """Schema of a stored prepared table: the indicator columns and the revision columns."""
+    """Schema of a stored prepared table: the indicator columns, the code and the revision columns."""
     base = schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator])
     return schemas.StructType(list(base.fields) + list(schemas.REVISION_FIELDS.fields))
 
@@ -174,16 +176,22 @@ def read_prepared(spark: SparkSession, table: str, indicator: str) -> DataFrame:
     """Current prepared table: the latest base merged with later incremental deltas.
 
     Deltas (from streaming batches) hold candidate rows per cell; the merge keeps
-    the latest revision per key, so re-applied batches change nothing.
+    the latest revision per cell, so re-applied batches change nothing. The log is read
+    once, so a compaction that ends meanwhile does not mix two states.
     """
-    schema = stored_schema(indicator)
-    rows = versioned.read_current(spark, table, schema, with_deltas=True)
     base, deltas = versioned.current_paths(spark, table)
-    cols = indicator_columns(indicator)
+    if base is None and not deltas:
+        raise FileNotFoundError(f"table {table} has no committed version")
+    rows = versioned.read_paths(spark, ([base] if base else []) + deltas, stored_schema(indicator))
     if deltas:
-        payload = [c for c in cols if c not in schemas.INDICATOR_KEY]
-        rows = latest_by(rows, list(schemas.INDICATOR_KEY), REVISION, payload)
-    return rows.select(*cols)
+        rows = latest_stored(rows, indicator)
+    return rows.select(*indicator_columns(indicator))
+
+
+def latest_stored(rows: DataFrame, indicator: str) -> DataFrame:
+    """The latest revision of each cell among stored rows, with the stored columns."""
+    payload = [c for c in indicator_columns(indicator) if c not in STORED_CELL]
+    return latest_by(rows, STORED_CELL, REVISION, payload)
 
 
 def upsert(stored: DataFrame, prepared: DataFrame, indicator: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nutriscope.functions.codes import strip_space
 from nutriscope.functions.labels import MALNUTRITION_CUTS, OBESITY_CUTS, level_band
 from nutriscope.operators.aggregate import mean_by
 from nutriscope.plans.profile import stack_indicators
@@ -299,3 +300,27 @@ SELECT indicator, Year, Region, mean, rank,
        LAG(rank) OVER (PARTITION BY indicator, Region ORDER BY Year) - rank AS rank_change
 FROM r
 """
+
+
+def country_rank_volatility(ob: DataFrame, mal: DataFrame) -> DataFrame:
+    """Per indicator and country: in how many years it is ranked among all countries, and
+    the mean and largest move of its rank between consecutive ranked years.
+
+    Rank 1 is the lowest mean estimate of the year; means equal to 6 decimals share a
+    rank. Both moves are NULL for a country ranked once. The windows run over one row
+    per country-year.
+    """
+    means = mean_by(
+        _possible(stack_indicators(ob, mal))
+        .withColumn("Country", strip_space("Country"))
+        .where(F.col("Country").isNotNull() & F.col("Mean_Estimate").isNotNull()),
+        ["indicator", "Year", "Country"],
+        {"mean": "Mean_Estimate"},
+    )
+    by_year = Window.partitionBy("indicator", "Year").orderBy(F.round("mean", 6))
+    by_country = Window.partitionBy("indicator", "Country").orderBy("Year")
+    ranked = means.withColumn("rank", F.rank().over(by_year).cast("long"))
+    moves = ranked.withColumn("move", F.abs(F.col("rank") - F.lag("rank").over(by_country)))
+    return moves.groupBy("indicator", "Country").agg(
+        F.count(F.lit(1)).alias("ranked_years"), F.avg("move").alias("mean_move"), F.max("move").alias("max_move")
+    )

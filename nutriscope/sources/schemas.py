@@ -66,10 +66,15 @@ STACKED_INDICATORS = StructType(
     + [f for f in indicator_schema("level").fields]
 )
 
-# Two revision columns stored next to a prepared table so that later revisions
-# (batch upserts, streaming micro-batches) can be merged without the raw extract.
+# Location code and revision columns stored next to a prepared table so that later
+# revisions (streaming micro-batches) can be merged without the raw extract. Two codes
+# may share a name, so cells are told apart by code.
 REVISION_FIELDS = StructType(
-    [StructField("published_at", TimestampType()), StructField("record_id", LongType())]
+    [
+        StructField("code", StringType()),
+        StructField("published_at", TimestampType()),
+        StructField("record_id", LongType()),
+    ]
 )
 
 QUARANTINE = StructType(

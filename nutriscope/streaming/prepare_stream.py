@@ -10,7 +10,7 @@ source). Every micro-batch is handled in ``foreachBatch``:
    tagged with the batch number;
 3. every ``compact_every`` batches the merged table is committed as a new base.
 
-Reading the table (``plans.prepare.read_prepared``) keeps, per key, the row with
+Reading the table (``plans.prepare.read_prepared``) keeps, per cell, the row with
 the latest (published_at, record_id) over the base and its deltas. The merge is
 idempotent and order-free, so:
 
@@ -32,7 +32,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nutriscope.operators.aggregate import latest_by
 from nutriscope.operators.pairs import broadcast_if_small
 from nutriscope.plans import prepare
 from nutriscope.sources import schemas, versioned
@@ -100,9 +99,8 @@ def compact(spark: SparkSession, table: str, indicator: str) -> None:
     if not deltas:
         return
     schema = prepare.stored_schema(indicator)
-    rows = versioned.read_current(spark, table, schema, with_deltas=True)
-    payload = [c for c in prepare.indicator_columns(indicator) if c not in schemas.INDICATOR_KEY]
-    merged = latest_by(rows, list(schemas.INDICATOR_KEY), prepare.REVISION, payload)
+    rows = versioned.read_paths(spark, ([base] if base else []) + deltas, schema)
+    merged = prepare.latest_stored(rows, indicator)
     versioned.commit(merged.select(*[f.name for f in schema.fields]), table, partition_by=("Year",))
 
 

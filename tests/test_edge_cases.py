@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, rows_of
-from nutriscope.plans import combined, malnutrition, obesity
+from nutriscope.plans import combined, malnutrition, obesity, trends
 from nutriscope.sources import schemas
 
 # Both tables are made up for the test: countries A, B, C and round estimates.
@@ -149,3 +149,19 @@ def test_width_matrix_and_heatmap(ob, mal):
     assert matrix["Child"] == (None, None, 8.0)
     heat = {r[0]: r[1:] for r in rows_of(obesity.level_age_heatmap(ob))}
     assert heat == {"High": (1, 0), "Low": (1, 1), "Moderate": (1, 0)}
+
+
+def test_selected_countries_matrix(mal):
+    got = rows_of(malnutrition.selected_countries_matrix(mal, ("A", "B", "C")))
+    assert got == [(2020, 16.0, 12.0, None), (2022, 8.0, 8.0, 3.0), (2023, 30.0, None, None)]
+
+
+def test_rank_volatility_shares_ranks_and_skips_missing_years(ob, mal):
+    got = rows_of(trends.country_rank_volatility(ob, mal))
+    assert sorted(got) == [
+        ("malnutrition", "A", 3, 0.5, 1),
+        ("malnutrition", "B", 2, 1.0, 1),
+        ("malnutrition", "C", 1, None, None),
+        ("obesity", "A", 2, 1.0, 1),
+        ("obesity", "B", 2, 1.0, 1),
+    ]

@@ -32,6 +32,19 @@ def test_failed_commit_keeps_previous_version(spark, scratch):
     assert rows_of(versioned.read_current(spark, table, first.schema)) == [(3, "c")]
 
 
+def test_version_that_fails_its_check_does_not_become_current(spark, scratch):
+    table = fresh(scratch, "checked")
+    first = spark.createDataFrame([(1, "a")], "id int, v string")
+    versioned.commit(first, table)
+
+    def refuse(path):
+        raise RuntimeError(path)
+
+    with pytest.raises(RuntimeError):
+        versioned.commit(first.limit(0), table, check=refuse)
+    assert rows_of(versioned.read_current(spark, table, first.schema)) == [(1, "a")]
+
+
 def test_deltas_and_registered_base(spark, scratch):
     table = fresh(scratch, "deltas")
     src = fresh(scratch, "src")

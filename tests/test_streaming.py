@@ -9,8 +9,8 @@ import pytest
 
 from support import assert_same_rows, data_root, rows_of
 from nutriscope.plans import prepare
-from nutriscope.sources import files, schemas
-from nutriscope.streaming import read_quarantine, run_prepare_stream, start_prepare_stream
+from nutriscope.sources import files, schemas, versioned
+from nutriscope.streaming import prepare_stream, read_quarantine, run_prepare_stream, start_prepare_stream
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -112,3 +112,31 @@ def test_stream_over_raw_extract_equals_batch(spark, run_dirs):
                              run_dirs["quarantine"], run_dirs["checkpoint"], max_files_per_trigger=1)
     expected = prepare.prepare_indicator(raw, codes, "malnutrition")
     assert_same_rows(rows_of(got), rows_of(expected))
+
+
+def test_codes_that_share_a_name_stay_apart(spark, run_dirs):
+    # Made-up lookup: two codes with one name.
+    codes = spark.createDataFrame([("KEN", "Kenya"), ("KEX", "Kenya")], schemas.COUNTRY_CODES)
+    rows = [raw_row(i, code, 2000, "Female", "18+", 10.0 + i, i, i) for i, code in enumerate(("KEN", "KEX"))]
+    arrive(spark, rows, run_dirs["source"])
+    got = run_prepare_stream(spark, run_dirs["source"], codes, "obesity", run_dirs["table"],
+                             run_dirs["quarantine"], run_dirs["checkpoint"], compact_every=1)
+    assert sorted((r.Country, r.Mean_Estimate) for r in got.collect()) == [("Kenya", 10.0), ("Kenya", 11.0)]
+
+
+def test_read_during_a_compaction_is_merged(spark, run_dirs, monkeypatch):
+    codes = spark.createDataFrame(CODES, schemas.COUNTRY_CODES)
+    for value in (1.0, 2.0):
+        raw = spark.createDataFrame([raw_row(int(value), "KEN", 2000, "Female", "18+", value, value, 0)], schemas.RAW_EXTRACT)
+        versioned.commit(prepare.prepare_indicator(raw, codes, "obesity", keep_revision=True), run_dirs["table"], "delta")
+    log = versioned.log
+
+    def log_then_compact(*args):
+        found = log(*args)
+        monkeypatch.setattr(versioned, "log", log)
+        prepare_stream.compact(spark, run_dirs["table"], "obesity")
+        return found
+
+    monkeypatch.setattr(versioned, "log", log_then_compact)
+    got = prepare.read_prepared(spark, run_dirs["table"], "obesity")
+    assert [r.Mean_Estimate for r in got.collect()] == [2.0]
