@@ -44,6 +44,19 @@ def chunks(
             start = stop
 
 
+def lower_ascii(text: bytes, special: Iterable[str]) -> bytes:
+    """The text with ASCII letters in lower case, for tokenizers that lower the case anyway.
+
+    It stays as it is where lowering first would change its tokens: if it then holds a
+    special string, or has combining marks (U+0300 to U+036F, bytes CC and CD), which may
+    join with a small letter but not with the capital one.
+    """
+    low = text.lower()
+    if b"\xcc" in text or b"\xcd" in text or any(s.encode() in low for s in special):
+        return text
+    return low
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts in a row, and where each text's words start."""
     words = [text.split() for text in texts]

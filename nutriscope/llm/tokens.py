@@ -14,6 +14,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from nutriscope.llm.texts import lower_ascii
+
 # White space beyond the ASCII set: next to that it may form one token with it.
 _OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
@@ -43,6 +45,7 @@ class PieceEncoder:
             ]
         )
         self.spaces = spaces
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
@@ -50,7 +53,7 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def pieces(self, text: bytes) -> list[bytes]:
-        return _SPACED_WORD.findall(text) if self.spaces else text.lower().split()
+        return _SPACED_WORD.findall(text) if self.spaces else lower_ascii(text, self.special).split()
 
     def learn(self, pieces: set[bytes]) -> None:
         """Encode pieces that are not known yet.

@@ -46,6 +46,9 @@ def rows() -> list[tuple[int | None, str | None]]:
         "café café İI ß 日本語 \U0001f600",
         "no break   wide   x",
         "<|endoftext|> inside <|startoftext|>x",
+        "<|ENDOFTEXT|> is no special string",
+        "J\u030c T\u0308 capitals that join no mark",
+        "a\0b \0 aaaaa \u0085 \u3000",
         "x" * 3000,
         "same line here\nsame line here\nother",
         "long " * 5000,
