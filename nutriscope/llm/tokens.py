@@ -47,6 +47,7 @@ class PieceEncoder:
         self.spaces = spaces
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.nul = np.frombuffer(self._whole("\0"), self.dtype)[-1]
         self.known: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -82,14 +83,28 @@ class PieceEncoder:
             for piece, end in zip(todo, ends.tolist(), strict=True):
                 self.known[piece] = ids[start:end]
                 start = end
-        for piece in others:
-            self.known[piece] = self._whole(piece.decode())
+        self._learn_others(others)
         for piece in marked:
             mark = piece[-1:]
             if mark not in self.known:
                 self.known[mark] = self._whole(mark.decode())
             self.known[piece] = self.known[piece[:-1]] + self.known[mark]
 
+    def _learn_others(self, pieces: list[bytes]) -> None:
+        """Encode any pieces: where white space is dropped, many in one call with U+0000 between them."""
+        alone = [piece for piece in pieces if self.spaces or b"\0" in piece]
+        for piece in alone:
+            self.known[piece] = self._whole(piece.decode())
+        together = [piece for piece in pieces if b"\0" not in piece] if not self.spaces else []
+        width = self.dtype.itemsize
+        for low in range(0, len(together), 1000):
+            some = together[low : low + 1000]
+            ids = self._whole(b" \0 ".join([*some, b""]).decode())
+            start = 0
+            for piece, mark in zip(some, np.flatnonzero(np.frombuffer(ids, self.dtype) == self.nul).tolist(), strict=True):
+                self.known[piece] = ids[start : mark * width]
+                start = (mark + 1) * width
+
     def _is_word(self, piece: bytes) -> bool:
         """Latin letters only, after one space where spaces count.
 
