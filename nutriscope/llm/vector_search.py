@@ -68,17 +68,21 @@ def _search(vectors: DataFrame, rows: list, width: int, k: int) -> DataFrame:
     spark = vectors.sparkSession
     ids = np.array([row.vec_id for row in rows])
     matrix = np.array([row.v for row in rows], dtype=np.float64)
-    shared = spark.sparkContext.broadcast((ids, matrix))
+    norm = vectors.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, c: a + c * c))).first()[0] or 0.0
+    reach = np.floor(np.sqrt((matrix**2).sum(1) * norm)) + 1
+    # No partial sum of a score is beyond its reach, so single precision is exact below 2^24.
+    exact = np.float32 if reach.max() < 1 << 23 else np.float64
+    shared = spark.sparkContext.broadcast((ids, matrix.astype(exact)))
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         names, asked = shared.value
         for found, candidates in _matrices(batches, width):
-            s = asked @ candidates.T
-            s[names[:, None] == found[None, :]] = -np.inf
+            s = asked @ candidates.T.astype(exact)
+            own = np.minimum(names.searchsorted(found), len(names) - 1)
+            same = np.flatnonzero(names[own] == found)
+            s[own[same], same] = -np.inf
             yield found, s
 
-    norm = vectors.agg(F.max(F.aggregate("v", F.lit(0.0), lambda a, c: a + c * c))).first()[0] or 0.0
-    reach = np.floor(np.sqrt((matrix**2).sum(1) * norm)) + 1
     low, step = -reach, np.maximum(1.0, np.ceil((2 * reach + 1) / BINS))
     top = np.full(len(ids), np.inf)  # the bins of a pass cover [low, top)
     wanted = np.full(len(ids), k, dtype=np.int64)
@@ -87,14 +91,18 @@ def _search(vectors: DataFrame, rows: list, width: int, k: int) -> DataFrame:
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, top, step, wanted = limits.value
-            counts = np.zeros((len(low), BINS + 1), dtype=np.int64)
-            base = np.arange(len(low))[:, None] * (BINS + 1)
+            counts = np.zeros((len(low), BINS), dtype=np.int64)
+            least = low
             for _, s in scores(batches):
-                s[(s < low[:, None]) | (s >= top[:, None])] = np.nan
-                bins = np.nan_to_num((s - low[:, None]) // step[:, None], nan=BINS).astype(np.int64)
-                counts += np.bincount((bins + base).ravel(), minlength=counts.size).reshape(counts.shape)
-            counts = counts[:, :BINS]
-            # Below the bin where this task alone has enough scores, nothing can matter.
+                q, c = np.nonzero(s >= least.astype(exact)[:, None])
+                score = s[q, c].astype(np.float64)
+                inside = score < top[q]
+                q, score = q[inside], score[inside]
+                bins = ((score - low[q]) // step[q]).astype(np.int64)
+                counts += np.bincount(q * BINS + bins, minlength=counts.size).reshape(counts.shape)
+                # Below the bin where this task alone has enough scores, nothing can matter.
+                enough = (counts[:, ::-1].cumsum(1) >= wanted[:, None]).sum(1)
+                least = low + step * np.maximum(enough - 1, 0)
             above = counts[:, ::-1].cumsum(1)[:, ::-1] - counts
             q, b = np.nonzero((counts > 0) & (above < wanted[:, None]))
             yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(b), pa.array(counts[q, b])], names=["q", "b", "n"])
@@ -126,10 +134,14 @@ def _search(vectors: DataFrame, rows: list, width: int, k: int) -> DataFrame:
         names, _ = shared.value
         ties = [np.zeros(0, dtype=np.int64)] * len(low)
         for found, s in scores(batches):
-            q, c = np.nonzero((s > low[:, None]) & np.isfinite(s))
-            yield _rows(names[q], found[c], s[q, c])
-            for i in np.nonzero((s == low[:, None]).any(1) & (wanted > 0))[0]:
-                ties[i] = np.sort(np.concatenate([ties[i], found[s[i] == low[i]]]))[: wanted[i]]
+            q, c = np.nonzero(s >= low.astype(exact)[:, None])
+            score = s[q, c]
+            above = (score > low[q]) & np.isfinite(score)
+            yield _rows(names[q[above]], found[c[above]], score[above])
+            tied = (score == low[q]) & (wanted[q] > 0)
+            q, c = q[tied], c[tied]
+            for i in np.unique(q):
+                ties[i] = np.sort(np.concatenate([ties[i], found[c[q == i]]]))[: wanted[i]]
         counts = [len(t) for t in ties]
         yield _rows(np.repeat(names, counts), np.concatenate(ties), np.repeat(low, counts))
 
