@@ -8,8 +8,11 @@ posting, as nothing can match them. For the others the prefix is extended, and p
 tokens are indexed, which tie far fewer unrelated documents together than single tokens
 do. Short sets are indexed by single tokens.
 
-Documents that share an index entry, directly or through others, form a family. Families
-are compared exactly, in blocks of bounded size.
+Documents that share an index entry, directly or through others, form a family. A small
+family is compared whole. Of a large one, a few blocks of documents are compared with all
+others at a time. That links most copies to each other, and pairs that are linked already need no
+comparison: index entries whose documents are all linked are dropped, and what the others
+still tie together forms the families of the next turn.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriscope.llm.components import connected_components
@@ -189,57 +192,123 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     )
 
 
-def _families(sets: DataFrame) -> DataFrame:
+def _families(postings: DataFrame) -> DataFrame:
     """(node, family): nodes tied by index entries, each entry being a star around its smallest node."""
-    postings = sets.select(F.explode("entries").alias("entry"), "node")
     hubs = postings.groupBy("entry").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     edges = postings.join(hubs, "entry").where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     return connected_components(edges).toDF("node", "family")
 
 
+def _blocks(words: str, nodes: str) -> Column:
+    """How many blocks of bounded size so many words and nodes make."""
+    return F.greatest(F.ceil(F.col(words) / _BLOCK_WORDS), F.ceil(F.col(nodes) / _BLOCK_SETS), F.lit(1)).cast("int")
+
+
 def _compare(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges (a, b) between similar nodes of the same family: enough of them to connect it."""
-    spark = texts.sparkSession
-    members = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
-    members = materialize(members.join(_families(sets), "node"), "families")
-    sizes = members.groupBy("family").agg(F.sum("n_words").alias("words"), F.count("*").alias("nodes"))
-    # A large family is cut into blocks, and every two of its blocks are compared.
-    blocks = F.greatest(F.ceil(F.col("words") / _BLOCK_WORDS), F.ceil(F.col("nodes") / _BLOCK_SETS)).cast("int")
-    total = members.agg(F.sum("n_words")).first()[0] or 0
-    units = int(total // _BLOCK_WORDS) + 1
-    placed = (
-        members.join(sizes.select("family", blocks.alias("blocks")), "family")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """Edges (a, b) between similar nodes: enough of them to connect all that are linked."""
+    nodes = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
+    nodes = nodes.withColumn("component", F.col("node"))
+    postings = sets.select(F.explode("entries").alias("entry"), "node")
+    edges, turn = None, 0
+    while True:
+        members = materialize(_with_pivots(nodes.join(_families(postings), "node"), turn), "families")
+        found = materialize(_verified(texts, _placed(members), similarity), "links")
+        edges = found if edges is None else edges.union(found)
+        # A pivot has been compared with its whole family.
+        left = members.where("blocks > 1 AND pivot IS NULL")
+        if left.isEmpty():
+            return edges
+        linked = connected_components(edges).withColumnRenamed("component", "linked")
+        nodes = materialize(
+            left.join(linked, "node", "left").select(
+                "node", "doc_id", "n_words", F.coalesce("linked", "node").alias("component")
+            ),
+            "nodes",
+        )
+        postings = postings.join(nodes.select("node", "component"), "node").distinct()
+        open_entries = (
+            postings.groupBy("entry")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high")
+            .select("entry")
+        )
+        postings = materialize(postings.join(open_entries, "entry").select("entry", "node"), "postings")
+        turn += 1
+
+
+def _with_pivots(members: DataFrame, turn: int) -> DataFrame:
+    """Add ``blocks``, the size of the family, and ``pivot``: the block of pivots that a node is in, or NULL.
+
+    Only large families have pivots. The largest component of a family has none, as its nodes are
+    linked to each other. Each turn takes four times as many blocks as the one before, in the end all.
+    """
+    parts = members.groupBy("family", "component").agg(F.sum("n_words").alias("words"), F.count("*").alias("nodes"))
+    sizes = (
+        parts.groupBy("family")
+        .agg(
+            F.sum("words").alias("words"),
+            F.sum("nodes").alias("nodes"),
+            F.max(F.struct("nodes", "words", "component")).alias("main"),
+        )
+        .withColumn("other_words", F.col("words") - F.col("main.words"))
+        .withColumn("other_nodes", F.col("nodes") - F.col("main.nodes"))
         .select(
-            "doc_id",
-            "node",
             "family",
-            "block",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            F.when(F.col("blocks") == 1, F.pmod("family", F.lit(units)))
-            .otherwise(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")))
-            .alias("unit"),
+            _blocks("words", "nodes").alias("blocks"),
+            _blocks("other_words", "other_nodes").alias("others"),
+            F.col("main.component").alias("main"),
         )
     )
-    if members.count() <= _BROADCAST_ROWS:
+    place = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("others")).cast("int")
+    chosen = (F.col("blocks") > 1) & (F.col("component") != F.col("main")) & (place < min(4**turn, 1 << 30))
+    return (
+        members.join(sizes, "family")
+        .withColumn("pivot", F.when(chosen, place))
+        .withColumn("pivots", F.when(F.col("blocks") > 1, F.least("others", F.lit(min(4**turn, 1 << 30)))))
+        .select("node", "doc_id", "n_words", "family", "blocks", "pivot", "pivots")
+    )
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    """Where each node is compared: (doc_id, node, family, part, side, unit).
+
+    The nodes of a small family are in one part, on side 0. In a large one, each block of
+    pivots (side 0) meets each block of members (side 1).
+    """
+    units = int((members.agg(F.sum("n_words")).first()[0] or 0) // _BLOCK_WORDS) + 1
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    small = members.where("blocks = 1").withColumns({"part": F.lit(0).cast("long"), "side": F.lit(0)})
+    large = members.where("blocks > 1")
+    pivots = large.where("pivot IS NOT NULL").withColumns(
+        {"each": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "side": F.lit(0)}
+    )
+    pivots = pivots.withColumn("part", F.col("each").cast("long") * F.col("pivots") + F.col("pivot")).drop("each")
+    others = large.withColumns({"each": F.explode(F.sequence(F.lit(0), F.col("pivots") - 1)), "side": F.lit(1)})
+    others = others.withColumn("part", block * F.col("pivots") + F.col("each")).drop("each")
+    unit = F.when(F.col("blocks") == 1, F.pmod("family", F.lit(units))).otherwise(F.xxhash64("family", "part"))
+    placed = small.unionByName(pivots).unionByName(others).withColumn("unit", unit)
+    return placed.select("doc_id", "node", "family", "part", "side", "unit")
+
+
+def _verified(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges (a, b) between similar nodes that are placed in the same part."""
+    if placed.count() <= _BROADCAST_ROWS:
         placed = F.broadcast(placed)
     # Documents may share an id: only a text with the node's own shingles stands for it.
     wanted = texts.join(placed, "doc_id")
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("family", "ascending"), ("low", "ascending"), ("high", "ascending"), ("block", "ascending")])
-        family, low, high, block, node = (np.asarray(rows.column(c)) for c in ("family", "low", "high", "block", "node"))
+        rows = rows.sort_by([("family", "ascending"), ("part", "ascending"), ("side", "ascending")])
+        family, part, side, node = (np.asarray(rows.column(c)) for c in ("family", "part", "side", "node"))
         found = shingle_sets(rows.column("text").to_pylist(), similarity.shingle)
         own = [set_key(tokens) == name for tokens, name in zip(found, node.tolist(), strict=True)]
         found = [tokens for tokens, fits in zip(found, own, strict=True) if fits]
-        family, low, high, block, node = (x[own] for x in (family, low, high, block, node))
-        edges = np.flatnonzero((np.diff(family) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+        family, part, side, node = (x[own] for x in (family, part, side, node))
+        edges = np.flatnonzero((np.diff(family) != 0) | (np.diff(part) != 0)) + 1
         a, b = [], []
         for start, stop in zip([0, *edges.tolist()], [*edges.tolist(), len(family)], strict=True):
             if stop - start > 1:
-                half = int((block[start:stop] == low[start]).sum()) if low[start] < high[start] else None
+                half = int((side[start:stop] == 0).sum()) if side[stop - 1] else None
                 for i, j in _links(found[start:stop], similarity.percent, half):
                     a.append(node[start + i])
                     b.append(node[start + j])

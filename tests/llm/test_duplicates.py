@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from nutriscope.llm import near_duplicates as module
 from nutriscope.llm.components import connected_components
 from nutriscope.llm.near_duplicates import Similarity, near_duplicates
 from nutriscope.llm.passages import duplicate_spans, remove_duplicate_spans
@@ -36,6 +38,32 @@ def test_groups_equal_those_of_all_pairs(documents, rows, no_documents, similari
     assert near_duplicates(no_documents, similarity).count() == 0
 
 
+def test_a_large_family_is_not_copied_for_each_of_its_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(400):  # near copies that all differ; every tenth differs too much to be linked
+        copy = list(base)
+        for k in rng.sample(range(300), 1) if i % 10 else range(i % 7, 300, 30):
+            copy[k] = f"x{i}"
+        rows.append((i, " ".join(copy)))
+    sent = []
+    verified = module._verified
+    monkeypatch.setattr(module, "_BLOCK_SETS", 10)
+    monkeypatch.setattr(module, "_verified", lambda t, placed, s: sent.append(placed.count()) or verified(t, placed, s))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(296)} for _, t in rows]
+    group = list(range(400))
+    for i in range(400):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+    assert len(set(group)) > 10
+    assert sum(sent) < 10 * len(rows)  # every two blocks would take 40 rows for each document
+
+
 def test_passages_of_earlier_documents_go(documents, rows, no_documents):
     window, first = 13, {}
     for i, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
