@@ -2,7 +2,7 @@
 
 The page is cut into blocks at its block-level tags; menus, headers, footers, side bars,
 notices, adverts, forms, scripts, styles and comment sections are left out by their tags
-and class names. The first pass then classifies each block by length, link density and
+and class names, unless an element named like layout holds most of the text. The first pass then classifies each block by length, link density and
 stop-word density. In the second, undecided short blocks take the label of the nearest
 decided neighbours.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,14 +32,20 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_BY_NAME = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 _LEFT_OUT_TAGS = frozenset("nav header footer aside form button select menu dialog head".split())
-_LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|side|"
-    r"widget|related|share|social|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|"
-    r"comments?|comment-?list|replies|discussion|disqus|respond)(?=$|[-_\s\d])",
-    re.IGNORECASE,
+# A class name counts as a whole: "site-header" is a header, "has-sidebar" is no side bar.
+_ASIDES = re.compile(
+    r"ads?|advert\w*|promo\w*|sponsor\w*|cookies?|consent|newsletter|subscribe|signup|login|comments?|commentlist|"
+    r"replies|disqus|respond"
 )
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_LAYOUT = re.compile(r"nav(?:bar|igation)?|menu|breadcrumbs?|header|footer|sidebar")
+_TOPICS = re.compile(r"banner|side|widgets?|related|share|social|notice|popup|modal|search|discussion")
+_COMPANIONS = frozenset(
+    "site page main top bottom left right primary secondary list area box bar section wrapper container inner post "
+    "posts article articles link links item items form button buttons icon icons text title slot unit block".split()
+)
+_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _ROLES = frozenset(("navigation", "complementary", "contentinfo", "search", "dialog"))
 
 
@@ -51,27 +59,55 @@ class BlockRules(NamedTuple):
     high_stop_words: float = 0.15
 
 
-def _left_out(tag: str, attributes: str) -> bool:
+@lru_cache(maxsize=4096)
+def _named(attributes: str) -> str | None:
+    """What the names say of an element: "aside" is no main text, "layout" only if the page has other text.
+
+    An id often repeats a heading, such as "discussion" or "search", so words that may be a topic
+    count in classes only.
+    """
+    out = None
+    for kind, value in _ATTRIBUTE.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            if kind.lower() == "role" and name in _ROLES:
+                return "aside"
+            parts = [part for part in re.split(r"[-_\d]+", name) if part and part not in _COMPANIONS]
+            if not parts:
+                continue
+            asides = [bool(_ASIDES.fullmatch(part)) for part in parts]
+            topics = [kind.lower() != "id" and bool(_TOPICS.fullmatch(part)) for part in parts]
+            if all(a or t or _LAYOUT.fullmatch(part) for part, a, t in zip(parts, asides, topics, strict=True)):
+                if any(asides):
+                    return "aside"
+                out = "layout"
+    return out
+
+
+def _left_out(tag: str, attributes: str) -> str | None:
+    """"aside", "layout" or None, as in ``_named``; headings and the page's own frame never go by name."""
     if tag in _LEFT_OUT_TAGS:
-        return True
-    if tag in ("body", "html", "article", "main") or "=" not in attributes:
-        return False
-    names = " ".join(value.strip("\"'") for value in _ATTRIBUTE.findall(attributes))
-    return bool(_LEFT_OUT_NAMES.search(names)) or not _ROLES.isdisjoint(names.lower().split())
+        return "aside"
+    if tag in _NEVER_BY_NAME or "=" not in attributes:
+        return None
+    return _named(attributes)
 
 
-def blocks(page: str) -> list[tuple[str, float]]:
-    """(text, share of its characters in links) of each block outside the parts left out."""
-    found: list[tuple[str, float]] = []
+def blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
+    """(text, share of its characters in links, layout elements around it) of each block.
+
+    Parts that are never main text are left out. Layout elements are numbered in the page's order.
+    """
+    found: list[tuple[str, float, tuple[int, ...]]] = []
     parts: list[str] = []
-    linked = at = links = 0
+    linked = at = links = count = 0
     skip: list[str] = []  # open tags from the outermost one that is left out
+    layout: list[tuple[str, int]] = []  # open tags from the outermost layout element; others than those have number 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append((text, min(1.0, linked / len(text))))
+            found.append((text, min(1.0, linked / len(text)), tuple(n for _, n in layout if n)))
         parts.clear()
         linked = 0
 
@@ -101,14 +137,41 @@ def blocks(page: str) -> list[tuple[str, float]]:
         if name not in _INLINE:
             close()
             links = 0
-        if not closing and name not in _VOID and _left_out(name, tag[4]):
-            close()
-            skip.append(name)
+        if closing:
+            if any(name == open_tag for open_tag, _ in layout):
+                last = max(i for i, (open_tag, _) in enumerate(layout) if open_tag == name)
+                if any(n for _, n in layout[last:]):
+                    close()
+                del layout[last:]
+        elif name not in _VOID:
+            why = _left_out(name, tag[4])
+            if why:
+                close()
+            if why == "aside":
+                skip.append(name)
+            elif why == "layout":
+                count += 1
+                layout.append((name, count))
+            elif layout and name not in ("p", "li", "b", "i"):
+                layout.append((name, 0))
     take(page[at:])
     close()
     return found
 
 
+def _without_layout(found: list[tuple[str, float, tuple[int, ...]]], rules: BlockRules) -> list[tuple[str, float]]:
+    """The blocks outside layout elements; one that holds most of the page's main text is no layout."""
+    if any(around for _, _, around in found):
+        held: Counter[int] = Counter()
+        total = 0
+        for (text, _, around), keep in zip(found, label([x[:2] for x in found], rules), strict=True):
+            if keep:
+                total += len(text)
+                held.update(dict.fromkeys(around, len(text)))
+        found = [x for x in found if all(2 * held[n] > total for n in x[2])]
+    return [x[:2] for x in found]
+
+
 def label(found: list[tuple[str, float]], rules: BlockRules = BlockRules()) -> list[bool]:
     """Whether each block is main text.
 
@@ -138,7 +201,7 @@ def label(found: list[tuple[str, float]], rules: BlockRules = BlockRules()) -> l
 
 def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page, its blocks joined by one space."""
-    found = blocks(page or "")
+    found = _without_layout(blocks(page or ""), rules)
     return " ".join(text for (text, _), keep in zip(found, label(found, rules), strict=True) if keep)
 
 

@@ -86,6 +86,17 @@ def test_main_text_of_a_page(spark):
     assert {r.page_id: r.text for r in got.collect() if r.page_id in (2, 3, 4, 5, 6)} == {2: "", 3: "", 4: "", 5: "", 6: "just text"}
 
 
+def test_names_of_layout_do_not_hide_the_text():
+    text = "The apple is the fruit of a tree, and it is eaten in many parts of the world by all who like it."
+    for name in ("content has-sidebar", "no-sidebar", "site-header", "widget"):
+        page = f'<div class="{name}"><article><p>{text}</p><div class="ad">Buy it now!</div></article></div>'
+        assert html_text.main_text(page) == text
+    page = f'<p>{text}</p><p>{text}</p><h2 id="search">Search</h2><section id="discussion"><p>{text}</p></section>'
+    assert html_text.main_text(page) == f"{text} {text} Search {text}"
+    for name in ("sidebar", "site-footer", "related-posts", "cookie-notice", "comment-list"):
+        assert html_text.main_text(f'<p>{text} {text}</p><div class="{name}"><p>{text}</p></div>') == f"{text} {text}"
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8))
