@@ -36,7 +36,7 @@ RULES = (
     Rule("mean_word_length", "word_chars", "n_words", 2.0, 20.0),
     Rule("symbol_ratio", "n_symbols", "n_words", None, 0.25),
     Rule("stop_word_ratio", "n_stop_words", "n_words", 0.02, None),
-    Rule("duplicate_line_ratio", "n_dup_lines", "n_lines", None, 0.3),
+    Rule("duplicate_line_ratio", "dup_line_chars", "line_chars", None, 0.3),
     Rule("capital_run_ratio", "n_capital_runs", "n_words", None, 0.4),
 )
 
@@ -47,6 +47,8 @@ def measure(documents: DataFrame, text_column: str = "text", window: int = 8) ->
     - n_words, word_chars: words and the code points in them
     - n_symbols: characters of ``#*$%&|<>``
     - n_lines, n_dup_lines: lines with a word, and those equal to an earlier line
+    - line_chars, dup_line_chars: code points in these lines, so that a short line said twice
+      weighs little beside a long paragraph
     - n_repeat_words: words in windows of ``window`` words found twice or more in the text
     - n_stop_words, n_capital_runs: function words, and runs of two or more capitals A-Z
 
@@ -104,6 +106,8 @@ def measure(documents: DataFrame, text_column: str = "text", window: int = 8) ->
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "line_chars": F.length(F.array_join(lines, "")),
+        "dup_line_chars": F.length(F.array_join(lines, "")) - F.length(F.array_join(F.array_distinct(lines), "")),
         "n_repeat_words": F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_capital_runs": F.regexp_count(text, F.lit("[A-Z]{2,}")),

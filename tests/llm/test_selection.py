@@ -45,6 +45,14 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_a_short_line_said_twice_does_not_reject_a_long_text(spark):
+    line = "The house on the hill was sold in the spring, and the new owners of it are from the north of the country."
+    rows = [(1, f"On houses\n{line}\nOn houses"), (2, f"On houses\n{line}\n{line}\nThe end of it")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string"))
+    passed = judged.where(quality_rules.passes()).collect()
+    assert [r.doc_id for r in passed] == [1]
+
+
 def test_toxicity_on_texts_that_were_not_learned_from(spark):
     # Made-up texts: "vile" words mark the toxic ones.
     rng = random.Random(3)
