@@ -26,10 +26,24 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Documents are told apart by id and text, so different texts under one id are compared like any
+    others. So are documents with a NULL id; they stay if no document of their group has an id.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("__key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__key"))
+    kept = (
+        keyed.select("doc_id", "__key")
+        .distinct()
+        .join(groups, "__key")
+        .groupBy("component_id")
+        .agg(first.alias("first"))
+        .select("first.__key")
+    )
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from nutriscope.llm import near_duplicates as module
 from nutriscope.llm.components import connected_components
 from nutriscope.llm.near_duplicates import Similarity, near_duplicates
@@ -64,6 +65,13 @@ def test_a_large_family_is_not_copied_for_each_of_its_blocks(spark, monkeypatch)
     assert sum(sent) < 10 * len(rows)  # every two blocks would take 40 rows for each document
 
 
+def test_distinct_documents_without_an_id_or_with_a_shared_one(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, c), (None, d), (None, d)]
+    got = corpus_pipeline.distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, got.collect())) == Counter([(1, a), (1, b), (3, c), (None, d)])
+
+
 def test_passages_of_earlier_documents_go(documents, rows, no_documents):
     window, first = 13, {}
     for i, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
