@@ -1,11 +1,9 @@
-"""Passages that a document repeats from earlier ones, found by relative Lempel-Ziv parsing.
-
-The earlier documents are the reference. It is indexed in blocks, one per range of hash
-values, so that a document asks only the blocks that can hold its words. The parse of a
-document goes from left to right and takes factors as long as the reference has them: a
-factor goes on while the next window of words is found too. Windows that lie across the
-border of two factors are looked up like any others, so none is missed. A factor of at
-least one window is a duplicate span.
+"""Passages that a document repeats from earlier ones, found by exact matching of word windows.
+
+Each window of words is looked up by its hash among those of the earlier documents. The index is
+cut into blocks, one per range of hash values. Windows found that overlap or touch form one
+duplicate span, also if they come from different documents: no text is parsed into factors of a
+single reference document.
 """
 
 from __future__ import annotations
@@ -113,7 +111,7 @@ def duplicate_spans(documents: DataFrame, window: int = 13) -> DataFrame:
             starts, ends = [], []
             for places in batch.column(1):
                 at = np.asarray(places.values)
-                breaks = np.flatnonzero(np.diff(at) > window)  # the next factor does not touch this one
+                breaks = np.flatnonzero(np.diff(at) > window)  # the next span does not touch this one
                 starts.append(at[np.append(0, breaks + 1)])
                 ends.append(at[np.append(breaks, len(at) - 1)] + window)
             yield pa.RecordBatch.from_arrays(
