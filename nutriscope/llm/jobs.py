@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nutriscope.llm import (
     html_text,
+    license_scan,
     near_duplicates,
     packing,
     pair_bpe,
@@ -128,3 +129,26 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_bpe.encode_and_decode(
         read_table(spark, data_dir, "documents"), tokenizer_file(WORD_VOCABULARY), digests=True
     ).select("doc_id", "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document: how many places, from where to where, and their labels.
+
+    ``base_labels`` and the places are those of whole phrases; ``labels`` has the other notices too.
+    """
+    scanned = license_scan.scan_notices(read_table(spark, data_dir, "documents"))
+    places = F.filter("spans", lambda span: span["notice"] < len(license_scan.PHRASES))
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+
+    return scanned.withColumn("places", places).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(F.col("places.start")).cast("long").alias("first_word"),
+        F.array_max(F.col("places.start")).cast("long").alias("last_word"),
+        joined("places").alias("base_labels"),
+        joined("spans").alias("labels"),
+        F.coalesce(F.array_max(F.col("spans.coverage")), F.lit(0.0)).alias("score"),
+    )

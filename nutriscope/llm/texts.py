@@ -7,11 +7,12 @@ U+0009 to U+000D, which is how ``bytes.split`` cuts UTF-8.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -92,3 +93,9 @@ def long_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(
         pa.array(offsets, pa.int32()), pa.array(np.ascontiguousarray(values).view(np.int64))
     )
+
+
+def lower_letters(text: Column) -> Column:
+    """The text with A-Z in lower case and all other characters as they are."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
