@@ -37,8 +37,8 @@ def normalize_sex(sex: Column | str) -> Column:
 
 
 def normalize_age(age_code: Column | str) -> Column:
-    """Age code with all white space removed and an en dash read as a hyphen."""
-    return F.translate(F.regexp_replace(_col(age_code), r"\s+", ""), "–", "-")
+    """Age code without white space of any kind, and with an en dash read as a hyphen."""
+    return F.translate(F.regexp_replace(_col(age_code), r"(?U)\s+", ""), "–", "-")
 
 
 def _mapping(c: Column, mapping: dict[str, str]) -> Column:

@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nutriscope.plans import combined, malnutrition, obesity, prepare, profile, report, trends
+from nutriscope.plans import (
+    combined,
+    history,
+    malnutrition,
+    obesity,
+    outlook,
+    people,
+    prepare,
+    profile,
+    report,
+    series,
+    trends,
+)
 from nutriscope.sources import files, jdbc, schemas, versioned
 
 
@@ -423,3 +435,87 @@ def region_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_rank_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.country_rank_volatility(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def regional_means_by_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the countries' means in long form, and returns the regions' means of them."""
+    long = combined.endpoint_means_long(_ob(spark, data_dir), _mal(spark, data_dir))
+    path = versioned.commit(long, job_dir(spark, "regional_means_by_time", data_dir, output_dir))
+    return combined.regional_means_by_time(spark.read.schema(long.schema).parquet(path))
+
+
+def certain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.certain_changes(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def country_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.country_profile_clusters(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+def forecast_country_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.forecast_country_estimates(_ob(spark, data_dir), _mal(spark, data_dir))
+
+
+# People affected and yearly series, from the published extracts
+
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    raws = {name: files.read_raw(spark, data_dir, f"{name}_raw") for name in ("obesity", "malnutrition")}
+    return prepare.published_cells(raws, files.read_codes(spark, data_dir))
+
+
+def affected_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.affected_people(
+        _cells(spark, data_dir), files.read_regions(spark, data_dir), files.read_population(spark, data_dir)
+    )
+
+
+def yearly_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.yearly_inequality(
+        _cells(spark, data_dir), files.read_regions(spark, data_dir), files.read_population(spark, data_dir)
+    )
+
+
+def affected_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.affected_change_drivers(
+        series.complete_yearly_series(_cells(spark, data_dir)),
+        files.read_regions(spark, data_dir),
+        files.read_population(spark, data_dir),
+    )
+
+
+def complete_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.complete_yearly_series(_cells(spark, data_dir))
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.trend_breaks(_cells(spark, data_dir))
+
+
+# Changes that published extracts make
+
+
+def preview_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the published extracts would change in the stored tables, which stay as they are."""
+    codes = files.read_codes(spark, data_dir)
+    frames = []
+    for indicator, stored in (("obesity", _ob(spark, data_dir)), ("malnutrition", _mal(spark, data_dir))):
+        raw = files.read_raw(spark, data_dir, f"{indicator}_raw")
+        frames.append(history.preview_merge(stored, prepare.prepare_indicator(raw, codes, indicator), indicator))
+    return frames[0].unionByName(frames[1])
+
+
+def estimate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the history of every estimate, and the invalid rows with their reasons; returns the history."""
+    base = job_dir(spark, "estimate_history", data_dir, output_dir)
+    codes = files.read_codes(spark, data_dir)
+    invalid, versions = None, None
+    for indicator in ("obesity", "malnutrition"):
+        raw = files.read_raw(spark, data_dir, f"{indicator}_raw")
+        bad = prepare.quarantine_rows(raw, f"{indicator}_raw")
+        known = history.estimate_history(raw, codes, indicator)
+        invalid = bad if invalid is None else invalid.unionByName(bad)
+        versions = known if versions is None else versions.unionByName(known)
+    versioned.commit(invalid, f"{base}/quarantine")
+    path = versioned.commit(versions, f"{base}/table", partition_by=("indicator",))
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)

@@ -19,10 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriscope.functions.codes import strip_space
 from nutriscope.functions.labels import level_score
+from nutriscope.functions.text import split_last
 from nutriscope.operators.aggregate import endpoint_means, joined_means, period_bounds
 from nutriscope.operators.pairs import pair_rows
-from nutriscope.operators.reshape import hierarchy_totals, stack_segments, to_long
+from nutriscope.operators.reshape import hierarchy_totals, pivot_fill, stack_segments, to_long
 
 LEVEL_COUNTRIES = ("Uganda", "Central African Republic", "South Africa", "Nigeria", "Algeria")
 PAIR_REGIONS = ("Africa", "Americas")
@@ -270,3 +272,46 @@ UNION ALL
 SELECT Age_Group, CAST(NULL AS INTEGER) AS Year, SUM(Avg_Obesity) AS Avg_Obesity, true AS is_parent
 FROM t GROUP BY Age_Group
 """
+
+
+def endpoint_means_long(ob: DataFrame, mal: DataFrame) -> DataFrame:
+    """(Region, Country, Measure, Type, Time, Value): each country's means in the first and last year.
+
+    The years are those of the obesity table. Measure is a mean's name, such as
+    'avg_obesity_latest'; Type and Time are its parts. Estimates outside 0 to 100 and rows without
+    a region are left out; Value is NULL where a country has no estimate in that year.
+    """
+    first, last = period_bounds(ob)
+    frames = []
+    for name, df in (("obesity", ob), ("malnutrition", mal)):
+        names = (f"avg_{name}_earliest", f"avg_{name}_latest")
+        rows = df.where(F.col("Region").isNotNull() & F.col("Mean_Estimate").between(0, 100))
+        means = endpoint_means(
+            rows.withColumn("Country", strip_space("Country")), ["Region", "Country"], "Mean_Estimate", first, last, names
+        )
+        frames.append(to_long(means, ["Region", "Country"], names))
+    kind, time = split_last("Measure")
+    return frames[0].union(frames[1]).select("Region", "Country", "Measure", kind.alias("Type"), time.alias("Time"), "Value")
+
+
+def regional_means_by_time(long: DataFrame) -> DataFrame:
+    """Mean obesity and malnutrition per region in the first and last year, every country counting once.
+
+    ``long`` is the result of ``endpoint_means_long``. A country missing from one table still counts in
+    the other; a region and time without any mean has no row.
+    """
+    wide = pivot_fill(long, ["Region", "Time"], "Type", "Value", ["avg_malnutrition", "avg_obesity"], how="avg")
+    return wide.where("avg_malnutrition IS NOT NULL OR avg_obesity IS NOT NULL")
+
+
+REGIONAL_MEANS_BY_TIME_SQL = """
+WITH b AS (SELECT MIN(Year) AS first, MAX(Year) AS last FROM obesity),
+s AS (SELECT 'o' AS t, * EXCLUDE (obesity_level) FROM obesity UNION ALL SELECT 'm', * EXCLUDE (malnutrition_level) FROM malnutrition),
+c AS (SELECT t, Region, trim(Country) AS Country, Year, AVG(Mean_Estimate) AS v FROM s, b
+      WHERE Region IS NOT NULL AND Mean_Estimate BETWEEN 0 AND 100 AND Year IN (b.first, b.last)
+      GROUP BY ALL),
+e AS (SELECT c.*, unnest(CASE WHEN b.first = b.last THEN ['earliest', 'latest'] WHEN Year = b.first THEN ['earliest']
+                         ELSE ['latest'] END) AS Time FROM c, b)
+SELECT Region, Time, AVG(v) FILTER (WHERE t = 'm') AS avg_malnutrition, AVG(v) FILTER (WHERE t = 'o') AS avg_obesity
+FROM e GROUP BY Region, Time
+"""

@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutriscope.functions.codes import strip_space
 from nutriscope.functions.labels import MALNUTRITION_CUTS, OBESITY_CUTS, level_band
 from nutriscope.operators.aggregate import latest_by
 from nutriscope.operators.pairs import broadcast_if_small
@@ -100,11 +101,13 @@ def latest_revisions(raw: DataFrame) -> DataFrame:
     return latest_by(cells, CELL, REVISION, PAYLOAD)
 
 
-def derive(latest: DataFrame, codes: DataFrame, indicator: str, keep_revision: bool = False) -> DataFrame:
-    """Prepared rows from one latest revision per cell: decode, rename and derive.
+def derive(
+    latest: DataFrame, codes: DataFrame, indicator: str, keep_revision: bool = False, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """Prepared rows from revisions of cells: decode, rename and derive.
 
     ``codes`` (code, name) is broadcast when its row count is within bound,
-    otherwise joined by shuffle.
+    otherwise joined by shuffle. Columns in ``also`` are kept as they are.
     """
     level = schemas.LEVEL_COLUMN[indicator]
     lookup = broadcast_if_small(codes.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
@@ -113,7 +116,7 @@ def derive(latest: DataFrame, codes: DataFrame, indicator: str, keep_revision: b
     estimate = F.when((value >= VALUE_RANGE[0]) & (value <= VALUE_RANGE[1]), value)
     out = decoded.select(
         F.coalesce(F.col("_name"), F.col("code")).alias("Country"),
-        F.trim(F.col("parent_loc")).alias("Region"),
+        strip_space("parent_loc").alias("Region"),
         F.col("period").cast("int").alias("Year"),
         F.col("Gender"),
         F.col("age_group"),
@@ -121,9 +124,10 @@ def derive(latest: DataFrame, codes: DataFrame, indicator: str, keep_revision: b
         F.abs(F.col("high") - F.col("low")).alias("CI_Width"),
         "code",
         *REVISION,
+        *also,
     ).withColumn(level, level_band("Mean_Estimate", CUTS[indicator]))
     cols = indicator_columns(indicator) + (["code", *REVISION] if keep_revision else [])
-    return out.select(*cols)
+    return out.select(*cols, *also)
 
 
 def prepare_indicator(raw: DataFrame, codes: DataFrame, indicator: str, keep_revision: bool = False) -> DataFrame:
@@ -131,6 +135,24 @@ def prepare_indicator(raw: DataFrame, codes: DataFrame, indicator: str, keep_rev
     return derive(latest_revisions(raw), codes, indicator, keep_revision)
 
 
+def published_cells(raws: dict[str, DataFrame], codes: DataFrame) -> DataFrame:
+    """The prepared rows of several raw extracts (by indicator) as one table.
+
+    Adds ``indicator`` and the cell's location ``code``; ``level`` is the indicator's own level.
+    """
+    lookup = broadcast_if_small(codes.select("code", "name"))
+    out = None
+    for indicator, raw in raws.items():
+        rows = prepare_indicator(raw, lookup, indicator, keep_revision=True).select(
+            F.lit(indicator).alias("indicator"),
+            "code",
+            *(c for c in indicator_columns(indicator) if c != schemas.LEVEL_COLUMN[indicator]),
+            F.col(schemas.LEVEL_COLUMN[indicator]).alias("level"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def stored_schema(indicator: str):
     """Schema of a stored prepared table: the indicator columns, the code and the revision columns."""
     base = schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator])
@@ -230,7 +252,7 @@ def merge_extract(
     return versioned.read_current(spark, table, schema).select(*indicator_columns(indicator))
 
 
-def prepare_sql(indicator: str) -> str:
+def prepare_sql(indicator: str, with_code: bool = False) -> str:
     """The prepared table of ``<indicator>_raw`` as DuckDB SQL, in direct window form."""
     level = schemas.LEVEL_COLUMN[indicator]
     low, high = CUTS[indicator]
@@ -246,7 +268,7 @@ l AS (
   SELECT *, row_number() OVER (PARTITION BY code, period, Gender, age_group
                                ORDER BY published_at DESC, record_id DESC) AS rn
   FROM v WHERE Gender IS NOT NULL AND age_group IS NOT NULL AND period BETWEEN 1900 AND 2100)
-SELECT COALESCE(c.name, l.code) AS Country, trim(l.parent_loc) AS Region, l.period AS Year,
+SELECT {"l.code," if with_code else ""} COALESCE(c.name, l.code) AS Country, trim(l.parent_loc) AS Region, l.period AS Year,
        l.Gender, l.age_group,
        CASE WHEN l.value BETWEEN 0 AND 100 THEN l.value END AS Mean_Estimate,
        abs(l.high - l.low) AS CI_Width,
@@ -274,3 +296,10 @@ PREPARE_OBESITY_SQL = prepare_sql("obesity")
 PREPARE_MALNUTRITION_SQL = prepare_sql("malnutrition")
 UPSERT_OBESITY_REVISIONS_SQL = upsert_sql("obesity")
 UPSERT_MALNUTRITION_REVISIONS_SQL = upsert_sql("malnutrition")
+
+# The prepared rows of both extracts with their location codes.
+PUBLISHED_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{indicator}' AS indicator, * RENAME ({schemas.LEVEL_COLUMN[indicator]} AS level) "
+    f"FROM ({prepare_sql(indicator, with_code=True)})"
+    for indicator in ("obesity", "malnutrition")
+)

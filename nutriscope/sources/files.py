@@ -62,6 +62,16 @@ def read_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, table_path(data_dir, "country_codes"), schemas.COUNTRY_CODES)
 
 
+def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region of each location of a data folder."""
+    return read_extract(spark, table_path(data_dir, "location_regions"), schemas.LOCATION_REGIONS)
+
+
+def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of persons of a data folder."""
+    return read_extract(spark, table_path(data_dir, "population"), schemas.POPULATION)
+
+
 def read_indicator(spark: SparkSession, data_dir: str, indicator: str) -> DataFrame:
     """Prepared indicator table ``obesity`` or ``malnutrition`` of a data folder."""
     schema = schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator])

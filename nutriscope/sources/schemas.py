@@ -35,6 +35,22 @@ COUNTRY_CODES = StructType(
     [StructField("code", StringType()), StructField("name", StringType())]
 )
 
+LOCATION_REGIONS = StructType(
+    [StructField("code", StringType()), StructField("region", StringType())]
+)
+
+# Persons per location, year, gender and age group; a later count has a larger id.
+POPULATION = StructType(
+    [
+        StructField("population_id", LongType()),
+        StructField("code", StringType()),
+        StructField("Year", IntegerType()),
+        StructField("Gender", StringType()),
+        StructField("age_group", StringType()),
+        StructField("Persons", LongType()),
+    ]
+)
+
 INDICATOR_KEY = ("Country", "Year", "Gender", "age_group")
 
 # Level column of each indicator table.
@@ -85,6 +101,8 @@ QUARANTINE = StructType(
 __all__ = [
     "RAW_EXTRACT",
     "COUNTRY_CODES",
+    "LOCATION_REGIONS",
+    "POPULATION",
     "INDICATOR_KEY",
     "LEVEL_COLUMN",
     "OBESITY",
