@@ -11,7 +11,7 @@ import pytest
 
 from support import assert_same_order, assert_same_rows, data_root, duck, duck_rows, rows_of
 from nutriscope import jobs
-from nutriscope.plans import combined, malnutrition, obesity, prepare, profile, trends
+from nutriscope.plans import combined, history, malnutrition, obesity, people, prepare, profile, series, trends
 
 # job name -> (statement, positions of the columns the job's order is defined on)
 CASES = {
@@ -62,6 +62,12 @@ CASES = {
     "quarantine_raw_rows": (profile.QUARANTINE_RAW_ROWS_SQL, []),
     "revision_counts": (profile.REVISION_COUNTS_SQL, []),
     "out_of_order_revisions": (profile.OUT_OF_ORDER_REVISIONS_SQL, []),
+    "affected_people": (people.AFFECTED_PEOPLE_SQL, []),
+    "complete_yearly_series": (series.COMPLETE_YEARLY_SERIES_SQL, []),
+    "preview_revisions": (history.PREVIEW_REVISIONS_SQL, []),
+    "regional_means_by_time": (combined.REGIONAL_MEANS_BY_TIME_SQL, []),
+    "affected_change_drivers": (people.AFFECTED_CHANGE_DRIVERS_SQL, []),
+    "yearly_inequality": (people.YEARLY_INEQUALITY_SQL, []),
     "prepare_obesity": (prepare.PREPARE_OBESITY_SQL, []),
     "prepare_malnutrition": (prepare.PREPARE_MALNUTRITION_SQL, []),
     "upsert_obesity_revisions": (prepare.UPSERT_OBESITY_REVISIONS_SQL, []),
