@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nutriscope.operators.percentiles import exact_percentiles, few_groups, join_groups
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -168,33 +170,18 @@ def latest_by(
 def distribution_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """n, mean, sample stddev, min, exact median and max of non-NULL ``value`` per key.
 
-    One aggregation: the median's buffer keeps a count per distinct value (not a list
-    of rows) and partial buffers merge across tasks, so a hot group costs memory in
-    its number of distinct values only.
+    The median comes from ``percentiles.exact_percentiles``; a key without values has a NULL one.
     """
-    v = F.col(value)
-    return df.groupBy(*keys).agg(
+    v, few = F.col(value), few_groups(df, keys)
+    summary = df.groupBy(*keys).agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
-        F.median(v).alias("median"),
         F.max(v).alias("max"),
     )
-
-
-def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], value: Column | str, probabilities: dict[str, float]
-) -> DataFrame:
-    """Exact interpolated percentiles of non-NULL ``value`` per key.
-
-    The p-th percentile sits at position (m - 1) * p of the m sorted values, with
-    linear interpolation between neighbours.
-    """
-    v = _col(value)
-    return df.groupBy(*keys).agg(
-        *[F.percentile(v, F.lit(p)).alias(name) for name, p in probabilities.items()]
-    )
+    medians = exact_percentiles(df, keys, value, {"median": 0.5}, few)
+    return join_groups(summary, medians, keys, few, "left").select(*keys, "n", "mean", "stddev", "min", "median", "max")
 
 
 def approx_percentiles(

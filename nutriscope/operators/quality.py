@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutriscope.operators.aggregate import approx_percentiles, exact_percentiles
+from nutriscope.operators.aggregate import approx_percentiles
+from nutriscope.operators.percentiles import exact_percentiles, few_groups, join_groups
 
 
 def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -52,6 +53,7 @@ def iqr_fences(
     valid: tuple[float, float] = (0.0, 100.0),
     approximate: bool = False,
     accuracy: int = 10000,
+    few: bool | None = None,
 ) -> DataFrame:
     """Per group, the quartiles of the in-range values and the 1.5 x IQR fences.
 
@@ -64,7 +66,7 @@ def iqr_fences(
     if approximate:
         q = approx_percentiles(in_rng, by, value, probs, accuracy)
     else:
-        q = exact_percentiles(in_rng, by, value, probs)
+        q = exact_percentiles(in_rng, by, value, probs, few)
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         *by,
@@ -87,14 +89,13 @@ def unusual_reasons(
 
     Rules: out_of_range (value outside ``valid``), width_negative (width below 0) and
     iqr_outlier (an in-range value beyond its group's 1.5 x IQR fences). NULL values
-    break no rule. The fences are one row per group; they are joined back on the
-    group keys (NULL matching NULL) as a shuffle join that adaptive execution turns
-    into a broadcast once it has measured them.
+    break no rule. The fences are one row per group; where the groups are few enough,
+    they are broadcast, so the table itself is not shuffled.
     """
     v, w = F.col(value), F.col(width)
-    fences = iqr_fences(df, by, value, valid, approximate)
-    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_f.{k}")) for k in by]
-    joined = df.alias("_r").join(fences.alias("_f"), cond, "left").select("_r.*", "_f.lower", "_f.upper")
+    few = few_groups(df, by)
+    fences = iqr_fences(df, by, value, valid, approximate, few=few).select(*by, "lower", "upper")
+    joined = join_groups(df, fences, by, few, "left")
     reasons = F.array(
         F.when(v.isNotNull() & ~in_range(v, valid), F.lit("out_of_range")),
         F.when(w < F.lit(0), F.lit("width_negative")),
@@ -110,22 +111,14 @@ def unusual_reasons(
     )
 
 
-def group_medians(
-    df: DataFrame,
-    by: Sequence[str],
-    measures: dict[str, Column],
-) -> DataFrame:
-    """Exact median per group of each measure over the rows its condition keeps.
-
-    ``measures`` maps a measure column to the condition a value must meet to count
-    (for example, being in range).
-    """
-    return df.groupBy(*by).agg(
-        *[
-            F.percentile(F.when(ok, F.col(m)), F.lit(0.5)).alias(f"_median_{m}")
-            for m, ok in measures.items()
-        ]
-    )
+def with_group_medians(df: DataFrame, by: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Add ``_median_<measure>``: the exact median of a measure in the row's group, over the values
+    that meet the measure's condition (for example, being in range); NULL if none does."""
+    few, out = few_groups(df, by), df
+    for measure, ok in measures.items():
+        medians = exact_percentiles(df, by, F.when(ok, F.col(measure)), {f"_median_{measure}": 0.5}, few)
+        out = join_groups(out, medians, by, few, "left")
+    return out
 
 
 def grain_duplicates(df: DataFrame, key: Sequence[str]) -> DataFrame:

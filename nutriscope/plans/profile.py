@@ -12,11 +12,11 @@ from nutriscope.operators.aggregate import approx_percentiles, distribution_summ
 from nutriscope.operators.pairs import broadcast_if_small
 from nutriscope.operators.quality import (
     grain_duplicates as _grain_duplicates,
-    group_medians,
     in_range,
     missing_profile,
     trend_slopes,
     unusual_reasons,
+    with_group_medians,
 )
 from nutriscope.operators.revisions import out_of_order, revision_counts as _revision_counts
 from nutriscope.operators.validate import VALUE_RANGE, with_raw_cell
@@ -116,23 +116,20 @@ def repair_estimates(ob: DataFrame, indicator: str = "obesity") -> DataFrame:
     """
     level = schemas.LEVEL_COLUMN[indicator]
     v, w = F.col("Mean_Estimate"), F.col("CI_Width")
-    by = ["Year", "age_group"]
-    medians = group_medians(
-        ob, by, {"Mean_Estimate": in_range(v, VALUE_RANGE), "CI_Width": w >= 0}
+    joined = with_group_medians(
+        ob, ["Year", "age_group"], {"Mean_Estimate": in_range(v, VALUE_RANGE), "CI_Width": w >= 0}
     )
-    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_m.{k}")) for k in by]
-    joined = ob.alias("_r").join(medians.alias("_m"), cond, "left")
     bad_v = v.isNull() | ~in_range(v, VALUE_RANGE)
     bad_w = w.isNull() | (w < 0)
     repaired = joined.select(
-        F.col("_r.Country").alias("Country"),
-        F.coalesce(F.col("_r.Region"), F.lit("Unknown")).alias("Region"),
-        F.col("_r.Year").alias("Year"),
-        F.col("_r.Gender").alias("Gender"),
-        F.col("_r.age_group").alias("age_group"),
+        "Country",
+        F.coalesce(F.col("Region"), F.lit("Unknown")).alias("Region"),
+        "Year",
+        "Gender",
+        "age_group",
         F.when(bad_v, F.col("_median_Mean_Estimate")).otherwise(v).alias("Mean_Estimate"),
         F.when(bad_w, F.col("_median_CI_Width")).otherwise(w).alias("CI_Width"),
-        F.col(f"_r.{level}").alias("_stored_level"),
+        F.col(level).alias("_stored_level"),
         bad_v.alias("estimate_replaced"),
         bad_w.alias("width_replaced"),
     )
