@@ -17,6 +17,7 @@ record_id, so later extracts and stream batches can be merged into them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,20 +177,20 @@ def write_prepared(
     source = f"{indicator}_raw"
     prepared = prepare_indicator(raw, codes, indicator, keep_revision=True)
     _commit_together(
-        (quarantine_rows(raw, source), quarantine, ()),
-        (prepared, table, ("Year",)),
+        lambda: versioned.commit(quarantine_rows(raw, source), quarantine),
+        lambda: versioned.commit(prepared, table, partition_by=("Year",)),
     )
     return read_prepared(spark, table, indicator)
 
 
-def _commit_together(*commits: tuple[DataFrame, str, tuple[str, ...]]) -> None:
-    """Run independent commits (data frame, table, partition columns) as concurrent jobs.
+def _commit_together(*commits: Callable[[], object]) -> None:
+    """Run independent commits as concurrent jobs.
 
     Each commit is atomic on its own; the call returns once all have succeeded and
     raises the first failure otherwise.
     """
     with ThreadPoolExecutor(max_workers=len(commits)) as pool:
-        futures = [pool.submit(versioned.commit, df, table, "base", parts) for df, table, parts in commits]
+        futures = [pool.submit(commit) for commit in commits]
         for future in futures:
             future.result()
 
@@ -201,11 +202,11 @@ def read_prepared(spark: SparkSession, table: str, indicator: str) -> DataFrame:
     the latest revision per cell, so re-applied batches change nothing. The log is read
     once, so a compaction that ends meanwhile does not mix two states.
     """
-    base, deltas = versioned.current_paths(spark, table)
-    if base is None and not deltas:
+    state = versioned.current_state(spark, table)
+    if not state.folders and not state.deltas:
         raise FileNotFoundError(f"table {table} has no committed version")
-    rows = versioned.read_paths(spark, ([base] if base else []) + deltas, stored_schema(indicator))
-    if deltas:
+    rows = versioned.read_state(spark, state, stored_schema(indicator))
+    if state.deltas:
         rows = latest_stored(rows, indicator)
     return rows.select(*indicator_columns(indicator))
 
@@ -239,15 +240,17 @@ def merge_extract(
 ) -> DataFrame:
     """Prepare a new extract and merge it into the versioned stored ``table``.
 
-    The merged table is committed as a new version only once it is fully written;
-    until then, and if the merge fails, the stored version stays current.
+    Only the years that the extract has are written again; the others keep their files. The
+    merge is committed once it is fully written; until then, and if it fails, the stored version
+    stays current.
     """
     schema = schemas.indicator_schema(schemas.LEVEL_COLUMN[indicator])
     stored = versioned.read_current(spark, table, schema)
-    merged = upsert(stored, prepare_indicator(raw, codes, indicator), indicator)
+    years = versioned.years_of(raw.where(F.col("period").between(*PERIOD_RANGE)).select(F.col("period").alias("Year")))
+    merged = upsert(stored.where(F.col("Year").isin(years)), prepare_indicator(raw, codes, indicator), indicator)
     _commit_together(
-        (quarantine_rows(raw, f"{indicator}_raw"), quarantine, ()),
-        (merged, table, ("Year",)),
+        lambda: versioned.commit(quarantine_rows(raw, f"{indicator}_raw"), quarantine),
+        lambda: versioned.commit_years(merged, table, years, versioned.years_of(stored)),
     )
     return versioned.read_current(spark, table, schema).select(*indicator_columns(indicator))
 

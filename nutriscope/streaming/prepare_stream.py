@@ -8,7 +8,7 @@ source). Every micro-batch is handled in ``foreachBatch``:
 2. the valid rows are reduced to the latest revision per cell (the same plan as
    the batch preparation) and committed to the prepared table as a *delta*
    tagged with the batch number;
-3. every ``compact_every`` batches the merged table is committed as a new base.
+3. every ``compact_every`` batches the deltas are folded into the years they touch.
 
 Reading the table (``plans.prepare.read_prepared``) keeps, per cell, the row with
 the latest (published_at, record_id) over the base and its deltas. The merge is
@@ -30,6 +30,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nutriscope.operators.pairs import broadcast_if_small
@@ -94,14 +95,16 @@ def start_prepare_stream(
 
 
 def compact(spark: SparkSession, table: str, indicator: str) -> None:
-    """Commit the merged current state of ``table`` as a new base (deltas fold in)."""
-    base, deltas = versioned.current_paths(spark, table)
-    if not deltas:
+    """Fold the deltas of ``table`` into its years; those without a delta keep their files."""
+    state = versioned.current_state(spark, table)
+    if not state.deltas:
         return
     schema = prepare.stored_schema(indicator)
-    rows = versioned.read_paths(spark, ([base] if base else []) + deltas, schema)
-    merged = prepare.latest_stored(rows, indicator)
-    versioned.commit(merged.select(*[f.name for f in schema.fields]), table, partition_by=("Year",))
+    years = versioned.years_of(versioned.read_state(spark, versioned.State([], state.deltas), schema))
+    rows = versioned.read_state(spark, state, schema)
+    stored = versioned.years_of(versioned.read_state(spark, state._replace(deltas=[]), schema)) if state.folders else set()
+    merged = prepare.latest_stored(rows.where(F.col("Year").isin(years)), indicator)
+    versioned.commit_years(merged.select(*[f.name for f in schema.fields]), table, years, stored)
 
 
 def run_prepare_stream(

@@ -122,3 +122,56 @@ def test_text_round_trip_keeps_non_ascii_names_and_spaces(spark, scratch, fmt):
     assert_same_rows(rows_of(back), rows_of(ob))
     names = [r[0] for r in rows_of(back.select("Country").distinct())]
     assert any(n != n.strip() for n in names) and any(not n.isascii() for n in names)
+
+
+def test_a_merge_writes_only_the_years_it_touches(spark, scratch):
+    # Made-up table of three years, and an extract for one of them.
+    from nutriscope.plans import prepare
+
+    table = fresh(scratch, "years")
+    rows = [("A", "North", year, "Male", "Adult", 10.0, 1.0, "Low") for year in (2000, 2001, 2002)]
+    stored = spark.createDataFrame([*rows, ("B", None, None, "Male", "Adult", 1.0, 1.0, "Low")], schemas.OBESITY)
+    first = versioned.commit(stored, table, partition_by=("Year",))
+
+    def extract(value, period=2001):
+        row = (1, "A", "North", period, "Male", "18+", value, 1.0, 3.0, None, None, None, None)
+        return spark.createDataFrame([row], schemas.RAW_EXTRACT).withColumns(
+            {c: F.lit("2022-01-01").cast("timestamp") for c in ("published_at", "loaded_at")}
+        )
+
+    def merge(raw):
+        codes = spark.createDataFrame([], schemas.COUNTRY_CODES)
+        merged = prepare.merge_extract(spark, table, raw, codes, "obesity", fresh(scratch, "quarantine"))
+        return sorted((r.Year or 0, r.Mean_Estimate) for r in merged.collect())
+
+    assert merge(extract(26.0)) == [(0, 1.0), (2000, 10.0), (2001, 26.0), (2002, 10.0)]
+    second = versioned.log(spark, table)[-1][2]
+    assert merge(extract(27.0)) == [(0, 1.0), (2000, 10.0), (2001, 27.0), (2002, 10.0)]
+    current = versioned.read_current(spark, table, schemas.OBESITY)
+    folders = {(r.Year, r.path.split("/data/")[1].split("/")[0]) for r in current.select("Year", F.input_file_name().alias("path")).collect()}
+    old = first.rsplit("/", 1)[-1]
+    assert {(None, old), (2000, old), (2002, old)} < folders and len(folders) == 4
+    assert second not in [folder.path for folder in versioned.current_state(spark, table).folders]
+
+    with pytest.raises(Exception):
+        merge(extract(30.0).withColumn("value", F.raise_error(F.lit("unreadable")).cast("double")))
+    assert sorted(r.Mean_Estimate for r in versioned.read_current(spark, table, schemas.OBESITY).collect()) == [1.0, 10.0, 10.0, 27.0]
+
+
+def test_a_stray_year_does_not_leave_the_read_to_one_task(spark):
+    # An in-process Derby database with made-up years, one of them far off.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    years = [*range(1990, 2022)] * 5 + [9999, None]
+    rows = [("A", "North", year, "Male", "Adult", float(i), 1.0, "Low") for i, year in enumerate(years)]
+    jdbc.write_table(spark.createDataFrame(rows, schemas.OBESITY), url, "estimates", properties=props)
+    back = jdbc.read_table(spark, url, "estimates", schemas.OBESITY, "Year", 8, props)
+    assert_same_rows(rows_of(back), rows)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 30
+
+
+def test_ranges_of_equal_rows():
+    assert jdbc.balanced_ranges([(1, 10), (2, 10), (3, 10), (4, 10)], 4) == [2, 3, 4]
+    assert jdbc.balanced_ranges([(1, 1), (2, 100), (3, 1)], 3) == [2, 3]
+    assert jdbc.balanced_ranges([(5, 7)], 8) == jdbc.balanced_ranges([], 8) == []

@@ -129,14 +129,14 @@ def test_read_during_a_compaction_is_merged(spark, run_dirs, monkeypatch):
     for value in (1.0, 2.0):
         raw = spark.createDataFrame([raw_row(int(value), "KEN", 2000, "Female", "18+", value, value, 0)], schemas.RAW_EXTRACT)
         versioned.commit(prepare.prepare_indicator(raw, codes, "obesity", keep_revision=True), run_dirs["table"], "delta")
-    log = versioned.log
+    entries = versioned._entries
 
-    def log_then_compact(*args):
-        found = log(*args)
-        monkeypatch.setattr(versioned, "log", log)
+    def entries_then_compact(*args):
+        found = entries(*args)
+        monkeypatch.setattr(versioned, "_entries", entries)
         prepare_stream.compact(spark, run_dirs["table"], "obesity")
         return found
 
-    monkeypatch.setattr(versioned, "log", log_then_compact)
+    monkeypatch.setattr(versioned, "_entries", entries_then_compact)
     got = prepare.read_prepared(spark, run_dirs["table"], "obesity")
     assert [r.Mean_Estimate for r in got.collect()] == [2.0]
