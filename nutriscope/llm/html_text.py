@@ -2,9 +2,9 @@
 
 The page is cut into blocks at its block-level tags; menus, headers, footers, side bars,
 notices, adverts, forms, scripts, styles and comment sections are left out by their tags
-and class names, unless an element named like layout holds most of the text. The first pass then classifies each block by length, link density and
-stop-word density. In the second, undecided short blocks take the label of the nearest
-decided neighbours.
+and class names, unless such an element holds most of the page's text. The first pass classifies
+each block by length, link density and stop-word density. In the second, undecided short blocks
+take the label of the nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -33,7 +33,12 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_BY_NAME = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
-_LEFT_OUT_TAGS = frozenset("nav header footer aside form button select menu dialog head".split())
+_LEFT_OUT_TAGS = frozenset("nav header footer aside form button select menu dialog".split())
+_STORY_TAGS = frozenset("article main".split())
+# Of the tags that are left out, those that often hold more than they should: a form around a page, an open menu.
+_HOLDING_TAGS = frozenset("form nav menu".split())
+# Often left open; a new one closes the last.
+_LOOSE_TAGS = frozenset("p li b i dt dd option tr td th".split())
 # A class name counts as a whole: "site-header" is a header, "has-sidebar" is no side bar.
 _ASIDES = re.compile(
     r"ads?|advert\w*|promo\w*|sponsor\w*|cookies?|consent|newsletter|subscribe|signup|login|comments?|commentlist|"
@@ -49,6 +54,14 @@ _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)",
 _ROLES = frozenset(("navigation", "complementary", "contentinfo", "search", "dialog"))
 
 
+class Block(NamedTuple):
+    """A piece of text, the share of its characters in links, and the left-out elements around it."""
+
+    text: str
+    link_density: float
+    around: tuple[int, ...] = ()
+
+
 class BlockRules(NamedTuple):
     """Limits of the first pass."""
 
@@ -61,7 +74,7 @@ class BlockRules(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def _named(attributes: str) -> str | None:
-    """What the names say of an element: "aside" is no main text, "layout" only if the page has other text.
+    """What the names say of an element: "aside" for adverts, comments and the like, "layout" for the page's frame.
 
     An id often repeats a heading, such as "discussion" or "search", so words that may be a topic
     count in classes only.
@@ -83,37 +96,44 @@ def _named(attributes: str) -> str | None:
     return out
 
 
-def _left_out(tag: str, attributes: str) -> str | None:
+def _left_out(tag: str, attributes: str, in_story: bool) -> str | None:
     """"aside", "layout" or None, as in ``_named``; headings and the page's own frame never go by name."""
-    if tag in _LEFT_OUT_TAGS:
-        return "aside"
+    if tag in _LEFT_OUT_TAGS and not (tag == "header" and in_story):
+        return "layout"
     if tag in _NEVER_BY_NAME or "=" not in attributes:
         return None
     return _named(attributes)
 
 
-def blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
-    """(text, share of its characters in links, layout elements around it) of each block.
+def blocks(page: str) -> tuple[list[Block], set[int]]:
+    """The page's blocks, and which left-out elements may hold the main text after all.
 
-    Parts that are never main text are left out. Layout elements are numbered in the page's order.
+    Elements that are left out are numbered in the page's order. Forms, menus and those named like
+    layout may hold the main text, as a form around a whole page does. Footers, adverts, comments and the
+    like may only if there is a main heading or an article in them. Links in an article are part of it,
+    so they don't count.
     """
-    found: list[tuple[str, float, tuple[int, ...]]] = []
+    found: list[Block] = []
     parts: list[str] = []
     linked = at = links = count = 0
-    skip: list[str] = []  # open tags from the outermost one that is left out
-    layout: list[tuple[str, int]] = []  # open tags from the outermost layout element; others than those have number 0
+    opened: list[tuple[str, int]] = []  # tags; with the number of a left-out element, -1 for a story, else 0
+    holders: set[int] = set()
+
+    def in_story() -> bool:
+        return next((n for _, n in reversed(opened) if n), 0) < 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append((text, min(1.0, linked / len(text)), tuple(n for _, n in layout if n)))
+            density = 0.0 if in_story() else min(1.0, linked / len(text))
+            found.append(Block(text, density, tuple(n for _, n in opened if n > 0)))
         parts.clear()
         linked = 0
 
     def take(piece: str) -> None:
         nonlocal linked
-        if piece and not skip:
+        if piece:
             piece = html.unescape(piece)
             parts.append(piece)
             linked += len(piece.strip()) if links else 0
@@ -125,72 +145,75 @@ def blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
         if not name:
             continue
         closing = bool(tag[2])
-        if skip:
-            if closing and name in skip:
-                while skip.pop() != name:
-                    pass
-            elif not closing and name not in _VOID and name not in ("p", "li", "b", "i"):
-                skip.append(name)
-            continue
         if name == "a":
             links = 0 if closing else 1
         if name not in _INLINE:
             close()
             links = 0
         if closing:
-            if any(name == open_tag for open_tag, _ in layout):
-                last = max(i for i, (open_tag, _) in enumerate(layout) if open_tag == name)
-                if any(n for _, n in layout[last:]):
+            last = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
+            if last is not None:
+                if any(n for _, n in opened[last:]):
                     close()
-                del layout[last:]
+                del opened[last:]
         elif name not in _VOID:
-            why = _left_out(name, tag[4])
+            why, number = _left_out(name, tag[4], in_story()), 0
             if why:
                 close()
-            if why == "aside":
-                skip.append(name)
-            elif why == "layout":
                 count += 1
-                layout.append((name, count))
-            elif layout and name not in ("p", "li", "b", "i"):
-                layout.append((name, 0))
+                number = count
+                if why == "layout" and (name in _HOLDING_TAGS or name not in _LEFT_OUT_TAGS):
+                    holders.add(number)
+            elif name in _STORY_TAGS or name == "h1":
+                if _named(tag[4]) != "aside":
+                    holders.update(n for _, n in opened)
+                    number = -(name != "h1")
+            if number or name not in _LOOSE_TAGS:
+                opened.append((name, number))
     take(page[at:])
     close()
-    return found
+    return found, holders
 
 
-def _without_layout(found: list[tuple[str, float, tuple[int, ...]]], rules: BlockRules) -> list[tuple[str, float]]:
-    """The blocks outside layout elements; one that holds most of the page's main text is no layout."""
-    if any(around for _, _, around in found):
+def _without_left_out(found: list[Block], holders: set[int], rules: BlockRules) -> list[Block]:
+    """The blocks outside left-out elements; of those that may hold the main text, one with most of it counts."""
+    if any(block.around for block in found):
         held: Counter[int] = Counter()
         total = 0
-        for (text, _, around), keep in zip(found, label([x[:2] for x in found], rules), strict=True):
-            if keep:
-                total += len(text)
-                held.update(dict.fromkeys(around, len(text)))
-        found = [x for x in found if all(2 * held[n] > total for n in x[2])]
-    return [x[:2] for x in found]
-
+        for block, sure in zip(found, _decided(found, rules), strict=True):
+            if sure is not False:
+                total += len(block.text)
+            if sure:
+                held.update(dict.fromkeys(block.around, len(block.text)))
+        found = [block for block in found if all(n in holders and 2 * held[n] > total for n in block.around)]
+    return found
 
-def label(found: list[tuple[str, float]], rules: BlockRules = BlockRules()) -> list[bool]:
-    """Whether each block is main text.
 
-    First pass: mostly links, or long without stop words: no; long enough with stop words:
-    yes. Second pass: the rest follows its nearest decided neighbours, and is text where
-    they disagree or there are none.
-    """
-    first: list[bool | None] = []
-    for text, link_density in found:
+def _decided(found: list[Block], rules: BlockRules) -> list[bool | None]:
+    """First pass: whether a block is main text, None where its own text does not tell."""
+    out: list[bool | None] = []
+    for text, link_density, _ in found:
         words = text.lower().split()
         density = sum(w.strip(".,;:!?") in _STOP_WORDS for w in words) / len(words)
         if link_density > rules.most_link_density:
-            first.append(False)
+            out.append(False)
         elif len(text) < rules.short:
-            first.append(None)
+            out.append(None)
         elif density >= rules.high_stop_words or density >= rules.low_stop_words and len(text) < rules.long:
-            first.append(True)
+            out.append(True)
         else:
-            first.append(True if density >= rules.low_stop_words else None)
+            out.append(True if density >= rules.low_stop_words else None)
+    return out
+
+
+def label(found: list[Block], rules: BlockRules = BlockRules()) -> list[bool]:
+    """Whether each block is main text.
+
+    First pass: mostly links, or long without stop words: no; long enough with stop words:
+    yes. Second pass: the rest follows its nearest decided neighbours, and is text where
+    they disagree or there are none.
+    """
+    first = _decided(found, rules)
     before, after = [None] * len(first), [None] * len(first)
     for out, order in ((before, range(len(first))), (after, reversed(range(len(first))))):
         near = None
@@ -201,8 +224,8 @@ def label(found: list[tuple[str, float]], rules: BlockRules = BlockRules()) -> l
 
 def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page, its blocks joined by one space."""
-    found = _without_layout(blocks(page or ""), rules)
-    return " ".join(text for (text, _), keep in zip(found, label(found, rules), strict=True) if keep)
+    found = _without_left_out(*blocks(page or ""), rules)
+    return " ".join(block.text for block, keep in zip(found, label(found, rules), strict=True) if keep)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", rules: BlockRules = BlockRules()) -> DataFrame:
