@@ -22,6 +22,10 @@ STOP_WORDS = (
 ).split()
 
 
+# A letter that none of these languages has, with the rest of its word.
+_OTHER_LETTERS = r"[\p{L}&&[^A-Za-z\u00AA\u00BA\u00C0-\u00FF\u0152\u0153\u0178\u1E9E]][^\x20\x09-\x0D]*"
+
+
 class Rule(NamedTuple):
     """Keeps texts whose measure lies within the limits; None leaves a side open."""
 
@@ -35,7 +39,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", 2.0, 20.0),
     Rule("symbol_ratio", "n_symbols", "n_words", None, 0.25),
-    Rule("stop_word_ratio", "n_stop_words", "n_words", 0.02, None),
+    Rule("stop_word_ratio", "n_stop_words", "n_listed_words", 0.02, None),
     Rule("duplicate_line_ratio", "dup_line_chars", "line_chars", None, 0.3),
     Rule("capital_run_ratio", "n_capital_runs", "n_words", None, 0.4),
 )
@@ -51,6 +55,8 @@ def measure(documents: DataFrame, text_column: str = "text", window: int = 8) ->
       weighs little beside a long paragraph
     - n_repeat_words: words in windows of ``window`` words found twice or more in the text
     - n_stop_words, n_capital_runs: function words, and runs of two or more capitals A-Z
+    - n_listed_words: n_words, but 0 where most words have letters unknown to the languages whose
+      function words are listed, such as Cyrillic ones
 
     A NULL or empty text has 0 in all of them. Existing columns of these names are replaced.
     """
@@ -111,6 +117,7 @@ def measure(documents: DataFrame, text_column: str = "text", window: int = 8) ->
         "n_repeat_words": F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_capital_runs": F.regexp_count(text, F.lit("[A-Z]{2,}")),
+        "n_listed_words": F.when(2 * F.regexp_count(text, F.lit(_OTHER_LETTERS)) <= F.size(words), F.size(words)).otherwise(0),
     }
     return out.withColumns({name: value.cast("long") for name, value in measures.items()}).drop(
         text, words, hashes, lines, ordered, starts, "__word_hashes"
