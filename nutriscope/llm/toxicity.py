@@ -75,19 +75,47 @@ def _surprise(found: np.ndarray, size: int, rate: np.ndarray) -> np.ndarray:
     return found * np.log(np.maximum(found, 1) / (size * rate)) + rest * np.log(np.maximum(rest, 1) / np.maximum(size * (1 - rate), 1e-9))
 
 
-def fit(positives: list[Features], unlabelled: list[Features], prior: float, settings: Learning = Learning()) -> Classifier:
-    """Train on the features of toxic and of unlabelled texts; ``prior`` is the toxic share of all texts."""
+def toxic_share(positives: list[Features], unlabelled: list[Features]) -> float:
+    """The share of toxic texts among the unlabelled ones, as seen by the words that tell most.
+
+    Texts are ranked by the features they have that toxic ones have far more often. High up there
+    are only toxic texts, so if these are s times as common there among the known toxic texts, the
+    unlabelled hold 1/s of them. The median over several ranks counts. Every second toxic text
+    chooses the features, and the others are ranked. 1 if nothing tells.
+    """
+    names, contrast = _telling(positives[::2], unlabelled)
+    if not len(names) or len(positives) < 2:
+        return 1.0
+
+    def ranks(rows: list[Features]) -> np.ndarray:
+        return np.array([contrast[np.searchsorted(names, ids[np.isin(ids, names)])].sum() for ids, _ in rows])
+
+    toxic, others = ranks(positives[1::2]), ranks(unlabelled)
+    limits = np.quantile(toxic, np.linspace(0.1, 0.8, 15))
+    return float(np.median([min(1.0, (others >= limit).mean() / (toxic >= limit).mean()) for limit in limits]))
+
+
+def _telling(positives: list[Features], unlabelled: list[Features]) -> tuple[np.ndarray, np.ndarray]:
+    """Features that toxic texts have more often, by far more than chance, and by how much.
+
+    The measure is the signed root of the likelihood ratio, which also finds the few words of a
+    language with few examples.
+    """
     n, m = max(1, len(positives)), max(1, len(unlabelled))
     none = np.zeros(0, dtype=np.uint32)
     seen, p = np.unique(np.concatenate([none, *(ids for ids, _ in positives)]), return_counts=True)
     seen, p = seen[p > 2], p[p > 2]
     others = np.sort(np.concatenate([none, *(ids for ids, _ in unlabelled)]))
     u = np.searchsorted(others, seen, side="right") - np.searchsorted(others, seen)
-    # Features that toxic texts have more often, by far more than chance: the signed root of the
-    # likelihood ratio, which also finds the few words of a language with few examples.
     contrast = np.sign(p / n - u / m) * np.sqrt(2 * (_surprise(p, n, (p + u) / (n + m)) + _surprise(u, m, (p + u) / (n + m))).clip(min=0))
-    best = np.argsort(-contrast, kind="stable")[: settings.features]
-    names = np.sort(seen[best][contrast[best] > 4])
+    return seen[contrast > 4], contrast[contrast > 4]
+
+
+def fit(positives: list[Features], unlabelled: list[Features], prior: float, settings: Learning = Learning()) -> Classifier:
+    """Train on the features of toxic and of unlabelled texts; ``prior`` is the toxic share of all texts."""
+    n, m = max(1, len(positives)), max(1, len(unlabelled))
+    names, contrast = _telling(positives, unlabelled)
+    names = np.sort(names[np.argsort(-contrast, kind="stable")[: settings.features]])
     if not len(names):
         return Classifier({}, float(np.log(prior / (1 - prior))))
 
@@ -126,16 +154,19 @@ def fit(positives: list[Features], unlabelled: list[Features], prior: float, set
     return Classifier(dict(zip(names.tolist(), w.tolist(), strict=True)), float(bias))
 
 
-def learn(documents: DataFrame, labels: DataFrame, settings: Learning = Learning()) -> Classifier:
+def learn(
+    documents: DataFrame, labels: DataFrame, settings: Learning = Learning(), prior: float | None = None
+) -> Classifier:
     """Train from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Used are at most ``positives`` toxic documents and ``unlabelled`` others, chosen by a hash of
-    the id; the class prior is the toxic share of all labelled ones. No label of a clean text
-    is used besides. Without a toxic example every text scores the prior, or 0.
+    the id. The class prior is ``prior`` where given, else the toxic share of all labelled ones. Where
+    only toxic texts are labelled, it comes from the unlabelled texts (see ``toxic_share``). No label of
+    a clean text is used besides. Without a toxic example every text scores
+    the prior, or 0.
     """
     toxic = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     count, positive = toxic.agg(F.count("*"), F.sum("toxic")).first()
-    prior = min(0.5, max(1e-4, (positive or 0) / max(1, count)))
     order = F.xxhash64("doc_id")
     texts = texts_of(documents)
 
@@ -149,7 +180,11 @@ def learn(documents: DataFrame, labels: DataFrame, settings: Learning = Learning
         ]
 
     positives = sample(toxic.where("toxic = 1"), settings.positives)
-    return fit(positives, sample(documents.where("doc_id IS NOT NULL"), settings.unlabelled), prior, settings)
+    unlabelled = sample(documents.where("doc_id IS NOT NULL"), settings.unlabelled)
+    if prior is None:
+        prior = (positive or 0) / max(1, count)
+        prior = toxic_share(positives, unlabelled) if prior == 1 else prior
+    return fit(positives, unlabelled, min(0.5, max(1e-4, prior)), settings)
 
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

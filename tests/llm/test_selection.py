@@ -45,6 +45,13 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_stop_words_are_not_asked_of_other_alphabets(spark):
+    russian = "Дом на холме был продан весной, и его новые владельцы приехали с севера страны вместе с детьми. "
+    rows = [(1, russian + "В саду растут старые яблони, а осенью там много яблок и груш."), (2, "qwx zvy prt " * 3 + " ".join(f"w{i}x" for i in range(30)))]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in judged} == {1: True, 2: False}
+
+
 def test_a_short_line_said_twice_does_not_reject_a_long_text(spark):
     line = "The house on the hill was sold in the spring, and the new owners of it are from the north of the country."
     rows = [(1, f"On houses\n{line}\nOn houses"), (2, f"On houses\n{line}\n{line}\nThe end of it")]
@@ -75,6 +82,21 @@ def test_toxicity_on_texts_that_were_not_learned_from(spark):
     assert toxicity.score(docs, none).where("predicted = 1").count() == 0
 
 
+def test_toxic_labels_alone_leave_clean_texts_alone(spark):
+    # Made-up texts as above; a tenth is toxic, and no clean text has a label.
+    rng = random.Random(8)
+    plain = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join([*(rng.choice(plain) for _ in range(40)), *(f"vile{rng.randrange(9)}" for _ in range(4 * (i % 10 == 0)))])) for i in range(3000)]
+    rows += rows[:50]  # repeated rows
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, ids string, score int")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 3000, 20)], "doc_id long, toxic int")
+    got = toxicity.score(docs, toxicity.learn(docs, labels)).collect()
+    assert len(got) == len(rows)
+    clean = [r.predicted for r in got if r.doc_id % 10]
+    toxic = [r.predicted for r in got if r.doc_id % 10 == 0]
+    assert sum(clean) <= 0.05 * len(clean) and sum(toxic) >= 0.9 * len(toxic)
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body>
 <header><a href="/">Home</a></header><nav><ul><li>Menu<li>More</ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>On apples &amp; pears</h1><p>The apple is the fruit of a tree, and it is eaten in <b>many</b> parts of the world.
@@ -105,6 +127,37 @@ def test_names_of_layout_do_not_hide_the_text():
         assert html_text.main_text(f'<p>{text} {text}</p><div class="{name}"><p>{text}</p></div>') == f"{text} {text}"
 
 
+def test_no_element_around_the_article_hides_it():
+    story = "The apple is the fruit of a tree, and it is eaten in many parts of the world by all who like it."
+    rest = '<nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy it now, it is the best of all!</div>'
+    comments = f'<section class="comments"><article class="comment"><p>{story} {story} {story}</p></article></section>'
+    article = f"<article><h1>On apples</h1><p>{story}</p></article>"
+    for around in ('<form action="/">{}</form>', '<div class="page comments">{}</div>', '<div class="subscribe-page">{}</div>'):
+        page = "<html><head><meta charset=utf-8><body>" + around.format(rest + article) + "<footer>The end of it</footer>"
+        assert html_text.main_text(page) == f"On apples {story}", around
+    assert html_text.main_text(f"<form><div>{rest}<p>{story}</p></div></form>") == story
+    assert html_text.main_text(f'<nav><a href="/">Home</a><a href="/x">More</a>{article}') == f"On apples {story}"
+    assert html_text.main_text(f'<div><nav><a href="/">Home</a></div>{article}') == f"On apples {story}"
+    assert html_text.main_text(article + comments) == f"On apples {story}"
+
+
+def test_headings_and_links_of_the_article_stay():
+    story = "The apple is the fruit of a tree, and it is eaten in many parts of the world by all who like it."
+    page = (
+        f'<header><a href="/">Site</a></header><article><header><h1>On apples</h1></header><p>{story}</p>'
+        f'<h2><a href="#s">Sources</a></h2><ul><li><a href="/a">A book of apples</a><li><a href="/b">Trees</a></ul></article>'
+    )
+    assert html_text.main_text(page) == f"On apples {story} Sources A book of apples Trees"
+
+
+def test_a_very_long_page_and_an_old_text_column(spark):
+    story = "The apple is the fruit of a tree, and it is eaten in the world. "
+    page = "<body>" + f"<div><p>{story}</p></div>" * 20_000
+    rows = [(1, page, "old")]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
+    assert [r.text for r in got] == [(story * 20_000).strip()]
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8))
