@@ -117,7 +117,10 @@ def measure(documents: DataFrame, text_column: str = "text", window: int = 8) ->
         "n_repeat_words": F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_capital_runs": F.regexp_count(text, F.lit("[A-Z]{2,}")),
-        "n_listed_words": F.when(2 * F.regexp_count(text, F.lit(_OTHER_LETTERS)) <= F.size(words), F.size(words)).otherwise(0),
+        # Few texts have a character beyond U+00FF, so few are searched for other letters.
+        "n_listed_words": F.when(
+            F.col(text).rlike(r"[^\x00-\xFF]") & (2 * F.regexp_count(text, F.lit(_OTHER_LETTERS)) > F.size(words)), 0
+        ).otherwise(F.size(words)),
     }
     return out.withColumns({name: value.cast("long") for name, value in measures.items()}).drop(
         text, words, hashes, lines, ordered, starts, "__word_hashes"
