@@ -2,16 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriscope.llm.storage import materialize
 
 
+_MOST_NODES = 500_000
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the same nodes as a task's own: each node and the smallest one it is tied to.
+
+    A task starts anew after half a million nodes, so its memory does not follow its edges.
+    """
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        top = node
+        while (above := parent.setdefault(top, top)) != top:
+            top = above
+        while (above := parent[node]) != top:
+            parent[node], node = top, above
+        return top
+
+    def found() -> pa.RecordBatch:
+        nodes = [node for node in parent if parent[node] != node]
+        roots = [root(node) for node in nodes]
+        parent.clear()
+        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())], names=["a", "b"])
+
+    for batch in batches:
+        for a, b in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            a, b = root(a), root(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        if len(parent) > _MOST_NODES:
+            yield found()
+    yield found()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of ``edges`` (a, b: long); the component is its smallest node.
 
-    Alternates two steps until nothing changes: every node's larger neighbours, then its
+    Tasks first join what their own edges connect. Then two steps alternate until nothing changes: every node's larger neighbours, then its
     smaller ones, are tied to the smallest node around it. Each step is an aggregation and a
     join, so no neighbourhood is gathered in one place, and the number of steps grows with
     the logarithm of the graph. Edges with a NULL end are ignored.
@@ -19,7 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    edges = materialize(edges.where("a > b").distinct(), "components")
+    edges = edges.where("a > b").mapInArrow(_joined, "a long, b long")
+    edges = materialize(edges.distinct(), "components")
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

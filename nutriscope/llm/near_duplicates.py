@@ -175,6 +175,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
         texts.mapInArrow(index, "doc_id long, n_shingles long, node long, n_words long, entries array<bigint>"),
         "shingle-sets",
     )
+    shared.destroy()
     named = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     linked = connected_components(_compare(texts, named, similarity))
     nodes = (
