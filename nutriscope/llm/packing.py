@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriscope.llm.storage import materialize
-from nutriscope.llm.texts import chunks, mix, texts_of
+from nutriscope.llm.texts import chunks, hand_back_memory, mix, texts_of
 from nutriscope.llm.tokens import encoder
 
 _K1, _B = 1.2, 0.75
@@ -48,6 +48,8 @@ def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(found, pa.binary()), pa.array(places, pa.int64())], names=["doc_id", "ids", "place"]
             )
+        own.known.clear()  # laying out the ids needs the memory
+        hand_back_memory()
 
     return texts_of(documents).mapInArrow(encode, "doc_id long, ids binary, place long")
 
@@ -152,6 +154,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 4
             yield writer.rows()
         writer.finish()
         yield writer.rows()
+        hand_back_memory()
 
     # Like texts meet in one shard; the id splits large groups of copies.
     dealt = tokens.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")

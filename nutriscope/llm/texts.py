@@ -6,6 +6,7 @@ U+0009 to U+000D, which is how ``bytes.split`` cuts UTF-8.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
@@ -32,7 +33,8 @@ def chunks(
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """(ids, texts) in pieces of about ``max_bytes``, so that memory does not follow the batch size.
 
-    One text may be longer than that; it then forms a piece of its own.
+    One text may be longer than that; it then forms a piece of its own. At the end, the worker hands
+    back what it no longer uses, as it stays for later tasks of any kind.
     """
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
@@ -43,6 +45,15 @@ def chunks(
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield ids.slice(start, stop - start), texts.slice(start, stop - start).to_pylist()
             start = stop
+    hand_back_memory()
+
+
+def hand_back_memory() -> None:
+    """Return freed memory to the system, where the C library can (glibc)."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def lower_ascii(text: bytes, special: Iterable[str]) -> bytes:

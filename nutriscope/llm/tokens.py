@@ -21,14 +21,14 @@ _OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
 )
 _SPACED_WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+$")
-_MOST_PIECES = 1_000_000
+_MOST_PIECES = 300_000
 
 
 class PieceEncoder:
     """Encodes texts through a memory of pieces.
 
     ``spaces`` tells whether white space counts (byte-level vocabularies) or is dropped
-    by the tokenizer. The memory is emptied when it reaches a million pieces.
+    by the tokenizer. The memory is emptied when it reaches 300,000 pieces, some 100 MB.
     """
 
     def __init__(self, path: str, spaces: bool):
