@@ -16,6 +16,8 @@ TABLE_SCHEMAS = {
     "obesity_raw": schemas.RAW_EXTRACT,
     "malnutrition_raw": schemas.RAW_EXTRACT,
     "country_codes": schemas.COUNTRY_CODES,
+    "location_regions": schemas.LOCATION_REGIONS,
+    "population": schemas.POPULATION,
 }
 
 JOBS = sorted(

@@ -98,3 +98,11 @@ def test_hierarchy_totals_and_segments_with_nulls(spark):
     assert seg[("g", "m1")] == (None, 0.0, None)
     assert seg[("g", "m2")] == (2.0, 0.0, 2.0)
     assert seg[("h", "m2")] == (None, 1.0, None)
+
+
+def test_white_space_of_every_kind_is_removed_from_codes(spark):
+    from nutriscope.functions.codes import age_group_label, strip_space
+
+    df = spark.createDataFrame([("18 +", "\t Africa "), ("5  – 19", " North  Africa ")], "age string, region string")
+    got = df.select(age_group_label("age"), strip_space("region")).collect()
+    assert [tuple(r) for r in got] == [("Adult", "Africa"), ("Child", "North  Africa")]
