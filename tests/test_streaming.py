@@ -140,3 +140,21 @@ def test_read_during_a_compaction_is_merged(spark, run_dirs, monkeypatch):
     monkeypatch.setattr(versioned, "_entries", entries_then_compact)
     got = prepare.read_prepared(spark, run_dirs["table"], "obesity")
     assert [r.Mean_Estimate for r in got.collect()] == [2.0]
+
+
+def test_alerts_do_not_depend_on_the_batches(spark, run_dirs):
+    from nutriscope.plans import history
+    from nutriscope.streaming.alert_stream import run_alert_stream
+
+    raw = files.read_raw(spark, str(data_root() / "odd"), "obesity_raw")
+    codes = files.read_codes(spark, str(data_root() / "odd"))
+    args = (spark, run_dirs["source"], codes, "obesity", run_dirs["table"], run_dirs["checkpoint"])
+    halves = raw.randomSplit([0.5, 0.5], seed=1)  # in no order at all
+    for half in halves:
+        half.repartition(2).write.mode("append").parquet(run_dirs["source"])
+        alerts = run_alert_stream(*args, max_files_per_trigger=1)
+    halves[0].write.mode("append").parquet(run_dirs["source"])  # delivered once more
+    expected = rows_of(history.level_changes(history.estimate_history(raw, codes, "obesity")))
+    assert_same_rows(rows_of(alerts), expected)
+    assert_same_rows(rows_of(run_alert_stream(*args)), expected)
+    assert len(expected) > 100
