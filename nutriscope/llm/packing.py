@@ -24,6 +24,7 @@ from nutriscope.llm.tokens import encoder
 _K1, _B = 1.2, 0.75
 _QUERY_TERMS = 24
 _SHARD_DOCUMENTS = 4096
+_MOST_PIECES = 300_000
 _SHARD_TOKENS = 4_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -48,7 +49,8 @@ def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(found, pa.binary()), pa.array(places, pa.int64())], names=["doc_id", "ids", "place"]
             )
-        own.known.clear()  # laying out the ids needs the memory
+        if len(own.known) > _MOST_PIECES:  # laying out the ids needs the memory
+            own.known.clear()
         hand_back_memory()
 
     return texts_of(documents).mapInArrow(encode, "doc_id long, ids binary, place long")
