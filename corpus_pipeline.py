@@ -15,7 +15,8 @@ from nutriscope.llm.storage import materialize
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # measures don't replace columns of their names
+    return quality_rules.judge(rows).where("kept").select("row.*")
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +49,12 @@ def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing left go."""
-    cut = passages.remove_duplicate_spans(docs).where("n_removed < n_words")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    others = F.struct(F.lit(None).alias(""), *(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")))
+    cut = passages.remove_duplicate_spans(docs.select("doc_id", "text", others.alias("others")))
+    columns = {c: F.col("others").getField(c) for c in docs.columns} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.where("n_removed < n_words").select(*(column.alias(name) for name, column in columns.items()))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
