@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from nutriscope.plans import (
     combined,
+    estimates,
     history,
     malnutrition,
     obesity,
@@ -488,6 +489,10 @@ def complete_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.complete_yearly_series(_cells(spark, data_dir))
 
 
+def estimate_missing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.estimate_missing_groups(_cells(spark, data_dir))
+
+
 def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.trend_breaks(_cells(spark, data_dir))
 
