@@ -21,6 +21,7 @@ from nutriscope.llm.repeats import bucket_count, shared_hashes, slices
 from nutriscope.llm.texts import chunks, gram_hashes, long_lists, texts_of, word_hashes
 
 _ANCHOR = 5
+_WINDOWS_EACH = 500_000
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,30 +56,36 @@ def duplicate_spans(documents: DataFrame, window: int = 13) -> DataFrame:
 
     shared = documents.sparkSession.sparkContext.broadcast(shared_hashes(texts, anchor_sets, buckets))
 
+    def by_block(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, docs, places = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(hashes, kind="stable")
+        cut = slices(hashes[order], buckets)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.arange(buckets)),
+                long_lists(hashes[order], cut),
+                long_lists(docs[order], cut),
+                pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(places[order], pa.int32())),
+            ],
+            names=["bucket", "hashes", "docs", "places"],
+        ).filter(pa.array(np.diff(cut) > 0))
+
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per block of the reference: the windows, their documents and places."""
+        """A row for each block of the reference that windows fall into: the windows, their documents and places."""
+        parts, total = [], 0
         for ids, found in chunks(batches):
             words, starts = word_hashes(found)
-            parts = []
             for doc, a, b in zip(np.asarray(ids).tolist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
                 kinds, which = anchors(words[a:b], window)
                 if len(kinds) and (may := shared.value.has(kinds)).any():
                     at = np.flatnonzero(may[which])
                     parts.append((gram_hashes(words[a:b], window)[at], np.full(len(at), doc), at))
-            if not parts:
-                continue
-            hashes, docs, places = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.argsort(hashes, kind="stable")
-            cut = slices(hashes[order], buckets)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(buckets)),
-                    long_lists(hashes[order], cut),
-                    long_lists(docs[order], cut),
-                    pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(places[order], pa.int32())),
-                ],
-                names=["bucket", "hashes", "docs", "places"],
-            )
+                    total += len(at)
+            if total >= _WINDOWS_EACH:
+                yield by_block(parts)
+                parts, total = [], 0
+        if parts:
+            yield by_block(parts)
 
     def answer(rows: pa.Table) -> pa.Table:
         """The windows that an earlier document has, per document."""

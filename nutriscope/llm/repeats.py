@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nutriscope.llm.texts import chunks, long_lists
 
 FILTER_BITS = 27
+_HASHES_EACH = 1_000_000
 
 
 def bucket_count(texts: DataFrame, bytes_each: int = 16 << 20) -> int:
@@ -50,24 +51,33 @@ def shared_hashes(
 ) -> SharedHashes:
     """The filter over all ``texts`` (doc_id, text); ``hashes_of`` gives distinct hashes per text.
 
-    Each task first merges what its documents share, then sends one row per bucket.
+    Each task first merges what its documents share, about a million hashes at a time, then sends
+    a row for each bucket that holds any.
     """
 
+    def merged(parts: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
+        hashes.sort()
+        first = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+        once = hashes[first]
+        many = np.unique(hashes[~first])
+        starts = slices(once, buckets)
+        filled = pa.array(np.diff(starts) > 0)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(buckets)), long_lists(once, starts), long_lists(many, slices(many, buckets))],
+            names=["bucket", "once", "many"],
+        ).filter(filled)
+
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, total = [], 0
         for _, found in chunks(batches):
-            hashes = np.concatenate([np.zeros(0, np.uint64), *hashes_of(found)])
-            hashes.sort()
-            first = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
-            once = hashes[first]
-            many = np.unique(hashes[~first])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(buckets)),
-                    long_lists(once, slices(once, buckets)),
-                    long_lists(many, slices(many, buckets)),
-                ],
-                names=["bucket", "once", "many"],
-            )
+            for hashes in hashes_of(found):
+                parts.append(hashes)
+                total += len(hashes)
+            if total >= _HASHES_EACH:
+                yield merged(parts)
+                parts, total = [], 0
+        yield merged(parts)
 
     share = 1 << FILTER_BITS
     width = max(8, share // buckets)
@@ -89,7 +99,7 @@ def shared_hashes(
         texts.mapInArrow(merge, "bucket long, once array<bigint>, many array<bigint>")
         .groupBy("bucket")
         .applyInArrow(mark, "start long, bits binary")
-        .toLocalIterator()
+        .collect()  # all bits of the filter, whatever the corpus
     )
     out = np.zeros(share // 8, dtype=np.uint8)
     for row in rows:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -13,6 +14,8 @@ from nutriscope.llm import near_duplicates as module
 from nutriscope.llm.components import connected_components
 from nutriscope.llm.near_duplicates import Similarity, near_duplicates
 from nutriscope.llm.passages import duplicate_spans, remove_duplicate_spans
+from nutriscope.llm.repeats import shared_hashes
+from nutriscope.llm.texts import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -97,3 +100,17 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_shared_hashes_send_rows_in_proportion_to_the_hashes(spark, monkeypatch):
+    hashes = [np.unique(mix(np.array([i, i + 1, 5000 + i // 50], np.uint64))) for i in range(0, 400, 2)]
+    texts = spark.createDataFrame([(i, str(i).encode()) for i in range(200)], "doc_id long, text binary").repartition(4)
+    sent = []
+    grouped = type(texts).groupBy
+    monkeypatch.setattr(type(texts), "groupBy", lambda df, *keys: sent.append(df.count()) or grouped(df, *keys))
+    found = shared_hashes(texts, lambda some: (hashes[int(text)] for text in some), 1 << 16)
+    assert sum(sent) <= 600  # every bucket of every task would be 262,144
+    every = np.concatenate(hashes)
+    once, counts = np.unique(every, return_counts=True)
+    assert found.has(once[counts > 1]).all()
+    assert not found.has(once[counts == 1]).any()
