@@ -1,12 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Candidates come from token-combination prefixes. The tokens are shingle hashes in one
-global order: first the rare ones, found in no other document, then the others by hash.
-Two sets that are similar enough differ in few tokens, so they agree on a token, or a
-combination of tokens, of their prefixes. Rare tokens count towards the prefix but need no
+global order: first the rare ones, found in no other document, then the others by hash, with
+those found in many documents last. Two sets that are similar enough differ in few tokens, so
+they agree on a token, or a combination of tokens, of their prefixes. Rare tokens count towards the prefix but need no
 posting, as nothing can match them. For the others the prefix is extended, and pairs of
 tokens are indexed, which tie far fewer unrelated documents together than single tokens
-do. Short sets are indexed by single tokens.
+do. Only very short sets are indexed by single tokens.
 
 Documents that share an index entry, directly or through others, form a family. A small
 family is compared whole. Of a large one, a few blocks of documents are compared with all
@@ -30,7 +30,8 @@ from nutriscope.llm.repeats import SharedHashes, bucket_count, shared_hashes
 from nutriscope.llm.storage import materialize
 from nutriscope.llm.texts import chunks, gram_hashes, mix, texts_of, word_hashes
 
-_SHORT = 64
+_SHORT = 16
+_WHOLE_LEVEL = 8  # sets of up to 255 shingles
 _BLOCK_WORDS = 500_000
 _BLOCK_SETS = 512
 _BROADCAST_ROWS = 500_000
@@ -57,24 +58,34 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))]))[0].view(np.int64))
 
 
-def _counted(tokens: np.ndarray) -> np.ndarray:
-    """A quarter of all tokens, the same in every document: enough to tell documents apart."""
-    return tokens[(tokens & np.uint64(3)) == 0]
+def _levels(size: int, percent: int) -> range:
+    """Classes of size under which a set is indexed; two sets over the limit have at least one in common."""
+    return range((percent * size // 100).bit_length(), (-(-100 * size // percent)).bit_length() + 1)
+
+
+def _quarter(tokens: np.ndarray) -> np.ndarray:
+    """Marks a quarter of all tokens, the same in every document."""
+    return (tokens & np.uint64(3)) == 0
+
+
+def _counted(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """The tokens whose documents are counted: all of a small set, of others enough to tell documents apart."""
+    return tokens if _levels(len(tokens), percent)[0] <= _WHOLE_LEVEL else tokens[_quarter(tokens)]
 
 
 def index_entries(tokens: np.ndarray, shared: SharedHashes, percent: int) -> np.ndarray:
     """The index entries of one set; two sets over the limit have at least one in common."""
     size = len(tokens)
     spare = size - -(-percent * size // 100)  # so many tokens may be missing from a similar set
-    counted = (tokens & np.uint64(3)) == 0
-    rare = counted & ~shared.has(tokens)
-    missing = spare + 1 - int(rare.sum())
-    if missing <= 0:
-        return tokens[:0]
-    others = tokens[~rare]
+    alone, often = ~shared.has(tokens), shared.often(tokens)
     out = []
-    levels = {(percent * size // 100).bit_length(), size.bit_length(), (-(-100 * size // percent)).bit_length()}
-    for level in range(min(levels), max(levels) + 1):
+    for level in _levels(size, percent):
+        rare = alone if level <= _WHOLE_LEVEL else alone & _quarter(tokens)
+        missing = spare + 1 - int(rare.sum())
+        if missing <= 0:
+            continue
+        # Tokens found in many documents come last, so that they seldom tie documents together.
+        others = np.concatenate([tokens[~rare & ~often], tokens[~rare & often]])
         if 1 << level <= _SHORT:
             out.append(others[:missing])
             continue
@@ -151,7 +162,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     texts = texts_of(documents)
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(
-        shared_hashes(texts, lambda found: map(_counted, shingle_sets(found, size)), bucket_count(texts))
+        shared_hashes(texts, lambda found: (_counted(tokens, percent) for tokens in shingle_sets(found, size)), bucket_count(texts))
     )
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from nutriscope.llm.texts import chunks, long_lists
 
 FILTER_BITS = 27
+OFTEN_BITS = 24
+OFTEN = 8
 _HASHES_EACH = 1_000_000
 
 
@@ -36,14 +38,29 @@ class SharedHashes:
 
     A hash outside the filter occurs in one document only. One inside may do so too, the more
     often the larger the corpus; callers verify. The size is fixed, whatever the corpus.
+
+    A second, coarser filter tells which hashes are found in ``OFTEN`` documents or more.
     """
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, bits: np.ndarray, often_bits: np.ndarray):
+        self.bits, self.often_bits = bits, often_bits
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes >> np.uint64(64 - FILTER_BITS)
-        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return _is_set(self.bits, hashes, FILTER_BITS)
+
+    def often(self, hashes: np.ndarray) -> np.ndarray:
+        return _is_set(self.often_bits, hashes, OFTEN_BITS)
+
+
+def _is_set(filter_bits: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    at = hashes >> np.uint64(64 - size)
+    return (filter_bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """How many equal hashes stand before each one; ``hashes`` are sorted."""
+    new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    return np.arange(len(hashes)) - np.repeat(new, np.diff(np.append(new, len(hashes))))
 
 
 def shared_hashes(
@@ -52,15 +69,16 @@ def shared_hashes(
     """The filter over all ``texts`` (doc_id, text); ``hashes_of`` gives distinct hashes per text.
 
     Each task first merges what its documents share, about a million hashes at a time, then sends
-    a row for each bucket that holds any.
+    a row for each bucket that holds any: every hash once, and again for each further document up
+    to ``OFTEN``.
     """
 
     def merged(parts: list[np.ndarray]) -> pa.RecordBatch:
         hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
         hashes.sort()
-        first = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
-        once = hashes[first]
-        many = np.unique(hashes[~first])
+        place = _places(hashes)
+        once = hashes[place == 0]
+        many = hashes[(place > 0) & (place < OFTEN)]
         starts = slices(once, buckets)
         filled = pa.array(np.diff(starts) > 0)
         return pa.RecordBatch.from_arrays(
@@ -79,30 +97,34 @@ def shared_hashes(
                 parts, total = [], 0
         yield merged(parts)
 
-    share = 1 << FILTER_BITS
-    width = max(8, share // buckets)
+    def marked(hashes: np.ndarray, bucket: int, size: int) -> tuple[int, bytes]:
+        """The bucket's part of a filter, and at which byte it starts."""
+        share = 1 << size
+        start = bucket * share // buckets // 8 * 8
+        bits = np.zeros(max(8, share // buckets), dtype=np.uint8)
+        bits[top_bits(hashes, size) - start] = 1
+        return start // 8, np.packbits(bits, bitorder="little").tobytes()
 
     def mark(rows: pa.Table) -> pa.Table:
-        once = np.concatenate([np.zeros(0, np.int64), *(np.asarray(c.flatten()) for c in rows.column("once").chunks)])
-        many = np.concatenate([np.zeros(0, np.int64), *(np.asarray(c.flatten()) for c in rows.column("many").chunks)])
-        once.sort()
-        hashes = np.concatenate([once[1:][once[1:] == once[:-1]], many]).view(np.uint64)
-        at = top_bits(hashes, FILTER_BITS)
-        start = int(rows.column("bucket")[0].as_py()) * share // buckets // 8 * 8
-        bits = np.zeros(width, dtype=np.uint8)
-        bits[at - start] = 1
-        return pa.table(
-            {"start": pa.array([start // 8]), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])}
-        )
+        lists = [np.asarray(c.flatten()) for name in ("once", "many") for c in rows.column(name).chunks]
+        hashes = np.concatenate([np.zeros(0, np.int64), *lists]).view(np.uint64)
+        hashes.sort()
+        place, bucket = _places(hashes), int(rows.column("bucket")[0].as_py())
+        start, bits = marked(hashes[place == 1], bucket, FILTER_BITS)
+        often_start, often_bits = marked(hashes[place == OFTEN - 1], bucket, OFTEN_BITS)
+        return pa.table({"start": [start], "bits": [bits], "often_start": [often_start], "often_bits": [often_bits]})
 
     rows = (
         texts.mapInArrow(merge, "bucket long, once array<bigint>, many array<bigint>")
         .groupBy("bucket")
-        .applyInArrow(mark, "start long, bits binary")
-        .collect()  # all bits of the filter, whatever the corpus
+        .applyInArrow(mark, "start long, bits binary, often_start long, often_bits binary")
+        .collect()  # all bits of both filters, whatever the corpus
     )
-    out = np.zeros(share // 8, dtype=np.uint8)
-    for row in rows:
-        part = np.frombuffer(row.bits, dtype=np.uint8)
-        out[row.start : row.start + len(part)] |= part
-    return SharedHashes(out)
+    filters = []
+    for size, start, bits in ((FILTER_BITS, "start", "bits"), (OFTEN_BITS, "often_start", "often_bits")):
+        out = np.zeros((1 << size) // 8, dtype=np.uint8)
+        for row in rows:
+            part = np.frombuffer(row[bits], dtype=np.uint8)
+            out[row[start] : row[start] + len(part)] |= part
+        filters.append(out)
+    return SharedHashes(*filters)

@@ -68,6 +68,19 @@ def test_a_large_family_is_not_copied_for_each_of_its_blocks(spark, monkeypatch)
     assert sum(sent) < 10 * len(rows)  # every two blocks would take 40 rows for each document
 
 
+def test_short_texts_made_of_common_phrases_are_not_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(5)) for i in range(40)]
+    texts = [" ".join(rng.sample(phrases, 6)) for _ in range(400)]
+    texts.append(texts[7] + " end")
+    sent = []
+    verified = module._verified
+    monkeypatch.setattr(module, "_verified", lambda t, placed, s: sent.append(placed.count()) or verified(t, placed, s))
+    got = near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), Similarity(3, 90))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {**{i: i for i in range(400)}, 400: 7}
+    assert sum(sent) < 100  # with the phrases alone in common, most texts would be compared
+
+
 def test_distinct_documents_without_an_id_or_with_a_shared_one(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
     rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, c), (None, d), (None, d)]
@@ -114,3 +127,5 @@ def test_shared_hashes_send_rows_in_proportion_to_the_hashes(spark, monkeypatch)
     once, counts = np.unique(every, return_counts=True)
     assert found.has(once[counts > 1]).all()
     assert not found.has(once[counts == 1]).any()
+    assert found.often(once[counts >= 8]).all()
+    assert not found.often(once[counts < 8]).any()
