@@ -24,7 +24,6 @@ from nutriscope.llm.tokens import encoder
 _K1, _B = 1.2, 0.75
 _QUERY_TERMS = 24
 _SHARD_DOCUMENTS = 4096
-_MOST_PIECES = 300_000
 _SHARD_TOKENS = 4_000_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -49,9 +48,6 @@ def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(found, pa.binary()), pa.array(places, pa.int64())], names=["doc_id", "ids", "place"]
             )
-        if len(own.known) > _MOST_PIECES:  # laying out the ids needs the memory
-            own.known.clear()
-        hand_back_memory()
 
     return texts_of(documents).mapInArrow(encode, "doc_id long, ids binary, place long")
 
@@ -60,12 +56,13 @@ def document_frequencies(tokens: DataFrame, dtype: np.dtype, size: int) -> tuple
     """Number of documents, and for each of the vocabulary's ``size`` ids how many hold it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(size + 1, dtype=np.int64)
+        held, last = np.zeros(size + 1, dtype=np.int64), np.zeros(size, dtype=np.int64)
         for batch in batches:
             for blob in batch.column(0).to_pylist():
-                seen = np.zeros(size, dtype=bool)
-                seen[np.frombuffer(blob, dtype)] = True
-                held[np.flatnonzero(seen)] += 1
+                ids = np.frombuffer(blob, dtype)
+                places = np.arange(len(ids))
+                last[ids] = places
+                held[ids[last[ids] == places]] += 1  # each id once, at its last place
             held[size] += batch.num_rows
         at = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[at])], names=["id", "n"])

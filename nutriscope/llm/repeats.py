@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriscope.llm.texts import chunks, long_lists
+from nutriscope.llm.texts import chunks
 
 FILTER_BITS = 27
 OFTEN_BITS = 24
@@ -27,6 +27,23 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _lists(hashes: np.ndarray, buckets: int) -> pa.ListArray:
+    """The sorted hashes of each bucket, as the 32 bits that follow those of the bucket.
+
+    A bucket holds a few million hashes, so few different ones become equal, whatever the corpus.
+    """
+    values = (hashes << np.uint64(buckets.bit_length() - 1)) >> np.uint64(32)
+    return pa.ListArray.from_arrays(
+        pa.array(slices(hashes, buckets), pa.int32()), pa.array(values.astype(np.uint32).view(np.int32))
+    )
+
+
+def _whole(values: np.ndarray, bucket: int, buckets: int) -> np.ndarray:
+    """Hashes from what ``_lists`` keeps of them; the bits after that are 0."""
+    bits = buckets.bit_length() - 1
+    return (values.view(np.uint32).astype(np.uint64) << np.uint64(32 - bits)) | np.uint64(bucket << (64 - bits))
+
+
 def slices(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket starts in sorted hashes: buckets are equal ranges of the hash."""
     bits = buckets.bit_length() - 1
@@ -79,10 +96,9 @@ def shared_hashes(
         place = _places(hashes)
         once = hashes[place == 0]
         many = hashes[(place > 0) & (place < OFTEN)]
-        starts = slices(once, buckets)
-        filled = pa.array(np.diff(starts) > 0)
+        filled = pa.array(np.diff(slices(once, buckets)) > 0)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(buckets)), long_lists(once, starts), long_lists(many, slices(many, buckets))],
+            [pa.array(np.arange(buckets)), _lists(once, buckets), _lists(many, buckets)],
             names=["bucket", "once", "many"],
         ).filter(filled)
 
@@ -107,15 +123,16 @@ def shared_hashes(
 
     def mark(rows: pa.Table) -> pa.Table:
         lists = [np.asarray(c.flatten()) for name in ("once", "many") for c in rows.column(name).chunks]
-        hashes = np.concatenate([np.zeros(0, np.int64), *lists]).view(np.uint64)
+        bucket = int(rows.column("bucket")[0].as_py())
+        hashes = _whole(np.concatenate([np.zeros(0, np.int32), *lists]), bucket, buckets)
         hashes.sort()
-        place, bucket = _places(hashes), int(rows.column("bucket")[0].as_py())
+        place = _places(hashes)
         start, bits = marked(hashes[place == 1], bucket, FILTER_BITS)
         often_start, often_bits = marked(hashes[place == OFTEN - 1], bucket, OFTEN_BITS)
         return pa.table({"start": [start], "bits": [bits], "often_start": [often_start], "often_bits": [often_bits]})
 
     rows = (
-        texts.mapInArrow(merge, "bucket long, once array<bigint>, many array<bigint>")
+        texts.mapInArrow(merge, "bucket long, once array<int>, many array<int>")
         .groupBy("bucket")
         .applyInArrow(mark, "start long, bits binary, often_start long, often_bits binary")
         .collect()  # all bits of both filters, whatever the corpus

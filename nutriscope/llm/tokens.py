@@ -21,14 +21,16 @@ _OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
 )
 _SPACED_WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+$")
-_MOST_PIECES = 1_000_000
+_MOST_PIECES = 500_000
+_WORDS_EACH = 4096
 
 
 class PieceEncoder:
     """Encodes texts through a memory of pieces.
 
     ``spaces`` tells whether white space counts (byte-level vocabularies) or is dropped
-    by the tokenizer. The memory is emptied when it reaches a million pieces.
+    by the tokenizer. Beyond half a million pieces, the memory keeps those of the latest texts only:
+    frequent pieces are among them, and the others would seldom be asked for again.
     """
 
     def __init__(self, path: str, spaces: bool):
@@ -65,6 +67,9 @@ class PieceEncoder:
         plain: set[bytes] = set()
         marked, others = [], []
         for piece in pieces:
+            if piece.isalpha() and not self.spaces:  # ASCII letters alone, as most
+                plain.add(piece)
+                continue
             stem = piece[:-1]
             if piece[-1:] in b".,!?;:" and self._is_word(stem):
                 marked.append(piece)
@@ -74,15 +79,8 @@ class PieceEncoder:
             else:
                 others.append(piece)
         todo = [p for p in plain if p not in self.known]
-        if todo:
-            joined = (b"" if self.spaces else b" ").join(todo).decode()
-            found = self.words.encode(joined, add_special_tokens=False)
-            units = np.array(found.word_ids, dtype=np.int64)
-            ends = np.searchsorted(units, np.arange(len(todo)), side="right") * self.dtype.itemsize
-            ids, start = np.array(found.ids, self.dtype).tobytes(), 0
-            for piece, end in zip(todo, ends.tolist(), strict=True):
-                self.known[piece] = ids[start:end]
-                start = end
+        for low in range(0, len(todo), _WORDS_EACH):  # the tokenizer's results take far more room than the ids
+            self._learn_words(todo[low : low + _WORDS_EACH])
         self._learn_others(others)
         for piece in marked:
             mark = piece[-1:]
@@ -90,6 +88,17 @@ class PieceEncoder:
                 self.known[mark] = self._whole(mark.decode())
             self.known[piece] = self.known[piece[:-1]] + self.known[mark]
 
+    def _learn_words(self, pieces: list[bytes]) -> None:
+        """Encode pieces of letters alone in one call."""
+        joined = (b"" if self.spaces else b" ").join(pieces).decode()
+        found = self.words.encode(joined, add_special_tokens=False)
+        units = np.array(found.word_ids, dtype=np.int64)
+        ends = np.searchsorted(units, np.arange(len(pieces)), side="right") * self.dtype.itemsize
+        ids, start = np.array(found.ids, self.dtype).tobytes(), 0
+        for piece, end in zip(pieces, ends.tolist(), strict=True):
+            self.known[piece] = ids[start:end]
+            start = end
+
     def _learn_others(self, pieces: list[bytes]) -> None:
         """Encode any pieces: where white space is dropped, many in one call with U+0000 between them."""
         alone = [piece for piece in pieces if self.spaces or b"\0" in piece]
@@ -122,9 +131,10 @@ class PieceEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned integers of ``dtype``."""
         cut = [self.pieces(text) for text in texts]
+        wanted = set().union(*cut)
         if len(self.known) > _MOST_PIECES:
-            self.known.clear()
-        missing = {piece for piece in set().union(*cut) if piece not in self.known}
+            self.known = {piece: self.known[piece] for piece in wanted if piece in self.known}
+        missing = {piece for piece in wanted if piece not in self.known}
         if missing:
             self.learn(missing)
         known = self.known.__getitem__

@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from nutriscope.llm import near_duplicates as module
+from nutriscope.llm import repeats
 from nutriscope.llm.components import connected_components
 from nutriscope.llm.near_duplicates import Similarity, near_duplicates
 from nutriscope.llm.passages import duplicate_spans, remove_duplicate_spans
@@ -129,3 +130,12 @@ def test_shared_hashes_send_rows_in_proportion_to_the_hashes(spark, monkeypatch)
     assert not found.has(once[counts == 1]).any()
     assert found.often(once[counts >= 8]).all()
     assert not found.often(once[counts < 8]).any()
+
+
+def test_shared_hashes_take_four_bytes_each():
+    hashes = np.unique(mix(np.arange(10_000, dtype=np.uint64)))
+    lists = repeats._lists(hashes, 64)
+    assert lists.values.nbytes == 4 * len(hashes)
+    again = [repeats._whole(np.asarray(part.values), bucket, 64) for bucket, part in enumerate(lists)]
+    kept = np.uint64(64 - 38)  # the bucket's 6 bits and 32 more
+    assert (np.concatenate(again) == hashes >> kept << kept).all()

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from nutriscope.llm import packing, pair_bpe, token_counts, token_files
+from nutriscope.llm import packing, pair_bpe, token_counts, token_files, tokens
 from nutriscope.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
 from nutriscope.llm.storage import shared_folder
 
@@ -80,3 +80,16 @@ def test_packing_keeps_every_id_once_and_pads_nothing(documents, rows, no_docume
             assert [k for p in sorted(pieces[i]) for k in p[3]] == [*x, 2]
     assert sum(r.length for r in got) == sum(len(x) + 1 for x in ids)
     assert packing.pack(no_documents, tokenizer_file(WORD_VOCABULARY), end_id=2).count() == 0
+
+
+def test_a_full_memory_keeps_the_pieces_of_the_latest_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_PIECES", 10)
+    own = tokens.PieceEncoder(tokenizer_file(WORD_VOCABULARY), False)
+    learned = Counter()
+    learn = own.learn
+    monkeypatch.setattr(own, "learn", lambda pieces: learned.update(pieces) or learn(pieces))
+    texts = [f"the cat, {' '.join(chr(97 + i) * n for n in range(1, 9))}" for i in range(20)]
+    for text, ids in zip(texts, _ids(WORD_VOCABULARY, texts), strict=True):
+        assert np.frombuffer(own.encode([text.encode()])[0], own.dtype).tolist() == ids
+        assert len(own.known) < 30
+    assert learned[b"the"] == 1
