@@ -138,7 +138,8 @@ def affected_change_drivers(series: DataFrame, regions: DataFrame, population: D
     ``series`` has an estimate for every year of each series (see ``series.complete_yearly_series``).
     ``change`` is the sum over locations with estimates and persons in both years. ``by_population``
     is the part that more or fewer people explain at the mean prevalence of both years,
-    ``by_prevalence`` the part that prevalence explains at the mean number of people.
+    ``by_prevalence`` the part that prevalence explains at the mean number of people. Sums are decimal,
+    so that the order of the rows never decides how a half is rounded.
     """
     one = ["indicator", "code", "Gender", "age_group"]
     known = series.select(*one, "Year", F.col("Mean_Estimate").alias("p1")).join(
@@ -152,11 +153,15 @@ def affected_change_drivers(series: DataFrame, regions: DataFrame, population: D
         .join(lookup, "code", "left")
     )
     p0, p1, n0, n1 = (F.col(c).cast("double") for c in ("p0", "p1", "n0", "n1"))
+
+    def total(part: Column) -> Column:
+        return F.round(F.sum(part.cast("decimal(38,10)")), 6).cast("double")
+
     return steps.groupBy("indicator", "Region", "Gender", "age_group", "Year").agg(
         F.count("*").alias("locations"),
-        F.round(F.sum((n1 * p1 - n0 * p0) / 100), 6).alias("change"),
-        F.round(F.sum((n1 - n0) * (p0 + p1) / 200), 6).alias("by_population"),
-        F.round(F.sum((p1 - p0) * (n0 + n1) / 200), 6).alias("by_prevalence"),
+        total((n1 * p1 - n0 * p0) / 100).alias("change"),
+        total((n1 - n0) * (p0 + p1) / 200).alias("by_population"),
+        total((p1 - p0) * (n0 + n1) / 200).alias("by_prevalence"),
     )
 
 
@@ -167,9 +172,9 @@ k AS (SELECT s.indicator, s.code, s.Gender, s.age_group, s.Year, s.Mean_Estimate
       FROM ({COMPLETE_YEARLY_SERIES_SQL}) s
       JOIN n ON n.code = s.code AND n.Year = s.Year AND n.Gender = s.Gender AND n.age_group = s.age_group)
 SELECT b.indicator, r.region AS Region, b.Gender, b.age_group, b.Year, COUNT(*) AS locations,
-       round(SUM((b.n * b.p - a.n * a.p) / 100), 6) AS change,
-       round(SUM((b.n - a.n) * (a.p + b.p) / 200), 6) AS by_population,
-       round(SUM((b.p - a.p) * (a.n + b.n) / 200), 6) AS by_prevalence
+       round(SUM(CAST((b.n * b.p - a.n * a.p) / 100 AS DECIMAL(38, 10))), 6)::DOUBLE AS change,
+       round(SUM(CAST((b.n - a.n) * (a.p + b.p) / 200 AS DECIMAL(38, 10))), 6)::DOUBLE AS by_population,
+       round(SUM(CAST((b.p - a.p) * (a.n + b.n) / 200 AS DECIMAL(38, 10))), 6)::DOUBLE AS by_prevalence
 FROM k a JOIN k b ON b.indicator = a.indicator AND b.code = a.code AND b.Gender = a.Gender
                  AND b.age_group = a.age_group AND b.Year = a.Year + 1
 LEFT JOIN location_regions r ON r.code = b.code
