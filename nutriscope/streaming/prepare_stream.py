@@ -62,21 +62,16 @@ def start_prepare_stream(
     lookup = broadcast_if_small(codes.select("code", "name"))
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            candidates = prepare.prepare_indicator(batch, lookup, indicator, keep_revision=True)
-            # The two commits read the same cached batch and run as concurrent jobs.
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                done = [
-                    pool.submit(
-                        versioned.commit, prepare.quarantine_rows(batch, source), quarantine, "delta", (), batch_id
-                    ),
-                    pool.submit(versioned.commit, candidates, table, "delta", ("Year",), batch_id),
-                ]
-                for future in done:
-                    future.result()
-        finally:
-            batch.unpersist()
+        candidates = prepare.prepare_indicator(batch, lookup, indicator, keep_revision=True)
+        # The two commits run as concurrent jobs. Each reads the batch's files: rows held in memory
+        # take many times their room, so a task would read that much more.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [
+                pool.submit(versioned.commit, prepare.quarantine_rows(batch, source), quarantine, "delta", (), batch_id),
+                pool.submit(versioned.commit, candidates, table, "delta", ("Year",), batch_id),
+            ]
+            for future in done:
+                future.result()
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, table, indicator)
         if after_batch is not None:

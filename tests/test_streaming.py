@@ -158,3 +158,18 @@ def test_alerts_do_not_depend_on_the_batches(spark, run_dirs):
     assert_same_rows(rows_of(alerts), expected)
     assert_same_rows(rows_of(run_alert_stream(*args)), expected)
     assert len(expected) > 100
+
+
+def test_batches_are_read_from_their_files(spark, run_dirs, monkeypatch):
+    plans, commit = [], versioned.commit
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(df, *args)
+
+    monkeypatch.setattr(versioned, "commit", noted)
+    arrive(spark, ARRIVALS[0], run_dirs["source"])
+    codes = spark.createDataFrame(CODES, schemas.COUNTRY_CODES)
+    run_prepare_stream(spark, run_dirs["source"], codes, "obesity", run_dirs["table"], run_dirs["quarantine"],
+                       run_dirs["checkpoint"])
+    assert len(plans) == 2 and not [plan for plan in plans if "InMemoryTableScan" in plan]
