@@ -160,7 +160,8 @@ def test_alerts_do_not_depend_on_the_batches(spark, run_dirs):
     assert len(expected) > 100
 
 
-def test_batches_are_read_from_their_files(spark, run_dirs, monkeypatch):
+@pytest.mark.parametrize("indicator", ["obesity", "malnutrition"])
+def test_batches_are_read_from_their_files(spark, run_dirs, monkeypatch, indicator):
     plans, commit = [], versioned.commit
 
     def noted(df, *args):
@@ -170,6 +171,6 @@ def test_batches_are_read_from_their_files(spark, run_dirs, monkeypatch):
     monkeypatch.setattr(versioned, "commit", noted)
     arrive(spark, ARRIVALS[0], run_dirs["source"])
     codes = spark.createDataFrame(CODES, schemas.COUNTRY_CODES)
-    run_prepare_stream(spark, run_dirs["source"], codes, "obesity", run_dirs["table"], run_dirs["quarantine"],
+    run_prepare_stream(spark, run_dirs["source"], codes, indicator, run_dirs["table"], run_dirs["quarantine"],
                        run_dirs["checkpoint"])
     assert len(plans) == 2 and not [plan for plan in plans if "InMemoryTableScan" in plan]
