@@ -77,9 +77,13 @@ def trend_breaks(cells: DataFrame) -> DataFrame:
     All fits follow from running sums over a series, taken from its first year to keep them small.
     With t the time, x the estimate and b = max(t - bend, 0), the sums that b needs come from those
     over the years after the bend.
+
+    All windows share one order, which also serves the grouping: each task sorts its rows once, while
+    they have few columns.
     """
-    series = Window.partitionBy(*SERIES)
-    after = series.orderBy("Year").rowsBetween(1, Window.unboundedFollowing)
+    by_year = Window.partitionBy(*SERIES, "Country").orderBy("Year")  # a code has one Country
+    series = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = by_year.rowsBetween(1, Window.unboundedFollowing)
     rows = cells.where("Mean_Estimate IS NOT NULL").select(*SERIES, "Country", "Year", "Mean_Estimate")
     rows = rows.withColumn("n", F.count("*").over(series)).where("n >= 5")
     # Time and estimates from the series' own means: squares then lose no digits.
@@ -92,7 +96,7 @@ def trend_breaks(cells: DataFrame) -> DataFrame:
         {name: F.sum(value).over(series) for name, value in sums.items()}
         | {
             "k": F.count("*").over(after),
-            "place": F.row_number().over(series.orderBy("Year")),
+            "place": F.row_number().over(by_year),
             **{
                 f"after_{name}": F.coalesce(F.sum(value).over(after), F.lit(0.0))
                 for name, value in (sums | {"t": t, "x": x}).items()

@@ -124,3 +124,10 @@ def test_trend_breaks_equal_direct_fits(spark):
     for row, other in zip(sorted(got), sorted(expected), strict=True):
         assert row[:6] == other[:6]
         assert row[6:] == pytest.approx(other[6:], abs=2e-6)
+
+
+def test_trend_breaks_sort_once(spark):
+    rows = [("obesity", "a", "A", None, 2000, "Both", "Adult", 1.0)]
+    cells = spark.createDataFrame(_cells(spark, rows).collect(), _cells(spark, rows).schema)
+    plan = series.trend_breaks(cells)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Sort [" in line]) == 1
