@@ -143,9 +143,14 @@ def regional_estimate_pairs(
 
 
 def order_pairs(pairs: DataFrame) -> DataFrame:
-    """Sort regional pairs by region; the estimates follow as tie-breakers so that the
-    sort's range partitions stay balanced although there are only a few regions."""
-    return pairs.orderBy("Region", "obesity_estimate", "malnutrition_estimate")
+    """Sort regional pairs by region.
+
+    Ranges of the estimates divide a region among tasks, which stay balanced although there are
+    only a few regions. Within a task only regions are compared: nearly all rows are equal there,
+    so one pass puts them in order.
+    """
+    dealt = pairs.repartitionByRange("Region", "obesity_estimate", "malnutrition_estimate")
+    return dealt.sortWithinPartitions("Region")
 
 
 REGIONAL_ESTIMATE_PAIRS_SQL = """

@@ -103,6 +103,12 @@ def test_regional_pairs_ignore_year(ob, mal):
     assert [r[0] for r in got] == ["Africa"] * 16 + ["Americas"] * 4
 
 
+def test_regional_pairs_compare_regions_only(ob, mal):
+    plan = combined.order_pairs(combined.regional_estimate_pairs(ob, mal, ordered=False))
+    top = next(line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line)
+    assert "Region" in top and "estimate" not in top
+
+
 def test_diverging_ignores_later_malnutrition_year(ob, mal):
     got = rows_of(combined.diverging_countries(ob, mal))
     assert got == [("A", 18.0, 44.0, 16.0, 8.0)]
