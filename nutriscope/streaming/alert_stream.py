@@ -36,7 +36,7 @@ def start_record_stream(
 def level_alerts(spark: SparkSession, table: str, codes: DataFrame, indicator: str) -> DataFrame:
     """Every revision among the streamed records that moved an estimate into another level band."""
     records = versioned.read_current(spark, table, schemas.RAW_EXTRACT, with_deltas=True)
-    return history.level_changes(history.estimate_history(records, codes, indicator))
+    return history.level_changes(history.estimate_history(records, codes, indicator, ends=False))
 
 
 def run_alert_stream(

@@ -82,3 +82,11 @@ def test_records_are_sent_to_their_time_bucket_once(spark):
     # Only these exchanges carry the whole records: their estimates have not been taken away yet.
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert exchanges and not [line for line in exchanges if "low#" in line.split("ENSURE")[0]]
+
+
+def test_history_without_ends_has_the_same_versions(spark):
+    data_dir = str(data_root() / "odd")
+    raw, codes = files.read_raw(spark, data_dir, "obesity_raw"), files.read_codes(spark, data_dir)
+    whole, begun = (history.estimate_history(raw, codes, "obesity", ends=ends) for ends in (True, False))
+    assert begun.columns == [c for c in whole.columns if c != "valid_to"]
+    assert_same_rows(rows_of(begun), rows_of(whole.drop("valid_to")))
