@@ -39,12 +39,9 @@ def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_file, False)
         end = np.array([end_id], own.dtype).tobytes()
-        for ids, texts in chunks(batches):
+        for ids, texts in chunks(batches, 8 << 20):  # the more text at once, the fewer words are looked up again
             found = [blob + end for blob in own.encode(texts)]
-            places = []
-            for blob in found:
-                x = np.frombuffer(blob, own.dtype).astype(np.uint64)
-                places.append(int(mix((x[:-1] << np.uint64(32)) + x[1:]).min() >> np.uint64(1)) if len(x) > 1 else 0)
+            places = _places(found, own.dtype)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(found, pa.binary()), pa.array(places, pa.int64())], names=["doc_id", "ids", "place"]
             )
@@ -52,6 +49,17 @@ def tokenized(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
     return texts_of(documents).mapInArrow(encode, "doc_id long, ids binary, place long")
 
 
+def _places(docs: list[bytes], dtype: np.dtype) -> np.ndarray:
+    """Each document's smallest hash among pairs of neighbouring ids; 0 for a single id."""
+    sizes = np.array([len(blob) for blob in docs]) // dtype.itemsize
+    ids = np.frombuffer(b"".join(docs), dtype).astype(np.uint64)
+    hashes = mix((ids << np.uint64(32)) + np.append(ids[1:], np.uint64(0)))
+    ends = np.cumsum(sizes)
+    hashes[ends - 1] = np.iinfo(np.uint64).max  # no pair reaches into the next document
+    places = np.minimum.reduceat(hashes, ends - sizes) >> np.uint64(1)
+    return np.where(sizes > 1, places, 0).astype(np.int64)
+
+
 def document_frequencies(tokens: DataFrame, dtype: np.dtype, size: int) -> tuple[int, np.ndarray]:
     """Number of documents, and for each of the vocabulary's ``size`` ids how many hold it."""
 

@@ -52,7 +52,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
             store.open_output_stream(f"{root}/{name}.docs") as docs,
         ):
             offsets.write(np.zeros(1, "<i8").tobytes())
-            for ids, texts in chunks(batches):
+            for ids, texts in chunks(batches, 8 << 20):  # the more text at once, the fewer words are looked up again
                 found = own.encode(texts)
                 for blob in found:
                     tokens.write(blob)

@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from nutriscope.llm.texts import lower_ascii
 
@@ -21,16 +24,19 @@ _OTHER_SPACE = re.compile(
     "[" + "".join(map(chr, (*range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))) + "]"
 )
 _SPACED_WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+$")
+_MARKS = ".,!?;:#$%&*"  # a run of these after a letter is a unit of its own
+_BEYOND_LATIN = "[\u0130\u0250-\U0010ffff]"
 _MOST_PIECES = 500_000
-_WORDS_EACH = 4096
+_WORDS_EACH = 512
 
 
 class PieceEncoder:
     """Encodes texts through a memory of pieces.
 
     ``spaces`` tells whether white space counts (byte-level vocabularies) or is dropped
-    by the tokenizer. Beyond half a million pieces, the memory keeps those of the latest texts only:
-    frequent pieces are among them, and the others would seldom be asked for again.
+    by the tokenizer. Where it is dropped, the marks at the end of a word are a piece of their own.
+    The memory has two halves of a quarter of a million pieces. When one is full, the older one
+    goes, without the pieces that were asked for since.
     """
 
     def __init__(self, path: str, spaces: bool):
@@ -46,17 +52,21 @@ class PieceEncoder:
                 pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
             ]
         )
+        if not spaces:
+            self.words.normalizer = normalizers.Sequence([])  # its words come in lower case
         self.spaces = spaces
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.nul = np.frombuffer(self._whole("\0"), self.dtype)[-1]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def pieces(self, text: bytes) -> list[bytes]:
-        return _SPACED_WORD.findall(text) if self.spaces else lower_ascii(text, self.special).split()
+        """The pieces of a text whose white space counts."""
+        return _SPACED_WORD.findall(text)
 
     def learn(self, pieces: set[bytes]) -> None:
         """Encode pieces that are not known yet.
@@ -64,12 +74,9 @@ class PieceEncoder:
         Pieces of letters alone are one unit to the tokenizer, so many go into one call.
         A last punctuation mark after a letter is a unit of its own.
         """
-        plain: set[bytes] = set()
+        plain = set() if self.spaces else {piece for piece in pieces if piece.isalpha()}  # ASCII letters alone, as most
         marked, others = [], []
-        for piece in pieces:
-            if piece.isalpha() and not self.spaces:  # ASCII letters alone, as most
-                plain.add(piece)
-                continue
+        for piece in pieces - plain:
             stem = piece[:-1]
             if piece[-1:] in b".,!?;:" and self._is_word(stem):
                 marked.append(piece)
@@ -90,7 +97,7 @@ class PieceEncoder:
 
     def _learn_words(self, pieces: list[bytes]) -> None:
         """Encode pieces of letters alone in one call."""
-        joined = (b"" if self.spaces else b" ").join(pieces).decode()
+        joined = b"".join(pieces).decode() if self.spaces else b" ".join(pieces).decode().lower()
         found = self.words.encode(joined, add_special_tokens=False)
         units = np.array(found.word_ids, dtype=np.int64)
         ends = np.searchsorted(units, np.arange(len(pieces)), side="right") * self.dtype.itemsize
@@ -129,22 +136,34 @@ class PieceEncoder:
         return text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned integers of ``dtype``."""
-        cut = [self.pieces(text) for text in texts]
-        wanted = set().union(*cut)
-        if len(self.known) > _MOST_PIECES:
-            self.known = {piece: self.known[piece] for piece in wanted if piece in self.known}
-        missing = {piece for piece in wanted if piece not in self.known}
+        """Each text's ids as little-endian unsigned integers of ``dtype``, where white space is dropped."""
+        words = pc.ascii_split_whitespace(pa.array([lower_ascii(text, self.special) for text in texts], pa.string()))
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary
+        stems = pc.ascii_rtrim(distinct, characters=_MARKS)
+        latin = pc.and_(pc.utf8_is_alpha(stems), pc.invert(pc.match_substring_regex(stems, _BEYOND_LATIN)))
+        distinct, stems = (
+            column.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+            for column in (distinct, pc.if_else(latin, stems, distinct))
+        )
+        marks = [word[len(stem) :] for word, stem in zip(distinct, stems, strict=True)]
+        self._recall({*stems, *marks})
+        known = self.known
+        ids = pa.array([known[stem] + known[mark] for stem, mark in zip(stems, marks, strict=True)], pa.large_binary())
+        _, starts, data = ids.take(places.indices).buffers()
+        ends = np.frombuffer(starts, np.int64)[np.asarray(words.offsets)] if len(places) else np.zeros(len(texts) + 1, int)
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in pairwise(ends.tolist())]
+
+    def _recall(self, wanted: set[bytes]) -> None:
+        """Have all ``wanted`` pieces in ``known``; only those in neither half of the memory are encoded."""
+        if len(self.known) > _MOST_PIECES // 2:
+            self.known, self.older = {}, self.known
+        wanted = wanted.difference(self.known)
+        missing = wanted.difference(self.older)
+        self.known.update((piece, self.older[piece]) for piece in wanted - missing)
         if missing:
             self.learn(missing)
-        known = self.known.__getitem__
-        out = [b"".join(map(known, pieces)) for pieces in cut]
-        if self.spaces:
-            for i, text in enumerate(texts):
-                whole = self.whole_if_odd(text)
-                if whole is not None:
-                    out[i] = whole
-        return out
 
     def whole_if_odd(self, text: bytes) -> bytes | None:
         """The ids of a text whose white space cannot be cut into pieces, else None."""

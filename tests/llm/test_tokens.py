@@ -93,3 +93,14 @@ def test_a_full_memory_keeps_the_pieces_of_the_latest_texts(monkeypatch):
         assert np.frombuffer(own.encode([text.encode()])[0], own.dtype).tolist() == ids
         assert len(own.known) < 30
     assert learned[b"the"] == 1
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    own = tokens.PieceEncoder(tokenizer_file(WORD_VOCABULARY), False)
+    learned = Counter()
+    learn = own.learn
+    monkeypatch.setattr(own, "learn", lambda pieces: learned.update(pieces) or learn(pieces))
+    texts = [" Caf\u00e9 caf\u00e9. caf\u00e9, CAF\u00c9!! caf\u00e9?\n", "", "caf\u00e9&&& it's caf\u00e9's <|endoftext|>. 12."]
+    found = own.encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, own.dtype).tolist() for ids in found] == _ids(WORD_VOCABULARY, texts)
+    assert sum(n for piece, n in learned.items() if piece.startswith("caf\u00e9".encode())) == 2  # alone and with 's
