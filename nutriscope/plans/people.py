@@ -7,6 +7,8 @@ one row per cell, and sums per group are combined on the map side.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,8 +140,9 @@ def affected_change_drivers(series: DataFrame, regions: DataFrame, population: D
     ``series`` has an estimate for every year of each series (see ``series.complete_yearly_series``).
     ``change`` is the sum over locations with estimates and persons in both years. ``by_population``
     is the part that more or fewer people explain at the mean prevalence of both years,
-    ``by_prevalence`` the part that prevalence explains at the mean number of people. Sums are decimal,
-    so that the order of the rows never decides how a half is rounded.
+    ``by_prevalence`` the part that prevalence explains at the mean number of people. Estimates count to
+    12 decimals and all sums are exact, so that neither the order of the rows nor a product's last
+    binary digit decides how a half is rounded.
     """
     one = ["indicator", "code", "Gender", "age_group"]
     known = series.select(*one, "Year", F.col("Mean_Estimate").alias("p1")).join(
@@ -152,29 +155,31 @@ def affected_change_drivers(series: DataFrame, regions: DataFrame, population: D
         .where("y0 = Year - 1")
         .join(lookup, "code", "left")
     )
-    p0, p1, n0, n1 = (F.col(c).cast("double") for c in ("p0", "p1", "n0", "n1"))
+    p0, p1 = (F.col(c).cast("decimal(20,12)") for c in ("p0", "p1"))
+    n0, n1 = (F.col(c).cast("decimal(15,0)") for c in ("n0", "n1"))
 
-    def total(part: Column) -> Column:
-        return F.round(F.sum(part.cast("decimal(38,10)")), 6).cast("double")
+    def total(part: Column, share: str) -> Column:
+        return F.round(F.sum(part) * F.lit(Decimal(share)), 6).cast("double")
 
     return steps.groupBy("indicator", "Region", "Gender", "age_group", "Year").agg(
         F.count("*").alias("locations"),
-        total((n1 * p1 - n0 * p0) / 100).alias("change"),
-        total((n1 - n0) * (p0 + p1) / 200).alias("by_population"),
-        total((p1 - p0) * (n0 + n1) / 200).alias("by_prevalence"),
+        total(n1 * p1 - n0 * p0, "0.01").alias("change"),
+        total((n1 - n0) * (p0 + p1), "0.005").alias("by_population"),
+        total((p1 - p0) * (n0 + n1), "0.005").alias("by_prevalence"),
     )
 
 
 AFFECTED_CHANGE_DRIVERS_SQL = f"""
 WITH n AS (SELECT code, Year, Gender, age_group, arg_max(Persons, population_id) AS n
            FROM population WHERE Persons > 0 GROUP BY ALL),
-k AS (SELECT s.indicator, s.code, s.Gender, s.age_group, s.Year, s.Mean_Estimate AS p, n.n
+k AS (SELECT s.indicator, s.code, s.Gender, s.age_group, s.Year,
+             CAST(s.Mean_Estimate AS DECIMAL(20, 12)) AS p, CAST(n.n AS DECIMAL(15, 0)) AS n
       FROM ({COMPLETE_YEARLY_SERIES_SQL}) s
       JOIN n ON n.code = s.code AND n.Year = s.Year AND n.Gender = s.Gender AND n.age_group = s.age_group)
 SELECT b.indicator, r.region AS Region, b.Gender, b.age_group, b.Year, COUNT(*) AS locations,
-       round(SUM(CAST((b.n * b.p - a.n * a.p) / 100 AS DECIMAL(38, 10))), 6)::DOUBLE AS change,
-       round(SUM(CAST((b.n - a.n) * (a.p + b.p) / 200 AS DECIMAL(38, 10))), 6)::DOUBLE AS by_population,
-       round(SUM(CAST((b.p - a.p) * (a.n + b.n) / 200 AS DECIMAL(38, 10))), 6)::DOUBLE AS by_prevalence
+       round(SUM(b.n * b.p - a.n * a.p) * 0.01, 6)::DOUBLE AS change,
+       round(SUM((b.n - a.n) * (a.p + b.p)) * 0.005, 6)::DOUBLE AS by_population,
+       round(SUM((b.p - a.p) * (a.n + b.n)) * 0.005, 6)::DOUBLE AS by_prevalence
 FROM k a JOIN k b ON b.indicator = a.indicator AND b.code = a.code AND b.Gender = a.Gender
                  AND b.age_group = a.age_group AND b.Year = a.Year + 1
 LEFT JOIN location_regions r ON r.code = b.code
