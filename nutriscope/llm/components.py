@@ -45,33 +45,35 @@ def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield found()
 
 
+def _tied(edges: DataFrame) -> DataFrame:
+    """Fewer edges (a > b) that connect the same nodes; a node's edges to smaller ones become one."""
+    return edges.where("a > b").repartition("a").mapInArrow(_joined, "a long, b long")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that is tied to a smaller one is in no other edge."""
+    ups = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"))
+    ends = ups.union(edges.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count("*").alias("all")).where("ups > 0 AND all > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of ``edges`` (a, b: long); the component is its smallest node.
 
-    Tasks first join what their own edges connect. Then two steps alternate until nothing changes: every node's larger neighbours, then its
-    smaller ones, are tied to the smallest node around it. Each step is an aggregation and a
-    join, so no neighbourhood is gathered in one place, and the number of steps grows with
-    the logarithm of the graph. Edges with a NULL end are ignored.
+    Tasks join what their own edges connect. All edges from a node to smaller ones are in one task,
+    so a node with many of them is left with one. Between these steps, every node's larger
+    neighbours are tied to the smallest node around it, by an aggregation and a join. Both
+    alternate until only stars are left; the number of steps grows with the logarithm of the
+    graph. Edges with a NULL end are ignored.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    edges = edges.where("a > b").mapInArrow(_joined, "a long, b long")
-    edges = materialize(edges.distinct(), "components")
-    state = None
-    while True:
+    edges = materialize(_tied(edges).distinct(), "components")
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a > b").distinct()
-        hubs = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(hubs, "a")
-        edges = materialize(
-            small.select("b", "m").where("b > m").toDF("a", "b").union(hubs.toDF("a", "b")).distinct(), "components"
-        )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        edges = materialize(_tied(large), "components")
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -188,7 +188,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     )
     shared.destroy()
     named = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    linked = connected_components(_compare(texts, named, similarity))
+    linked = _linked(texts, named, similarity)
     nodes = (
         named
         .groupBy("node")
@@ -208,7 +208,7 @@ def _families(postings: DataFrame) -> DataFrame:
     """(node, family): nodes tied by index entries, each entry being a star around its smallest node."""
     hubs = postings.groupBy("entry").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     edges = postings.join(hubs, "entry").where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    return connected_components(edges).toDF("node", "family")
+    return connected_components(edges.distinct()).toDF("node", "family")  # each copy of a text repeats its edges
 
 
 def _blocks(words: str, nodes: str) -> Column:
@@ -216,8 +216,8 @@ def _blocks(words: str, nodes: str) -> Column:
     return F.greatest(F.ceil(F.col(words) / _BLOCK_WORDS), F.ceil(F.col(nodes) / _BLOCK_SETS), F.lit(1)).cast("int")
 
 
-def _compare(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges (a, b) between similar nodes: enough of them to connect all that are linked."""
+def _linked(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """(node, component) of all nodes that are linked with others."""
     nodes = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
     nodes = nodes.withColumn("component", F.col("node"))
     postings = sets.select(F.explode("entries").alias("entry"), "node")
@@ -226,13 +226,13 @@ def _compare(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         members = materialize(_with_pivots(nodes.join(_families(postings), "node"), turn), "families")
         found = materialize(_verified(texts, _placed(members), similarity), "links")
         edges = found if edges is None else edges.union(found)
+        linked = connected_components(edges)
         # A pivot has been compared with its whole family.
         left = members.where("blocks > 1 AND pivot IS NULL")
         if left.isEmpty():
-            return edges
-        linked = connected_components(edges).withColumnRenamed("component", "linked")
+            return linked
         nodes = materialize(
-            left.join(linked, "node", "left").select(
+            left.join(linked.withColumnRenamed("component", "linked"), "node", "left").select(
                 "node", "doc_id", "n_words", F.coalesce("linked", "node").alias("component")
             ),
             "nodes",
@@ -245,6 +245,8 @@ def _compare(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
             .select("entry")
         )
         postings = materialize(postings.join(open_entries, "entry").select("entry", "node"), "postings")
+        if postings.isEmpty():
+            return linked
         turn += 1
 
 

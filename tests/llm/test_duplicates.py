@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from nutriscope.llm import components, repeats
 from nutriscope.llm import near_duplicates as module
-from nutriscope.llm import repeats
 from nutriscope.llm.components import connected_components
 from nutriscope.llm.near_duplicates import Similarity, near_duplicates
 from nutriscope.llm.passages import duplicate_spans, remove_duplicate_spans
@@ -116,6 +116,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def test_a_node_in_many_edges_leaves_a_task_once(spark, monkeypatch):
+    edges = spark.createDataFrame([(100 + i, k) for k in range(20) for i in range(100)], "a long, b long")
+    sent, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, name: sent.append(df.count()) or write(df, name))
+    got = connected_components(edges.repartition(20, "b")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in (*range(20), *range(100, 200))]
+    assert sent[0] < 400  # one row for each node and task would be more than 1,000
+
+
 def test_shared_hashes_send_rows_in_proportion_to_the_hashes(spark, monkeypatch):
     hashes = [np.unique(mix(np.array([i, i + 1, 5000 + i // 50], np.uint64))) for i in range(0, 400, 2)]
     texts = spark.createDataFrame([(i, str(i).encode()) for i in range(200)], "doc_id long, text binary").repartition(4)
