regional_estimate_pairs: pair one region after the other instead of sorting the pairs

Symptom: the pairs grow with the square of a country's rows, and all of them were shuffled and sorted only to put a few regions in order; the sort spilled to disk.
Evidence: over ten times the sf0.1 tables (75.7 million pairs) the query spilled 494 MB, wrote 589 MB of shuffle and read 153.4 million rows; sampling, shuffle and sort took 79 of its 99 task seconds.
Fix: each listed region is paired on its own, so a written file holds one region. The result reads the regions in turn, skips files of other regions, and needs no shuffle and no sort of pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1400 -> 1098 s, shuffle 5.83 -> 0.43 GB, spill 0.02 -> 0.00 GB, read 0.49 -> 0.36 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 772 -> 177 MB; at 6 GB of input CPU 8565 -> 5156 s, shuffle 35.08 -> 2.60 GB, spill 25.62 -> 0.00 GB, read 3.41 -> 2.24 GB, longest task 141 -> 109 s, peak JVM execution memory of a task 1074 -> 271 MB; with hot keys, at 1 GB of input CPU 1411 -> 1040 s, shuffle 5.83 -> 0.43 GB, spill 0.11 -> 0.00 GB, read 0.49 -> 0.36 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 772 -> 177 MB.

@@ -188,13 +188,13 @@ def severity_stacked_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_estimate_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the (quadratic) pairing from the executors and returns it read back, in order.
 
-    The pairs are written as they are produced; the sort by region runs on the
-    written files, so the pairing is never computed twice (once to sample the sort
-    ranges, once to sort).
+    The pairs are written as they are produced, one region after the other, so that
+    a file holds pairs of one region only. The result reads the files in the same
+    order: the pairs are made once, and never moved or sorted.
     """
-    pairs = combined.regional_estimate_pairs(_ob(spark, data_dir), _mal(spark, data_dir), ordered=False)
+    pairs = combined.regional_estimate_pairs(_ob(spark, data_dir), _mal(spark, data_dir))
     path = versioned.commit(pairs, job_dir(spark, "regional_estimate_pairs", data_dir, output_dir))
-    return combined.order_pairs(spark.read.schema(pairs.schema).parquet(path))
+    return combined.order_pairs(spark.read.schema(pairs.schema).parquet(path), combined.PAIR_REGIONS)
 
 
 def diverging_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ pairings that are returned as rows collapse repeated rows before the join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,23 +133,30 @@ def regional_estimate_pairs(
 
     The result grows with the square of each country's rows: write it from the
     executors (``jobs.regional_estimate_pairs`` does) rather than collecting it.
-    With ``ordered`` it is sorted by region (see ``order_pairs``).
+    With ``ordered`` it is sorted by region: each region is paired on its own, one after the
+    other, so that no pairs are moved or held for sorting.
     """
+    if ordered and regions:
+        return reduce(DataFrame.unionAll, [regional_estimate_pairs(ob, mal, (r,), False) for r in sorted(set(regions))])
     a = ob.where(F.col("Region").isin(*regions))
     b = mal.where(F.col("Region").isin(*regions))
     pairs = pair_rows(a, b, ["Country", "Region"], {"obesity_estimate": "Mean_Estimate"},
                       {"malnutrition_estimate": "Mean_Estimate"})
-    pairs = pairs.select("Region", "obesity_estimate", "malnutrition_estimate")
-    return order_pairs(pairs) if ordered else pairs
+    return pairs.select("Region", "obesity_estimate", "malnutrition_estimate")
 
 
-def order_pairs(pairs: DataFrame) -> DataFrame:
-    """Sort regional pairs by region.
+def order_pairs(pairs: DataFrame, regions: Sequence[str] = ()) -> DataFrame:
+    """Sort stored regional pairs by region.
 
-    Ranges of the estimates divide a region among tasks, which stay balanced although there are
-    only a few regions. Within a task only regions are compared: nearly all rows are equal there,
+    If all ``regions`` of the pairs are given, one region is read after the other, and no pairs are
+    moved or held for sorting. Files that hold other regions only are skipped.
+
+    Otherwise ranges of the estimates divide a region among tasks, which stay balanced although there
+    are only a few regions. Within a task only regions are compared: nearly all rows are equal there,
     so one pass puts them in order.
     """
+    if regions:
+        return reduce(DataFrame.unionAll, [pairs.where(F.col("Region") == r) for r in sorted(set(regions))])
     dealt = pairs.repartitionByRange("Region", "obesity_estimate", "malnutrition_estimate")
     return dealt.sortWithinPartitions("Region")
 

@@ -4,6 +4,7 @@ cut, a gap of exactly the margin, ragged fan-out and an extra malnutrition year.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import assert_same_rows, rows_of
 from nutriscope.plans import combined, malnutrition, obesity, trends
@@ -109,6 +110,22 @@ def test_regional_pairs_compare_regions_only(ob, mal):
     assert "Region" in top and "estimate" not in top
 
 
+def test_regional_pairs_are_ordered_without_sorting(spark, ob, mal, scratch):
+    regions = ("Americas", "Africa", "Africa")
+    path = str(scratch / "pairs")
+    combined.regional_estimate_pairs(ob, mal, regions).write.parquet(path)
+    stored = spark.read.parquet(path)
+    per_file = stored.groupBy(F.input_file_name()).agg(F.count_distinct("Region"))
+    assert {regions_in_file for _, regions_in_file in per_file.collect()} == {1}
+    ordered = combined.order_pairs(stored, regions)
+    assert [r[0] for r in rows_of(ordered)] == ["Africa"] * 16 + ["Americas"] * 4
+    assert "Exchange" not in ordered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_regional_pairs_of_no_region(ob, mal):
+    assert rows_of(combined.regional_estimate_pairs(ob, mal, ())) == []
+
+
 def test_diverging_ignores_later_malnutrition_year(ob, mal):
     got = rows_of(combined.diverging_countries(ob, mal))
     assert got == [("A", 18.0, 44.0, 16.0, 8.0)]
