@@ -511,7 +511,11 @@ def preview_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes the history of every estimate, and the invalid rows with their reasons; returns the history."""
+    """Writes the history of every estimate, and the invalid rows with their reasons; returns the history.
+
+    A task makes versions of one indicator only. They are written where they are made, so each file
+    holds one indicator, and reading one skips the files of the other.
+    """
     base = job_dir(spark, "estimate_history", data_dir, output_dir)
     codes = files.read_codes(spark, data_dir)
     invalid, versions = None, None
@@ -522,5 +526,5 @@ def estimate_history(spark: SparkSession, data_dir: str, output_dir: str | None
         invalid = bad if invalid is None else invalid.unionByName(bad)
         versions = known if versions is None else versions.unionByName(known)
     versioned.commit(invalid, f"{base}/quarantine")
-    path = versioned.commit(versions, f"{base}/table", partition_by=("indicator",))
-    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
+    path = versioned.commit(versions, f"{base}/table")
+    return spark.read.schema(versions.schema).parquet(path)

@@ -73,6 +73,9 @@ def test_history_job_writes_its_table(spark, scratch):
     base = jobs.job_dir(spark, "estimate_history", data_dir, out)
     assert versioned.exists(spark, f"{base}/table") and versioned.exists(spark, f"{base}/quarantine")
     assert {r.indicator for r in rows.select("indicator").distinct().collect()} == {"obesity", "malnutrition"}
+    # Each file has one indicator without being written to a folder of it, which would move all versions once more.
+    written = rows.groupBy(F.input_file_name().alias("file")).agg(F.count_distinct("indicator").alias("n")).collect()
+    assert {r.n for r in written} == {1} and not [r for r in written if "indicator=" in r.file]
 
 
 def test_records_are_sent_to_their_time_bucket_once(spark):
